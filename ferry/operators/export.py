@@ -98,7 +98,7 @@ def export(df: DataFrame, path: str, store=None, **options) -> str:
     if fs.get_file_info(final).type == pafs.FileType.Directory:
         raise IsADirectoryError(f"target is a folder: {target.path}")
 
-    stage_name = f".{target.file_name}.ferry-{uuid.uuid4().hex[:12]}"
+    stage_name = f".ferry-export-{uuid.uuid4().hex[:12]}"
     stage_uri = f"{target.folder}/{stage_name}"
     stage = f"{folder}/{stage_name}"
     try:

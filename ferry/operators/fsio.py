@@ -8,8 +8,8 @@ matching ``pyarrow`` filesystem.
 
 from __future__ import annotations
 
+import hashlib
 import os
-import re
 import uuid
 
 import pyarrow.fs as pafs
@@ -62,18 +62,25 @@ def exists(fs: pafs.FileSystem, path: str) -> bool:
 
 
 def remove_sidecar(fs: pafs.FileSystem, path: str) -> None:
+    """Remove Hadoop's checksum file of ``path`` if there is one."""
     crc = sidecar(path)
+    if len(base_name(crc).encode("utf-8")) > 255:
+        return
     if fs.get_file_info(crc).type == pafs.FileType.File:
         fs.delete_file(crc)
 
 
-def staging_name(path: str, attempt: str | None = None) -> str:
-    """A hidden name next to ``path``, unique per task attempt."""
-    tag = attempt or uuid.uuid4().hex[:12]
-    return f"{parent(path)}/.{base_name(path)}.ferry-{tag}.part"
+def _name_hash(name: str) -> str:
+    return hashlib.sha1(name.encode("utf-8")).hexdigest()[:16]
 
 
-STAGING_RE = re.compile(r"^\.(?P<name>.+)\.ferry-[0-9a-z_-]+\.part$")
+def staging_name(path: str, attempt: str | None = None) -> str:
+    """A short hidden name next to ``path``, unique per target and task attempt.
+
+    The target name is hashed so that even 255-byte names leave room.
+    """
+    tag = attempt or uuid.uuid4().hex[:12]
+    return f"{parent(path)}/.ferry-{_name_hash(base_name(path))}-{tag}.part"
 
 
 def stale_staging(fs: pafs.FileSystem, path: str) -> list[str]:
@@ -81,12 +88,11 @@ def stale_staging(fs: pafs.FileSystem, path: str) -> list[str]:
     folder = parent(path)
     if fs.get_file_info(folder).type != pafs.FileType.Directory:
         return []
-    found = []
-    for item in fs.get_file_info(pafs.FileSelector(folder)):
-        m = STAGING_RE.match(item.base_name)
-        if m and m.group("name") == base_name(path):
-            found.append(item.path)
-    return found
+    prefix = f".ferry-{_name_hash(base_name(path))}-"
+    return [
+        item.path for item in fs.get_file_info(pafs.FileSelector(folder))
+        if item.base_name.startswith(prefix) and item.base_name.endswith(".part")
+    ]
 
 
 def copy_stream(source, sink, limit: int | None = None) -> int:
