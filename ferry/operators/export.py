@@ -171,11 +171,12 @@ def _parts(fs: pafs.FileSystem, folder: str) -> list[str]:
 
 
 def export_by(df: DataFrame, column: str, target: str, store=None, null_name: str = "null",
-              **options) -> DataFrame:
+              keep_column: bool = True, **options) -> DataFrame:
     """Write one named file per distinct value of ``column``.
 
     ``target`` holds ``{value}``, e.g. ``"out/orders_{value}.csv.gz"``; rows with a
-    null value go to the file named with ``null_name``. Returns one row per file
+    null value go to the file named with ``null_name``; with ``keep_column`` false
+    the files leave ``column`` out. Returns one row per file
     written: ``value STRING, path STRING, bytes BIGINT``.
 
     All values are written by one parallel partitioned write; then one task per
@@ -208,6 +209,10 @@ def export_by(df: DataFrame, column: str, target: str, store=None, null_name: st
     key_col = "__ferry_key"
     value = F.col(column).cast("string")
     keyed = df.withColumn(key_col, F.when(value.isNull(), F.lit("null")).otherwise(F.sha2(value, 256)))
+    values = keyed.select(F.col(column).cast("string").alias("value"), key_col).distinct()
+    if not keep_column:
+        keyed = keyed.drop(column)
+        df = df.drop(column)
     try:
         header = []
         if probe.format == "csv" and _truthy(opts.get("header", False)):
@@ -218,7 +223,6 @@ def export_by(df: DataFrame, column: str, target: str, store=None, null_name: st
             keyed = keyed.repartition(key_col)
         (_writer(keyed, body_opts, hadoop).partitionBy(key_col).format(probe.format)
          .save(f"{stage_uri}/data"))
-        values = keyed.select(F.col(column).cast("string").alias("value"), key_col).distinct()
         data_root = f"{stage}/data"
         folder = probe.folder
         fs_factory = store.filesystem if store is not None else None
