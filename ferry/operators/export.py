@@ -93,7 +93,7 @@ def export(df: DataFrame, path: str, store=None, **options) -> str:
         if not target.gzip and codec == "gzip":
             warnings.warn(f"{target.file_name}: gzip output without a .gz name", stacklevel=2)
     hadoop = store.hadoop_options() if store is not None else {}
-    fs, folder = fsio.resolve(target.folder, store.filesystem() if store is not None else None)
+    fs, folder = fsio.resolve(target.folder, store.filesystem_for(target.folder) if store is not None else None)
     final = f"{folder}/{target.file_name}"
     if fs.get_file_info(final).type == pafs.FileType.Directory:
         raise IsADirectoryError(f"target is a folder: {target.path}")
@@ -203,9 +203,9 @@ def export_by(df: DataFrame, column: str, target: str, store=None, null_name: st
     if probe.format != "parquet" and not _joinable(opts, codec):
         raise ValueError("export_by joins text parts; use a joinable codec and encoding")
     hadoop = store.hadoop_options() if store is not None else {}
-    fs, _ = fsio.resolve(probe.folder, store.filesystem() if store is not None else None)
+    fs, _ = fsio.resolve(probe.folder, store.filesystem_for(probe.folder) if store is not None else None)
     stage_uri = f"{probe.folder}/.ferry-by-{uuid.uuid4().hex[:12]}"
-    _, stage = fsio.resolve(stage_uri, store.filesystem() if store is not None else None)
+    _, stage = fsio.resolve(stage_uri, fs if store is not None else None)
     key_col = "__ferry_key"
     value = F.col(column).cast("string")
     keyed = df.withColumn(key_col, F.when(value.isNull(), F.lit("null")).otherwise(F.sha2(value, 256)))
@@ -225,7 +225,7 @@ def export_by(df: DataFrame, column: str, target: str, store=None, null_name: st
          .save(f"{stage_uri}/data"))
         data_root = f"{stage}/data"
         folder = probe.folder
-        fs_factory = store.filesystem if store is not None else None
+        fs_factory = (lambda: store.filesystem_for(folder)) if store is not None else None
         header_parts = header
         single = probe.format == "parquet"
 
