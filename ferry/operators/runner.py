@@ -52,6 +52,23 @@ def conflict_groups(spark: SparkSession, requests: DataFrame, id_col: str, path_
         .join(keys, "key", "left_semi")
     )
     touches = exact.unionByName(above).distinct()
+    labels = components(spark, touches)
+    return (
+        requests.select(F.col(id_col).alias("rid"))
+        .distinct()
+        .join(labels.withColumnRenamed("node", "rid"), "rid", "left")
+        .select(F.col("rid").alias(id_col), F.coalesce("label", "rid").alias("group_id"))
+    )
+
+
+def components(spark: SparkSession, touches: DataFrame) -> DataFrame:
+    """Connected components of ids that share a key: ``touches(rid, key)`` → ``(node, label)``.
+
+    Ids sharing a key are linked to that key's smallest id (a star, never all
+    pairs); labels then spread by min-propagation until none changes. Only ids
+    with at least one link appear in the result.
+    """
+    checkpoint_root(spark)
     shared = (
         touches.groupBy("key")
         .agg(F.min("rid").alias("root"), F.count("*").alias("n"))
@@ -80,15 +97,8 @@ def conflict_groups(spark: SparkSession, requests: DataFrame, id_col: str, path_
         changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where("label <> old").count()
         labels = updated
         if changed == 0:
-            break
-    else:
-        raise RuntimeError("conflict groups did not settle")
-    return (
-        requests.select(F.col(id_col).alias("rid"))
-        .distinct()
-        .join(labels.withColumnRenamed("node", "rid"), "rid", "left")
-        .select(F.col("rid").alias(id_col), F.coalesce("label", "rid").alias("group_id"))
-    )
+            return labels
+    raise RuntimeError("components did not settle")
 
 
 def ordered_tasks(spark: SparkSession, requests: DataFrame, id_col: str, group_col: str = "group_id",

@@ -104,6 +104,77 @@ def duplicate_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+CHAIN_SCHEMA = "request_id bigint, batch_id bigint, chain_id bigint, run_order int, cycle boolean"
+
+
+def _order_chain(pdf):
+    """Topological order of one chain: B runs before A when A's dest is B's src."""
+    import heapq
+
+    import pandas as pd
+
+    ids = [int(x) for x in pdf["request_id"]]
+    src = dict(zip(ids, pdf["src"]))
+    dest = dict(zip(ids, pdf["dest"]))
+    by_src: dict = {}
+    for i in ids:
+        by_src.setdefault(src[i], []).append(i)
+    after = {i: [] for i in ids}
+    waiting = {i: 0 for i in ids}
+    for a in ids:
+        for b in by_src.get(dest[a], []):
+            if b != a:
+                after[b].append(a)
+                waiting[a] += 1
+    ready = [i for i in ids if waiting[i] == 0]
+    heapq.heapify(ready)
+    order = []
+    while ready:
+        i = heapq.heappop(ready)
+        order.append(i)
+        for a in after[i]:
+            waiting[a] -= 1
+            if waiting[a] == 0:
+                heapq.heappush(ready, a)
+    cycle = len(order) < len(ids)
+    rank = {i: n + 1 for n, i in enumerate(order)}
+    chain = min(ids)
+    return pd.DataFrame({
+        "request_id": ids,
+        "batch_id": [int(b) for b in pdf["batch_id"]],
+        "chain_id": [chain] * len(ids),
+        "run_order": pd.array([None if cycle else rank[i] for i in ids], dtype="Int32"),
+        "cycle": [cycle] * len(ids),
+    })
+
+
+def move_chains(spark: SparkSession, requests: DataFrame) -> DataFrame:
+    """Chains of moves within a batch (one's dest is another's src), with a safe run order.
+
+    Chains are connected components found with DataFrame joins; only the
+    ordering inside each chain, a topological sort with ties broken by
+    request id, runs per chain in ``applyInPandas``. A cycle leaves the whole
+    chain without order and flags it.
+    """
+    from ferry.operators.runner import components
+
+    moves = distinct_requests(requests).where(
+        (F.col("kind") == "move") & F.col("src").isNotNull() & F.col("dest").isNotNull()
+        & (F.col("src") != F.col("dest"))
+    ).select("request_id", "batch_id", "src", "dest")
+    def key(c):
+        return F.concat_ws("\u0000", F.col("batch_id").cast("string"), F.col(c))
+
+    touches = moves.select(F.col("request_id").alias("rid"), key("src").alias("key"), F.lit(1).alias("s"),
+                           F.lit(0).alias("d")).unionByName(
+        moves.select(F.col("request_id").alias("rid"), key("dest").alias("key"), F.lit(0).alias("s"),
+                     F.lit(1).alias("d")))
+    linking = touches.groupBy("key").agg(F.max("s").alias("s"), F.max("d").alias("d")).where("s = 1 AND d = 1")
+    labels = components(spark, touches.join(linking.select("key"), "key").select("rid", "key"))
+    chained = moves.join(labels.select(F.col("node").alias("request_id"), F.col("label").alias("chain")), "request_id")
+    return chained.groupBy("chain").applyInPandas(_order_chain, CHAIN_SCHEMA)
+
+
 def manifest_validation_job(spark: SparkSession, tables: str) -> DataFrame:
     validated = validate_requests(table(spark, tables, "transfer_requests"))
     path = quarantine(spark, validated)
@@ -111,6 +182,10 @@ def manifest_validation_job(spark: SparkSession, tables: str) -> DataFrame:
     return validated.select("request_id", "batch_id", "kind", "valid", "reason")
 
 
+def move_chain_order_job(spark, tables):
+    return move_chains(spark, table(spark, tables, "transfer_requests"))
+
+
 def base_name_collisions_job(spark, tables):
     return base_name_collisions(table(spark, tables, "transfer_requests"))
 
