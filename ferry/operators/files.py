@@ -298,6 +298,7 @@ def retention_delete(spark: SparkSession, listing: DataFrame, last_modified: Dat
     known modification times by the same ``path`` (several rows per path are
     fine; nulls are ignored, and files with no known time are kept). Folders are
     never deleted. Returns one receipt per expired file with the bytes it held.
+    Listed names are taken as they are: a name may end in a space.
     """
     known = last_modified.groupBy("path").agg(F.max("modified_time").alias("newest"))
     expired = (
@@ -305,7 +306,7 @@ def retention_delete(spark: SparkSession, listing: DataFrame, last_modified: Dat
         .join(known, "path")
         .where(F.col("newest") < F.lit(cutoff))
         .select(F.xxhash64("path").alias("request_id"), F.col("path").alias("src"),
-                F.lit(False).alias("recursive"))
+                F.lit(False).alias("recursive"), F.lit(None).cast("string").alias("reason"))
     )
     return delete_files(spark, expired, report_bytes=True, partitions=partitions)
 
