@@ -11,11 +11,13 @@ How the work is spread:
   part files are then joined in partition order behind one header, which keeps
   the caller's row order. Gzip (and bzip2) parts are complete streams, and
   joined streams stay one valid file.
-* Parquet parts cannot be joined, so one task writes the file. The upstream
-  plan still runs in parallel: rows are tagged with their position, moved into
-  one partition and put back in order there.
+* Parquet is also written by every task in parallel; the row groups of the
+  parts are then appended, in partition order and without being decoded, into
+  one file with parquet-mr's file writer on the driver.
 * Text encodings or codecs whose parts cannot be joined (UTF-16/32, other
-  codecs) fall back to the single ordered task as well.
+  codecs), and Parquet where no JVM gateway is at hand, fall back to one
+  writing task: rows are tagged with their position, moved into one partition
+  and put back in order there, so the plan above stays parallel.
 
 Every write goes to a hidden staging folder beside the target that is removed
 afterwards, even on failure. The finished file replaces an existing file of
@@ -103,7 +105,15 @@ def export(df: DataFrame, path: str, store=None, **options) -> str:
     stage = f"{folder}/{stage_name}"
     try:
         joined = f"{stage}/joined"
-        if target.format == "parquet" or not _joinable(opts, codec):
+        if target.format == "parquet" and _jvm(df) is not None:
+            _writer(df, opts, hadoop).format("parquet").save(f"{stage_uri}/data")
+            parts = _parts(fs, f"{stage}/data")
+            if not parts:
+                raise FileNotFoundError(f"no part file written under {stage_uri}")
+            uri = _hadoop_uri(target.folder)
+            _merge_parquet(df, [f"{uri}/{stage_name}/data/{fsio.base_name(p)}" for p in parts],
+                           f"{uri}/{stage_name}/joined", hadoop)
+        elif target.format == "parquet" or not _joinable(opts, codec):
             _write_single_task(df, target, opts, hadoop, f"{stage_uri}/data")
             parts = _parts(fs, f"{stage}/data")
             if len(parts) != 1:
@@ -128,6 +138,52 @@ def export(df: DataFrame, path: str, store=None, **options) -> str:
     return target.path
 
 
+def _jvm(df: DataFrame):
+    """The driver's JVM gateway, or None (as under Spark Connect)."""
+    try:
+        return df.sparkSession._jvm
+    except Exception:
+        return None
+
+
+def _hadoop_uri(folder: str) -> str:
+    if "://" in folder or folder.startswith("file:"):
+        return folder
+    return "file://" + folder
+
+
+def _merge_parquet(df: DataFrame, parts: list[str], out: str, hadoop: dict) -> None:
+    """Append the row groups of ``parts``, in order, into the one Parquet file ``out``.
+
+    Column chunks are copied as bytes, never decoded, so the merge costs a
+    sequential copy while encoding and compression ran in parallel. The footer
+    keeps the key-value metadata of the first part (Spark's schema).
+    """
+    spark = df.sparkSession
+    jvm = spark._jvm
+    conf = jvm.org.apache.hadoop.conf.Configuration(spark._jsc.hadoopConfiguration())
+    for key, value in hadoop.items():
+        conf.set(key, str(value))
+    path = jvm.org.apache.hadoop.fs.Path
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader
+    infile = jvm.org.apache.parquet.hadoop.util.HadoopInputFile
+    outfile = jvm.org.apache.parquet.hadoop.util.HadoopOutputFile
+    mode = getattr(jvm.org.apache.parquet.hadoop, "ParquetFileWriter$Mode")
+    first = reader.open(infile.fromPath(path(parts[0]), conf))
+    try:
+        meta = first.getFooter().getFileMetaData()
+        schema, extra = meta.getSchema(), meta.getKeyValueMetaData()
+    finally:
+        first.close()
+    writer = jvm.org.apache.parquet.hadoop.ParquetFileWriter(
+        outfile.fromPath(path(out), conf), schema, mode.CREATE, 128 * 1024 * 1024, 0
+    )
+    writer.start()
+    for part in parts:
+        writer.appendFile(infile.fromPath(path(part), conf))
+    writer.end(extra)
+
+
 def _joinable(opts: dict, codec: str | None) -> bool:
     encoding = str(opts.get("encoding", opts.get("charset", "utf-8"))).lower()
     return codec in JOINABLE_CODECS and encoding in JOINABLE_ENCODINGS

@@ -314,16 +314,26 @@ def retention_delete(spark: SparkSession, listing: DataFrame, last_modified: Dat
 def _write_batches(batches):
     schema = pa.schema([("path", pa.string()), ("bytes", pa.int64()), ("error", pa.string())])
     tag = _attempt_tag()
+    made: set = set()
+    filesystems: dict = {}
     for batch in batches:
         paths, sizes, errors = [], [], []
         for path, content, is_dir in zip(*(batch.column(i).to_pylist() for i in range(3))):
             try:
-                fs, p = fsio.resolve(path)
+                scheme = path.split("://", 1)[0] if "://" in path else ""
+                if scheme not in filesystems:
+                    filesystems[scheme] = fsio.resolve(path)[0]
+                fs, p = fsio.resolve(path, filesystems[scheme]) if scheme else (filesystems[scheme], path)
                 if is_dir:
-                    fs.create_dir(p, recursive=True)
+                    if p not in made:
+                        fs.create_dir(p, recursive=True)
+                        made.add(p)
                     size = None
                 else:
-                    fs.create_dir(fsio.parent(p), recursive=True)
+                    folder = fsio.parent(p)
+                    if folder not in made:
+                        fs.create_dir(folder, recursive=True)
+                        made.add(folder)
                     staged = fsio.staging_name(p, tag)
                     fsio.write_bytes(fs, staged, content or b"")
                     fsio.replace(fs, staged, p)

@@ -20,6 +20,8 @@ from ferry.functions.paths import ancestors
 from ferry.session import checkpoint_root, require_no_speculation, scratch_dir, ship_package
 
 MAX_ROUNDS = 64
+# Conflict graphs up to this many links are resolved on the driver.
+LOCAL_EDGES = 200_000
 
 
 def run_once(spark: SparkSession, effects: DataFrame, label: str) -> DataFrame:
@@ -61,12 +63,15 @@ def conflict_groups(spark: SparkSession, requests: DataFrame, id_col: str, path_
     )
 
 
-def components(spark: SparkSession, touches: DataFrame) -> DataFrame:
+def components(spark: SparkSession, touches: DataFrame, local_edges: int = LOCAL_EDGES) -> DataFrame:
     """Connected components of ids that share a key: ``touches(rid, key)`` → ``(node, label)``.
 
     Ids sharing a key are linked to that key's smallest id (a star, never all
-    pairs); labels then spread by min-propagation until none changes. Only ids
-    with at least one link appear in the result.
+    pairs). When a bounded count shows at most ``local_edges`` links, the
+    components are resolved with union-find on the driver, which saves the
+    fixed cost of many small jobs; larger graphs are labelled in the cluster by
+    min-propagation until no label changes, checkpointing every round. Only
+    ids with at least one link appear in the result.
     """
     checkpoint_root(spark)
     shared = (
@@ -78,7 +83,36 @@ def components(spark: SparkSession, touches: DataFrame) -> DataFrame:
         touches.join(shared, "key")
         .where(F.col("rid") != F.col("root"))
         .select(F.col("rid").alias("a"), F.col("root").alias("b"))
+        .distinct()
     )
+    edges = edges.checkpoint()
+    sample = edges.limit(local_edges + 1).collect()
+    if len(sample) <= local_edges:
+        return _union_find(spark, [(r.a, r.b) for r in sample])
+    return _propagate(spark, edges)
+
+
+def _union_find(spark: SparkSession, pairs: list[tuple[int, int]]) -> DataFrame:
+    parent: dict[int, int] = {}
+
+    def find(x: int) -> int:
+        root = x
+        while parent.get(root, root) != root:
+            root = parent[root]
+        while parent.get(x, x) != root:
+            parent[x], x = root, parent[x]
+        return root
+
+    for a, b in pairs:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    nodes = {n for pair in pairs for n in pair}
+    rows = [(n, find(n)) for n in nodes]
+    return spark.createDataFrame(rows, "node bigint, label bigint")
+
+
+def _propagate(spark: SparkSession, edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     both = both.checkpoint()
     labels = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label")).withColumnRenamed("a", "node")
