@@ -190,3 +190,46 @@ SELECT c.endpoint_id, c.path, c.size, c.st_mtime,
 FROM cur c LEFT JOIN ok USING (endpoint_id, path)
 WHERE ok.path IS NULL OR c.st_mtime * 1000000 > epoch_us(ok.last_fetch)
 """
+
+ENDPOINT_ACTIVITY_SQL = f"""
+WITH {STATUS_CTE},
+latest AS (SELECT DISTINCT ON (endpoint_id, c) endpoint_id, c, is_dir FROM (
+             SELECT *, (regexp_extract(path, '^([A-Za-z][A-Za-z0-9+.-]*://)', 1) ||
+                        regexp_replace(regexp_replace(regexp_replace(path, '^([A-Za-z][A-Za-z0-9+.-]*://)', ''),
+                                                      '/+', '/', 'g'), '/$', '')) AS c
+             FROM file_entries)
+           ORDER BY endpoint_id, c, listed_at DESC, listing_id DESC, regexp_replace(name, '/+$', '') DESC,
+                    size DESC NULLS LAST, modified_time DESC NULLS LAST, is_dir DESC),
+l1 AS (SELECT endpoint_id, count(DISTINCT listing_id) AS n, max(listed_at) AS t FROM file_entries GROUP BY 1),
+l2 AS (SELECT endpoint_id, count(DISTINCT listing_id) AS n, max(listed_at) AS t FROM remote_entries GROUP BY 1),
+e1 AS (SELECT endpoint_id, count(*) AS n FROM latest WHERE NOT is_dir GROUP BY 1),
+e2 AS (SELECT endpoint_id, count(DISTINCT path) AS n FROM remote_entries WHERE (st_mode & 61440) = 32768 GROUP BY 1),
+q AS (SELECT endpoint_id, count(*) AS requests,
+             count(*) FILTER (WHERE status IN ('ok', 'already_done')) AS ok,
+             count(*) FILTER (WHERE status IN ('failed', 'missing')) AS failed
+      FROM st WHERE endpoint_id IS NOT NULL GROUP BY 1)
+SELECT e.endpoint_id, e.kind, (coalesce(l1.n, 0) + coalesce(l2.n, 0))::BIGINT AS listings,
+       CASE WHEN l1.t IS NULL THEN l2.t WHEN l2.t IS NULL THEN l1.t ELSE greatest(l1.t, l2.t) END AS last_listed,
+       (coalesce(e1.n, 0) + coalesce(e2.n, 0))::BIGINT AS entries, coalesce(q.requests, 0)::BIGINT AS requests,
+       coalesce(q.ok, 0)::BIGINT AS ok, coalesce(q.failed, 0)::BIGINT AS failed
+FROM endpoints e LEFT JOIN l1 USING (endpoint_id) LEFT JOIN l2 USING (endpoint_id) LEFT JOIN e1 USING (endpoint_id)
+  LEFT JOIN e2 USING (endpoint_id) LEFT JOIN q USING (endpoint_id)
+"""
+
+REMOTE_TRACKING_SQL = """
+WITH f AS (SELECT * FROM remote_entries WHERE (st_mode & 61440) = 32768),
+c AS (SELECT endpoint_id, path, size, st_mtime,
+             row_number() OVER (PARTITION BY endpoint_id, path ORDER BY listed_at DESC, listing_id DESC,
+                                size DESC NULLS LAST, st_mtime DESC NULLS LAST) AS rn FROM f),
+a AS (SELECT endpoint_id, path, min(listed_at) AS first_seen, max(listed_at) AS last_seen,
+             count(DISTINCT (size, st_mtime)) AS versions FROM f GROUP BY 1, 2)
+SELECT a.endpoint_id, a.path, a.first_seen, a.last_seen, c.size, c.st_mtime, a.versions
+FROM a JOIN c ON c.endpoint_id = a.endpoint_id AND c.path = a.path AND c.rn = 1
+"""
+
+STATUS_COUNTS_SQL = f"""
+WITH a AS {ATTEMPTS}
+SELECT {HOUR.format(c='started_at')} AS hour, coalesce(norm, 'interrupted') AS status, count(*) AS attempts,
+       coalesce(sum(bytes), 0)::BIGINT AS bytes
+FROM a GROUP BY 1, 2
+"""

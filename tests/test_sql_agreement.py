@@ -8,6 +8,8 @@ from ferry.plans import (
     catalogue, exports, exports_sql, handover, inventory, inventory_sql, manifest, remote, reports, secrets,
     transfers, transfers_sql,
 )
+from ferry.plans import segments
+from ferry.sources import landed_sql
 from oracle import compare
 
 CASES = [
@@ -55,6 +57,8 @@ CASES = [
     (secrets.credential_options_job, exports_sql.CREDENTIAL_OPTIONS_SQL),
     (secrets.reference_audit_job, exports_sql.REFERENCE_AUDIT_SQL),
     (secrets.leak_scan_job, exports_sql.LEAK_SCAN_SQL),
+    (transfers.endpoint_activity_job, transfers_sql.ENDPOINT_ACTIVITY_SQL),
+    (segments.content_duplicates_job, landed_sql.CONTENT_DUPLICATES_SQL),
 ]
 
 
@@ -103,3 +107,43 @@ def test_size_quantiles_within_one_percent_of_rank(spark, data_dir):
             tol = max(1, math.floor(0.01 * n))
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(r - target) for r in ranks) <= tol
+
+
+def test_checksums_agree_with_sql_and_gunzip(spark, data_dir):
+    import gzip
+
+    tables = f"{data_dir}/sf0.01"
+    got = segments.checksums_job(spark, tables)
+    only_spark, only_sql = compare(got.select("file_id", "bytes", "sha256"), landed_sql.CHECKSUM_SQL, tables)
+    assert not only_spark and not only_sql
+    contents = {r.file_id: (r.path, r.content) for r in spark.read.parquet(f"{tables}/landed_files.parquet").collect()}
+    for r in got.collect():
+        path, content = contents[r.file_id]
+        plain = gzip.decompress(content) if path.endswith(".gz") and content else content
+        assert (r.plain_bytes, r.lines) == (len(plain), plain.count(b"\n"))
+
+
+def test_duration_quantiles_within_one_percent_of_rank(spark, data_dir):
+    import math
+
+    from oracle import duck
+
+    tables = f"{data_dir}/sf0.01"
+    got = {(r.kind, r.endpoint_id): r for r in transfers.duration_quantiles_job(spark, tables).collect()}
+    rows = duck(tables).sql(
+        f"WITH a AS {transfers_sql.ATTEMPTS} SELECT r.kind, r.endpoint_id, "
+        "(epoch_us(a.finished_at) - epoch_us(a.started_at)) / 1e6 AS d FROM a "
+        f"LEFT JOIN {transfers_sql.REQS} r USING (request_id) WHERE a.norm = 'ok' AND a.finished_at IS NOT NULL"
+    ).fetchall()
+    groups: dict = {}
+    for kind, endpoint, d in rows:
+        groups.setdefault((kind, endpoint), []).append(d)
+    assert set(groups) == set(got)
+    for key, values in groups.items():
+        values.sort()
+        n, row = len(values), got[key]
+        assert row.n == n
+        for q, v in ((0.5, row.p50), (0.95, row.p95), (0.99, row.p99)):
+            target, tol = math.ceil(q * n), max(1, math.floor(0.01 * n))
+            ranks = [i + 1 for i, x in enumerate(values) if abs(x - v) < 1e-9]
+            assert ranks and min(abs(r - target) for r in ranks) <= tol
