@@ -7,10 +7,10 @@ format; a trailing ``.gz`` turns on gzip unless the caller passes a
 
 How the work is spread:
 
-* CSV and JSON are written by every task in parallel, without headers. The
-  part files are then joined in partition order behind one header, which keeps
-  the caller's row order. Gzip (and bzip2) parts are complete streams, and
-  joined streams stay one valid file.
+* CSV and JSON are written by every task in parallel, without headers. One
+  task then joins the part files in partition order behind one header, which
+  keeps the caller's row order; no row passes through the driver. Gzip (and
+  bzip2) parts are complete streams, and joined streams stay one valid file.
 * Parquet is also written by every task in parallel; the row groups of the
   parts are then appended, in partition order and without being decoded, into
   one file with parquet-mr's file writer on the driver.
@@ -130,7 +130,7 @@ def export(df: DataFrame, path: str, store=None, **options) -> str:
             if not data_parts and not pieces:
                 raise FileNotFoundError(f"no part file written under {stage_uri}")
             pieces += data_parts
-            fsio.concatenate(fs, pieces, joined)
+            _join_in_task(df, pieces, joined, store)
         fsio.replace(fs, joined, final)
     finally:
         if fs.get_file_info(stage).type == pafs.FileType.Directory:
@@ -138,6 +138,31 @@ def export(df: DataFrame, path: str, store=None, **options) -> str:
     return target.path
 
 
+def _join_in_task(df: DataFrame, pieces: list[str], joined: str, store) -> None:
+    """Concatenate the part files into ``joined`` inside one Spark task.
+
+    The bytes go from storage to storage through an executor; the driver only
+    passes the list of part names.
+    """
+    import pyarrow as pa
+
+    from ferry.session import ship_package
+
+    spark = df.sparkSession
+    ship_package(spark)
+    factory = (lambda: store.filesystem_for(joined)) if store is not None else None
+
+    def run(batches):
+        from ferry.operators import fsio as io
+
+        for _batch in batches:
+            task_fs, _ = io.resolve(joined, factory() if factory else None)
+            size = io.concatenate(task_fs, pieces, joined)
+            yield pa.RecordBatch.from_pydict({"bytes": [size]}, schema=pa.schema([("bytes", pa.int64())]))
+
+    spark.range(1, numPartitions=1).mapInArrow(run, "bytes bigint").collect()
+
+
 def _jvm(df: DataFrame):
     """The driver's JVM gateway, or None (as under Spark Connect)."""
     try:

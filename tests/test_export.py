@@ -168,3 +168,16 @@ def test_export_by_writes_one_file_per_value(spark, workdir):
         assert rows[0] == ["id", "v"]
         assert sorted(int(r[0]) for r in rows[1:]) == [i for i in range(30) if "abc"[i % 3] == v]
 
+
+
+def test_store_credentials_stay_out_of_the_session(spark, workdir):
+    from ferry.sources.stores import S3Credentials
+
+    # Made-up credentials for the test.
+    store = S3Credentials("AKIAEXAMPLEKEY", "made-up-secret-value")
+    path = export(spark.range(3), f"{workdir}/s.parquet", store=store)
+    assert read_table(spark, path, store=store).count() == 3
+    conf = dict(spark.sparkContext.getConf().getAll())
+    assert "fs.s3a.access.key" not in conf and spark.conf.get("fs.s3a.access.key", None) is None
+    assert "made-up-secret-value" not in repr(store)
+    assert store.hadoop_options()["fs.s3a.aws.credentials.provider"].endswith("SimpleAWSCredentialsProvider")
