@@ -16,6 +16,7 @@ from ferry.catalog import table
 from ferry.functions.paths import collapse_slashes
 from ferry.plans.common import bounded_broadcast, normalized_status
 from ferry.plans.manifest import distinct_requests, validate_requests
+from ferry.session import checkpoint_root
 
 OUTCOMES = ("pending", "interrupted", "ok", "already_done", "missing", "failed")
 HOUR_MICROS = 3_600_000_000
@@ -141,24 +142,47 @@ def duration_quantiles(requests: DataFrame, transfer_log: DataFrame, accuracy: i
     )
 
 
-def worker_sessions(transfer_log: DataFrame, gap_minutes: int = 10) -> DataFrame:
+def worker_sessions(transfer_log: DataFrame, gap_minutes: int = 10, partitions: int | None = None) -> DataFrame:
     """Busy sessions per worker, split where the worker idled longer than ``gap_minutes``.
 
     A session starts when an attempt begins more than the gap after the latest
     end of all earlier attempts of that worker (ends overlap, so the running
     maximum matters, not the previous row).
+
+    The scan is spread even when one worker holds most attempts: a range sort
+    cuts every worker's attempts into chunks on many tasks; windows run per
+    chunk, and two small per-chunk summaries carry the running maximum end and
+    the session count across chunk boundaries. The chunked rows are
+    checkpointed once, so both summaries see the same chunks.
     """
     rows = attempts(transfer_log).withColumn("end", F.coalesce("finished_at", "started_at"))
     order = ["started_at", "request_id", "attempt"]
-    w = Window.partitionBy("worker").orderBy(*order)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    spark = transfer_log.sparkSession
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    chunked = rows.repartitionByRange(n, "worker", *order).withColumn("chunk", F.spark_partition_id())
+    in_chunk = Window.partitionBy("worker", "chunk").orderBy(*order)
+    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    chunked = chunked.withColumn("local_prev_end", F.max("end").over(before))
+    checkpoint_root(spark)
+    chunked = chunked.checkpoint()
+
+    # Latest end of all earlier chunks of the same worker.
+    ends = chunked.groupBy("worker", "chunk").agg(F.max("end").alias("chunk_end"))
+    by_chunk = Window.partitionBy("worker").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.withColumn("carry_end", F.max("chunk_end").over(by_chunk)).drop("chunk_end")
     gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    rows = rows.withColumn("prev_end", F.max("end").over(before))
-    rows = rows.withColumn(
+    flagged = chunked.join(ends, ["worker", "chunk"]).withColumn(
+        "prev_end", F.greatest("local_prev_end", "carry_end")
+    ).withColumn(
         "new", F.when(F.col("prev_end").isNull() | (F.col("started_at") > F.col("prev_end") + gap), 1).otherwise(0)
     )
-    rows = rows.withColumn("session_no", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return rows.groupBy("worker", F.col("session_no").cast("int").alias("session_no")).agg(
+    # Sessions started in earlier chunks of the same worker.
+    starts = flagged.groupBy("worker", "chunk").agg(F.sum("new").alias("chunk_new"))
+    starts = starts.withColumn("offset", F.coalesce(F.sum("chunk_new").over(by_chunk), F.lit(0))).drop("chunk_new")
+    numbered = flagged.join(starts, ["worker", "chunk"]).withColumn(
+        "session_no", F.col("offset") + F.sum("new").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    return numbered.groupBy("worker", F.col("session_no").cast("int").alias("session_no")).agg(
         F.min("started_at").alias("started"),
         F.max("end").alias("ended"),
         F.count(F.lit(1)).alias("attempts"),

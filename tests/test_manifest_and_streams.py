@@ -143,3 +143,43 @@ def test_failure_model_beats_chance_on_held_out_requests(spark, data_dir):
     _model, auc, _rows = train(spark.read.parquet(f"{tables}/transfer_requests.parquet"),
                                spark.read.parquet(f"{tables}/transfer_log.parquet"))
     assert auc > 0.55
+
+
+def test_worker_sessions_split_a_hot_worker_over_many_chunks(spark):
+    from datetime import datetime, timedelta, timezone
+
+    from ferry.plans.transfers import worker_sessions
+
+    random.seed(11)
+    t0 = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    rows, rid = [], 0
+    for worker, n in (("hot", 3000), ("w2", 40), ("w3", 5)):
+        t = t0
+        for _ in range(n):
+            rid += 1
+            t = t + timedelta(seconds=random.choice([5, 30, 200, 700, 1500]))
+            dur = random.choice([None, 10, 400, 2000])
+            end = None if dur is None else t + timedelta(seconds=dur)
+            rows.append((rid, 1, worker, t, end, "ok", 10, None, t))
+    log = spark.createDataFrame(
+        rows, "request_id bigint, attempt int, worker string, started_at timestamp, finished_at timestamp, "
+              "status string, bytes bigint, error string, logged_at timestamp")
+    got = {(r.worker, r.session_no): (r.started, r.ended, r.attempts) for r in
+           worker_sessions(log, partitions=16).collect()}
+
+    want = {}
+    for worker in ("hot", "w2", "w3"):
+        mine = sorted((r for r in rows if r[2] == worker), key=lambda r: (r[3], r[0], r[1]))
+        best_end, session = None, 0
+        for r in mine:
+            end = r[4] or r[3]
+            if best_end is None or r[3] > best_end + timedelta(minutes=10):
+                session += 1
+                want[(worker, session)] = [r[3], end, 0]
+            cur = want[(worker, session)]
+            cur[1] = max(cur[1], end)
+            cur[2] += 1
+            best_end = end if best_end is None else max(best_end, end)
+    naive = {k: (v[0].replace(tzinfo=None), v[1].replace(tzinfo=None), v[2]) for k, v in want.items()}
+    assert len({k[1] for k in got if k[0] == "hot"}) > 100
+    assert got == naive
