@@ -198,6 +198,38 @@ def _move_batches(batches):
         yield _receipt_batch(rows)
 
 
+class TransferErrors(RuntimeError):
+    """Some requests of a bulk job did not succeed; their receipts are saved at ``receipts_path``."""
+
+    def __init__(self, message: str, receipts_path: str):
+        super().__init__(message)
+        self.receipts_path = receipts_path
+
+
+class MissingSources(TransferErrors, FileNotFoundError):
+    """Some requests of a bulk job named sources that do not exist."""
+
+
+def settle(receipts: DataFrame, on_error: str) -> DataFrame:
+    """Return saved receipts, or raise after saving them when ``on_error`` is ``"raise"``.
+
+    A missing source raises ``FileNotFoundError``; other failures raise
+    ``RuntimeError``. Either way the receipts stay readable at the path in the
+    exception, so a caller can inspect them and rerun.
+    """
+    if on_error == "record":
+        return receipts
+    if on_error != "raise":
+        raise ValueError("on_error must be 'raise' or 'record'")
+    counts = {r.status: r.n for r in receipts.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
+    where = receipts.inputFiles()[0].rsplit("/", 1)[0] if receipts.inputFiles() else ""
+    if counts.get("missing"):
+        raise MissingSources(f"{counts['missing']} requests name missing sources; receipts at {where}", where)
+    if counts.get("failed"):
+        raise TransferErrors(f"{counts['failed']} requests failed; receipts at {where}", where)
+    return receipts
+
+
 def _invalid(manifest: DataFrame, cols: list[str]) -> tuple[DataFrame, DataFrame]:
     """Split a manifest into usable rows and failed receipts for the rest."""
     if "reason" in manifest.columns:
@@ -216,7 +248,7 @@ def _invalid(manifest: DataFrame, cols: list[str]) -> tuple[DataFrame, DataFrame
 
 
 def move_files(spark: SparkSession, manifest: DataFrame, locate: Locate | None = None,
-               partitions: int | None = None) -> DataFrame:
+               partitions: int | None = None, on_error: str = "raise") -> DataFrame:
     """Move ``src`` to ``dest`` for every ``manifest`` row; one receipt per ``request_id``.
 
     Rules, applied in ascending ``request_id`` where requests share paths: a
@@ -225,6 +257,8 @@ def move_files(spark: SparkSession, manifest: DataFrame, locate: Locate | None =
     is ``missing``, an existing destination is ``failed``; otherwise the file
     moves, parents are created and checksum sidecars are removed. A ``reason``
     column (from ``validate_requests``) marks rows to refuse untouched.
+    With ``on_error="raise"`` the job raises after saving its receipts if any
+    request did not succeed; ``"record"`` only returns them.
     """
     ship_package(spark)
     manifest = manifest.withColumn("dest", F.col("dest").cast("string"))
@@ -233,7 +267,7 @@ def move_files(spark: SparkSession, manifest: DataFrame, locate: Locate | None =
     groups = conflict_groups(spark, good, "request_id", ["__src", "__dest"])
     tasks = ordered_tasks(spark, good.join(groups, "request_id"), "request_id", partitions=partitions)
     done = tasks.select("request_id", "src", "dest", "__src", "__dest").mapInArrow(_move_batches, RECEIPT_SCHEMA)
-    return run_once(spark, done.unionByName(bad), "moves")
+    return settle(run_once(spark, done.unionByName(bad), "moves"), on_error)
 
 
 def _delete_one(loc: str, recursive) -> tuple[str, str | None, int | None]:
@@ -266,13 +300,13 @@ def _delete_batches(report_bytes: bool):
 
 
 def delete_files(spark: SparkSession, manifest: DataFrame, locate: Locate | None = None,
-                 report_bytes: bool = False, partitions: int | None = None) -> DataFrame:
+                 report_bytes: bool = False, partitions: int | None = None, on_error: str = "raise") -> DataFrame:
     """Delete ``src`` for every ``manifest`` row; one receipt per ``request_id``.
 
     A file, or a folder when ``recursive`` is true or null, is removed with its
     contents; a non-empty folder with ``recursive`` false is refused. Roots and
     blank or padded paths are refused untouched. ``report_bytes`` puts each
-    deleted file's size on its receipt.
+    deleted file's size on its receipt. ``on_error`` works as in ``move_files``.
     """
     ship_package(spark)
     if "recursive" not in manifest.columns:
@@ -287,11 +321,11 @@ def delete_files(spark: SparkSession, manifest: DataFrame, locate: Locate | None
     done = tasks.select("request_id", "src", "__src", "recursive").mapInArrow(
         _delete_batches(report_bytes), RECEIPT_SCHEMA
     )
-    return run_once(spark, done.unionByName(bad), "deletes")
+    return settle(run_once(spark, done.unionByName(bad), "deletes"), on_error)
 
 
 def retention_delete(spark: SparkSession, listing: DataFrame, last_modified: DataFrame, cutoff,
-                     partitions: int | None = None) -> DataFrame:
+                     partitions: int | None = None, on_error: str = "raise") -> DataFrame:
     """Delete listed files whose newest known modification is before ``cutoff``.
 
     ``listing`` is a file listing (``path``, ``is_dir``), ``last_modified`` gives
@@ -308,7 +342,7 @@ def retention_delete(spark: SparkSession, listing: DataFrame, last_modified: Dat
         .select(F.xxhash64("path").alias("request_id"), F.col("path").alias("src"),
                 F.lit(False).alias("recursive"), F.lit(None).cast("string").alias("reason"))
     )
-    return delete_files(spark, expired, report_bytes=True, partitions=partitions)
+    return delete_files(spark, expired, report_bytes=True, partitions=partitions, on_error=on_error)
 
 
 def _write_batches(batches):

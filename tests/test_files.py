@@ -73,7 +73,7 @@ def test_moves_follow_request_order_where_paths_meet(spark, workdir):
         (5, f"{w}/nothing", f"{w}/never"),  # source never existed
         (6, " bad", f"{w}/q"),              # refused untouched
     ]
-    got = {r.request_id: r for r in move_files(spark, manifest(spark, rows)).collect()}
+    got = {r.request_id: r for r in move_files(spark, manifest(spark, rows), on_error="record").collect()}
     assert (got[1].status, got[1].bytes) == ("ok", 2)
     assert (got[2].status, got[2].bytes) == ("ok", 2)
     assert got[3].status == "missing" and got[3].error
@@ -108,7 +108,7 @@ def test_delete_rules(spark, workdir):
         (5, f"{w}/nope", True), (6, "/", True), (7, "   ", True),
     ]
     df = spark.createDataFrame(rows, "request_id bigint, src string, recursive boolean")
-    got = {r.request_id: r.status for r in delete_files(spark, df).collect()}
+    got = {r.request_id: r.status for r in delete_files(spark, df, on_error="record").collect()}
     assert got == {1: "ok", 2: "ok", 3: "failed", 4: "ok", 5: "missing", 6: "failed", 7: "failed"}
     assert sorted(os.listdir(w)) == ["keep"]
 
@@ -117,7 +117,7 @@ def test_delete_of_folder_then_file_inside_runs_in_order(spark, workdir):
     make_tree(workdir, {"d/x": b"x"})
     rows = [(1, f"{workdir}/d", True), (2, f"{workdir}/d/x", True)]
     df = spark.createDataFrame(rows, "request_id bigint, src string, recursive boolean")
-    got = {r.request_id: r.status for r in delete_files(spark, df).collect()}
+    got = {r.request_id: r.status for r in delete_files(spark, df, on_error="record").collect()}
     assert got == {1: "ok", 2: "missing"}
 
 
@@ -144,3 +144,18 @@ def test_write_files_lands_whole_files(spark, workdir):
     assert out.where(F.col("error").isNotNull()).count() == 0
     assert sorted(os.listdir(f"{workdir}/p/q")) == [f"{i}.bin" for i in range(5)]
     assert open(f"{workdir}/p/q/3.bin", "rb").read() == b"\x03\x03\x03"
+
+
+def test_bulk_jobs_raise_after_saving_receipts(spark, workdir):
+    import pytest
+
+    from ferry.operators.files import MissingSources
+
+    make_tree(workdir, {"a": b"1"})
+    rows = [(1, f"{workdir}/a", f"{workdir}/b"), (2, f"{workdir}/nope", f"{workdir}/c")]
+    with pytest.raises(FileNotFoundError) as caught:
+        move_files(spark, manifest(spark, rows))
+    assert isinstance(caught.value, MissingSources)
+    saved = {r.request_id: r.status for r in spark.read.parquet(caught.value.receipts_path).collect()}
+    assert saved == {1: "ok", 2: "missing"}
+    assert os.path.exists(f"{workdir}/b")
