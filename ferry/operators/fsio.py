@@ -53,14 +53,6 @@ def sidecar(path: str) -> str:
     return f"{folder}/.{base_name(path)}.crc" if folder else f".{path}.crc"
 
 
-def info(fs: pafs.FileSystem, path: str) -> pafs.FileInfo:
-    return fs.get_file_info(path)
-
-
-def exists(fs: pafs.FileSystem, path: str) -> bool:
-    return fs.get_file_info(path).type != pafs.FileType.NotFound
-
-
 def remove_sidecar(fs: pafs.FileSystem, path: str) -> None:
     """Remove Hadoop's checksum file of ``path`` if there is one."""
     crc = sidecar(path)

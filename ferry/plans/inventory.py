@@ -41,10 +41,6 @@ def latest_state(file_entries: DataFrame) -> DataFrame:
     )
 
 
-def latest_files(file_entries: DataFrame) -> DataFrame:
-    return latest_state(file_entries).where(~F.col("is_dir"))
-
-
 def usage_by_folder(state: DataFrame) -> DataFrame:
     """Files, bytes, zero-byte files and newest change per folder of stored files."""
     files = state.where(~F.col("is_dir")).withColumn("folder", folder_of("path"))

@@ -17,8 +17,6 @@ from ferry.session import scratch_dir
 
 NEEDS_DEST = ("move", "fetch", "deliver")
 NEEDS_ENDPOINT = ("fetch", "deliver", "purge")
-RULES = ("null_src", "blank_src", "padded_path", "root_path", "missing_dest", "same_path",
-         "repeated_dest", "chained", "missing_endpoint")
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -75,10 +73,6 @@ def quarantine(spark: SparkSession, validated: DataFrame, folder: str | None = N
     return out
 
 
-def validation_report(requests: DataFrame) -> DataFrame:
-    return validate_requests(requests).select("request_id", "batch_id", "kind", "valid", "reason")
-
-
 def base_name_collisions(requests: DataFrame) -> DataFrame:
     """Batches where different sources share a file name and would collide when staged by name."""
     reqs = distinct_requests(requests).where(F.col("src").isNotNull() & ~is_blank("src"))
