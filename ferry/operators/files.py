@@ -45,32 +45,76 @@ def _partitions(spark: SparkSession, partitions: int | None) -> int:
     return partitions or max(spark.sparkContext.defaultParallelism, 1) * 2
 
 
+LISTING_ARROW = pa.schema([
+    ("folder", pa.string()), ("path", pa.string()), ("name", pa.string()), ("size", pa.int64()),
+    ("modified_time", pa.timestamp("us", tz="UTC")), ("is_dir", pa.bool_()),
+])
+WALK_ARROW = pa.schema([*LISTING_ARROW, ("root", pa.string()), ("depth", pa.int32()), ("expanded", pa.bool_())])
+WALK_SCHEMA = LISTING_SCHEMA + ", root string, depth int, expanded boolean"
+# Entries one task lists below a folder before it leaves the rest to the next pass.
+WALK_BUDGET = 50_000
+
+
+def _children(folder: str) -> list[tuple]:
+    """Direct children of ``folder`` as (path, name, size, mtime, is_dir); empty if it is no folder."""
+    try:
+        fs, local = fsio.resolve(folder)
+        infos = fs.get_file_info(pafs.FileSelector(local, allow_not_found=True))
+    except (OSError, ValueError):
+        return []
+    prefix = folder.rstrip("/")
+    out = []
+    for item in infos:
+        is_dir = item.type == pafs.FileType.Directory
+        out.append((f"{prefix}/{item.base_name}", item.base_name, None if is_dir else item.size, item.mtime, is_dir))
+    return out
+
+
 def _list_batches(batches):
     """Task body: list the direct children of every folder in the batch."""
-    out_schema = pa.schema([
-        ("folder", pa.string()), ("path", pa.string()), ("name", pa.string()), ("size", pa.int64()),
-        ("modified_time", pa.timestamp("us", tz="UTC")), ("is_dir", pa.bool_()),
-    ])
     for batch in batches:
-        cols = {k: [] for k in out_schema.names}
+        cols = {k: [] for k in LISTING_ARROW.names}
         for folder in batch.column(0).to_pylist():
             if folder is None:
                 continue
-            try:
-                fs, local = fsio.resolve(folder)
-                infos = fs.get_file_info(pafs.FileSelector(local, allow_not_found=True))
-            except (OSError, ValueError):
-                continue
-            prefix = folder.rstrip("/")
-            for item in infos:
-                is_dir = item.type == pafs.FileType.Directory
-                cols["folder"].append(folder)
-                cols["path"].append(f"{prefix}/{item.base_name}")
-                cols["name"].append(item.base_name)
-                cols["size"].append(None if is_dir else item.size)
-                cols["modified_time"].append(item.mtime)
-                cols["is_dir"].append(is_dir)
-        yield pa.RecordBatch.from_pydict(cols, schema=out_schema)
+            for row in _children(folder):
+                for k, v in zip(LISTING_ARROW.names, (folder, *row)):
+                    cols[k].append(v)
+        yield pa.RecordBatch.from_pydict(cols, schema=LISTING_ARROW)
+
+
+def _walk_batches(budget: int):
+    """Task body: walk down breadth-first from every (root, folder, depth), up to ``budget`` entries each.
+
+    Folders found but not listed when the budget is spent keep ``expanded``
+    false; the next pass lists them.
+    """
+
+    def run(batches):
+        from collections import deque
+
+        for batch in batches:
+            rows: list[list] = []
+            for root, folder, depth in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                queue = deque([(folder, depth, None)])
+                seen = 0
+                while queue and seen < budget:
+                    here, d, _ = queue.popleft()
+                    listed = _children(here)
+                    seen += len(listed)
+                    for path, name, size, mtime, is_dir in listed:
+                        rows.append([here, path, name, size, mtime, is_dir, root, d + 1, True])
+                        if is_dir:
+                            queue.append((path, d + 1, len(rows) - 1))
+                for _path, _d, index in queue:
+                    if index is not None:
+                        rows[index][8] = False
+            cols = list(zip(*rows)) if rows else [[] for _ in WALK_ARROW.names]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(c), type=f.type) for c, f in zip(cols, WALK_ARROW)], schema=WALK_ARROW
+            )
+
+    return run
 
 
 def list_files(spark: SparkSession, dirs: DataFrame, col: str = "path", recursive: bool = False,
@@ -79,9 +123,11 @@ def list_files(spark: SparkSession, dirs: DataFrame, col: str = "path", recursiv
 
     Repeated folders are listed once and missing folders yield no rows. Every
     entry is returned: folders, zero-byte files and hidden or ``_`` names. With
-    ``recursive`` the listing goes one level per pass, each pass spreading the
-    folders found so far over all tasks; the output then carries ``root`` and
-    ``depth`` (1 for direct children).
+    ``recursive`` each task walks down from its folders until it has listed
+    ``WALK_BUDGET`` entries; folders it did not reach are spread over all tasks
+    in the next pass, so a huge tree is shared out while a small one takes a
+    single job. The output then carries ``root`` and ``depth`` (1 for direct
+    children).
     """
     ship_package(spark)
     n = _partitions(spark, partitions)
@@ -91,22 +137,22 @@ def list_files(spark: SparkSession, dirs: DataFrame, col: str = "path", recursiv
         listed = frontier.repartition(n).mapInArrow(_list_batches, LISTING_SCHEMA)
         listed.write.mode("overwrite").parquet(out)
         return spark.read.parquet(out)
-    frontier = frontier.select(F.col("folder").alias("root"), "folder")
-    depth = 0
+    frontier = frontier.select(F.col("folder").alias("root"), "folder", F.lit(0).alias("depth"))
+    rounds = 0
     while True:
-        depth += 1
-        level_out = f"{out}/depth={depth}"
-        roots = frontier.select("folder", "root")
-        listed = roots.select("folder").repartition(n).mapInArrow(_list_batches, LISTING_SCHEMA)
-        listed = listed.join(roots, "folder")
-        listed.write.mode("overwrite").parquet(level_out)
-        level = spark.read.parquet(level_out)
-        frontier = level.where("is_dir").select("root", F.col("path").alias("folder"))
+        rounds += 1
+        listed = frontier.repartition(n).mapInArrow(_walk_batches(WALK_BUDGET), WALK_SCHEMA)
+        listed.write.mode("overwrite").parquet(f"{out}/pass={rounds}")
+        level = spark.read.parquet(f"{out}/pass={rounds}")
+        frontier = level.where(F.col("is_dir") & ~F.col("expanded")).select(
+            "root", F.col("path").alias("folder"), "depth"
+        )
         if frontier.isEmpty():
             break
     return spark.read.parquet(out).select("root", "folder", "path", "name", "size", "modified_time", "is_dir", "depth")
 
 
+
 def _stat_batches(batches):
     schema = pa.schema([("__loc", pa.string()), ("exists", pa.bool_()), ("error", pa.string())])
     for batch in batches:

@@ -159,3 +159,18 @@ def test_bulk_jobs_raise_after_saving_receipts(spark, workdir):
     saved = {r.request_id: r.status for r in spark.read.parquet(caught.value.receipts_path).collect()}
     assert saved == {1: "ok", 2: "missing"}
     assert os.path.exists(f"{workdir}/b")
+
+
+def test_recursive_listing_hands_unlisted_folders_to_the_next_pass(spark, workdir, monkeypatch):
+    import ferry.operators.files as files_module
+
+    make_tree(workdir, {f"t/{a}/{b}/f{c}.txt": b"x" * c for a in "pq" for b in "rs" for c in range(3)})
+    dirs = spark.createDataFrame([(f"{workdir}/t",)], "path string")
+
+    def walk():
+        return {(r.path, r.depth, r.is_dir, r.size) for r in list_files(spark, dirs, recursive=True).collect()}
+
+    whole = walk()
+    monkeypatch.setattr(files_module, "WALK_BUDGET", 2)
+    assert walk() == whole
+    assert len(whole) == 2 + 4 + 12
