@@ -292,56 +292,70 @@ def _state(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def latest_state_job(spark, tables):
+    """Latest known state of every stored file and folder, one row per endpoint and canonical path."""
     return _state(spark, tables)
 
 
 def usage_by_folder_job(spark, tables):
+    """Files, bytes, zero-byte files and newest change per folder, from the latest state."""
     return usage_by_folder(_state(spark, tables))
 
 
 def usage_rollup_job(spark, tables):
+    """Stored files and bytes by store kind, endpoint and top-level folder, with subtotals and a total."""
     return usage_rollup(_state(spark, tables), table(spark, tables, "endpoints"))
 
 
 def size_histogram_job(spark, tables):
+    """Stored files and bytes in power-of-two size buckets."""
     return size_histogram(_state(spark, tables))
 
 
 def largest_files_job(spark, tables):
+    """The ten largest stored files of every endpoint."""
     return largest_files(_state(spark, tables))
 
 
 def unscannable_job(spark, tables):
+    """Stored entries whose names Spark's file readers would skip or read as a pattern."""
     return unscannable(_state(spark, tables))
 
 
 def folder_tree_job(spark, tables):
+    """Files and bytes below every folder level of every store, from the root down."""
     return folder_tree(_state(spark, tables), table(spark, tables, "endpoints"))
 
 
 def stale_files_job(spark, tables):
+    """Files unchanged for 90 days before the reporting date, as archive candidates."""
     return stale(_state(spark, tables), STALE_AS_OF)
 
 
 def orphan_sidecars_job(spark, tables):
+    """Checksum sidecars whose data file is gone."""
     return orphan_sidecars(_state(spark, tables))
 
 
 def archive_manifest_job(spark, tables):
+    """Move requests that put stale files into an archive folder beside them."""
     return archive_manifest(_state(spark, tables), ARCHIVE_BEFORE)
 
 
 def audit_sample_job(spark, tables):
+    """A reproducible one-percent sample of stored files for spot checks."""
     return audit_sample(_state(spark, tables))
 
 
 def distinct_paths_job(spark, tables):
+    """Estimated distinct paths and exact rows per endpoint over all listings."""
     return distinct_paths_estimate(table(spark, tables, "file_entries"))
 
 
 def size_quantiles_job(spark, tables):
+    """Median and tail file sizes per store kind, within one percent of rank."""
     return size_quantiles(_state(spark, tables), table(spark, tables, "endpoints"))
 
 
 def listing_diff_job(spark, tables):
+    """Added, removed, changed and unchanged entries of each listing against the previous one."""
     return listing_diff(table(spark, tables, "file_entries"))

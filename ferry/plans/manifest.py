@@ -177,12 +177,15 @@ def manifest_validation_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def move_chain_order_job(spark, tables):
+    """Chains of moves within a batch and a safe order to run them, or a cycle flag."""
     return move_chains(spark, table(spark, tables, "transfer_requests"))
 
 
 def base_name_collisions_job(spark, tables):
+    """Batches where different sources share a file name."""
     return base_name_collisions(table(spark, tables, "transfer_requests"))
 
 
 def duplicate_requests_job(spark, tables):
+    """The same transfer requested under several request ids."""
     return duplicate_requests(table(spark, tables, "transfer_requests"))

@@ -206,17 +206,21 @@ def redact_log(spark: SparkSession, secrets: DataFrame, transfer_log: DataFrame)
 
 
 def credential_options_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Connector settings each S3 and GCS endpoint needs, by secret name only."""
     return credential_options(table(spark, tables, "endpoints"), table(spark, tables, "secrets"))
 
 
 def reference_audit_job(spark, tables):
+    """Whether every secret reference resolves and whether its value is padded."""
     return reference_audit(table(spark, tables, "endpoints"), table(spark, tables, "secrets"))
 
 
 def leak_scan_job(spark, tables):
+    """Log messages and export options that contain a stored secret value."""
     return leak_scan(spark, table(spark, tables, "secrets"), table(spark, tables, "transfer_log"),
                      table(spark, tables, "export_requests"))
 
 
 def redact_log_job(spark, tables):
+    """The transfer log with every stored secret value masked in error text."""
     return redact_log(spark, table(spark, tables, "secrets"), table(spark, tables, "transfer_log"))

@@ -292,14 +292,17 @@ def _rl(spark: SparkSession, tables: str):
 
 
 def latest_status_job(spark, tables):
+    """Current outcome of every transfer request from its attempts."""
     return latest_status(*_rl(spark, tables)).select("request_id", "kind", "attempts", "status", "bytes", "finished_at")
 
 
 def batch_summary_job(spark, tables):
+    """Outcomes, bytes moved and time span of every submitted batch."""
     return batch_summary(latest_status(*_rl(spark, tables)))
 
 
 def retry_queue_job(spark, tables):
+    """Requests to run again (pending, interrupted or failed, still valid), written as a table."""
     from ferry.session import scratch_dir
 
     out = scratch_dir(spark, "retry-queue")
@@ -308,31 +311,38 @@ def retry_queue_job(spark, tables):
 
 
 def throughput_hourly_job(spark, tables):
+    """Attempts, successes, bytes and busy time per endpoint and UTC hour."""
     return throughput_hourly(*_rl(spark, tables))
 
 
 def error_classes_job(spark, tables):
+    """Failed attempts classified by cause, per request kind."""
     return error_classes(*_rl(spark, tables))
 
 
 def duration_quantiles_job(spark, tables):
+    """Median, 95th and 99th percentile duration of successful transfers per kind and endpoint."""
     return duration_quantiles(*_rl(spark, tables))
 
 
 def worker_sessions_job(spark, tables):
+    """Busy sessions of every worker, split at idle gaps of more than ten minutes."""
     return worker_sessions(table(spark, tables, "transfer_log"))
 
 
 def fetch_reconcile_job(spark, tables):
+    """Each finished download checked against the listing before it and the files landed."""
     return fetch_reconcile(*_rl(spark, tables), table(spark, tables, "remote_entries"),
                            table(spark, tables, "landed_files").select("file_id", "request_id"))
 
 
 def delivery_reconcile_job(spark, tables):
+    """Each finished upload checked against the first remote listing after it."""
     return delivery_reconcile(*_rl(spark, tables), table(spark, tables, "remote_entries"))
 
 
 def endpoint_activity_job(spark, tables):
+    """Listings, stored entries and transfer outcomes per endpoint."""
     return endpoint_activity(
         table(spark, tables, "endpoints"), table(spark, tables, "file_entries"),
         table(spark, tables, "remote_entries"), *_rl(spark, tables),
