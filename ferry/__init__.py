@@ -7,10 +7,21 @@
   ``sftp_purge``) take a table of paths, do their I/O inside Spark tasks and
   return a table of results.
 * ``ferry.plans`` holds the reports built on top: inventories, transfer logs,
-  export requests, landed partner files and secrets.
+  export requests, landed partner files and secrets; ``ferry.streaming`` keeps
+  some of them current from streams.
 """
 
-from ferry.operators.export import LOSSLESS_CSV, MICROS_JSON, export
+from ferry.operators.export import LOSSLESS_CSV, MICROS_JSON, export, export_by
+from ferry.operators.files import check_paths, delete_files, list_files, move_files, retention_delete, write_files
+from ferry.operators.sftp import (
+    FolderEndpoint, SftpEndpoint, export_sftp, read_sftp, sftp_deliver, sftp_fetch, sftp_list, sftp_purge,
+)
+from ferry.sources.stores import GcsServiceAccount, S3Credentials
 from ferry.sources.tables import read_table
 
-__all__ = ["LOSSLESS_CSV", "MICROS_JSON", "export", "read_table"]
+__all__ = [
+    "LOSSLESS_CSV", "MICROS_JSON", "export", "export_by", "read_table",
+    "list_files", "check_paths", "move_files", "delete_files", "retention_delete", "write_files",
+    "SftpEndpoint", "FolderEndpoint", "sftp_list", "sftp_fetch", "sftp_deliver", "sftp_purge",
+    "export_sftp", "read_sftp", "S3Credentials", "GcsServiceAccount",
+]

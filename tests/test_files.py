@@ -174,3 +174,12 @@ def test_recursive_listing_hands_unlisted_folders_to_the_next_pass(spark, workdi
     monkeypatch.setattr(files_module, "WALK_BUDGET", 2)
     assert walk() == whole
     assert len(whole) == 2 + 4 + 12
+
+
+def test_a_failed_check_is_not_reported_as_absence(spark, workdir):
+    too_long = f"{workdir}/{'n' * 300}/x"
+    df = spark.createDataFrame([(too_long,), (f"{workdir}/absent",)], "p string")
+    got = {r.p: (r.exists, r.error) for r in check_paths(spark, df, "p").collect()}
+    assert got[f"{workdir}/absent"] == (False, None)
+    exists, error = got[too_long]
+    assert exists is None and error
