@@ -138,6 +138,35 @@ def export(df: DataFrame, path: str, store=None, **options) -> str:
     return target.path
 
 
+def _merge_parquet_by_value(spark, df, values, target, null_name, fs, stage, stage_uri, key_col, hadoop,
+                            max_files):
+    """Merge every value's Parquet parts into its named file; returns the written files."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    found = values.limit(max_files + 1).collect()
+    if len(found) > max_files:
+        raise ValueError(f"more than {max_files} output files")
+    folder = target.rsplit("/", 1)[0]
+    uri = _hadoop_uri(folder)
+    stage_name = stage_uri.rsplit("/", 1)[-1]
+
+    def one(row):
+        v, k = row.value, row[key_col]
+        name = target.rsplit("/", 1)[-1].replace("{value}", null_name if v is None else v)
+        if "/" in name:
+            raise ValueError(f"value {v!r} cannot be part of a file name")
+        parts = _parts(fs, f"{stage}/data/{key_col}={k}")
+        hadoop_parts = [f"{uri}/{stage_name}/data/{key_col}={k}/{fsio.base_name(p)}" for p in parts]
+        _merge_parquet(df, hadoop_parts, f"{uri}/{stage_name}/joined-{k}", hadoop)
+        _, local_folder = fsio.resolve(folder, fs)
+        fsio.replace(fs, f"{stage}/joined-{k}", f"{local_folder}/{name}")
+        return v, f"{folder}/{name}", fs.get_file_info(f"{local_folder}/{name}").size
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        rows = list(pool.map(one, found))
+    return spark.createDataFrame(rows, "value string, path string, bytes bigint")
+
+
 def _join_in_task(df: DataFrame, pieces: list[str], joined: str, store) -> None:
     """Concatenate the part files into ``joined`` inside one Spark task.
 
@@ -252,7 +281,7 @@ def _parts(fs: pafs.FileSystem, folder: str) -> list[str]:
 
 
 def export_by(df: DataFrame, column: str, target: str, store=None, null_name: str = "null",
-              keep_column: bool = True, **options) -> DataFrame:
+              keep_column: bool = True, max_files: int = 100_000, **options) -> DataFrame:
     """Write one named file per distinct value of ``column``.
 
     ``target`` holds ``{value}``, e.g. ``"out/orders_{value}.csv.gz"``; rows with a
@@ -260,10 +289,13 @@ def export_by(df: DataFrame, column: str, target: str, store=None, null_name: st
     the files leave ``column`` out. Returns one row per file
     written: ``value STRING, path STRING, bytes BIGINT``.
 
-    All values are written by one parallel partitioned write; then one task per
-    group of values joins each value's parts behind the header and publishes the
-    file. The list of values never passes through the driver. Within a file,
-    rows keep the order of the parts, not a global order.
+    All values are written by one parallel partitioned write, so a value that
+    holds most rows is still encoded by many tasks. For text, one task per group
+    of values then joins each value's parts behind the header and publishes the
+    file; the list of values never passes through the driver. For Parquet, each
+    value's parts are merged by row groups on the driver's JVM; only file names
+    (at most ``max_files`` of them) pass through it. Within a file, rows keep
+    the order of the parts, not a global order.
     """
     from pyspark.sql import SparkSession
 
@@ -300,11 +332,16 @@ def export_by(df: DataFrame, column: str, target: str, store=None, null_name: st
             _write_text(df.limit(0), "csv", opts, hadoop, f"{stage_uri}/header")
             header = _parts(fs, f"{stage}/header")
         body_opts = dict(opts, header=False) if probe.format == "csv" else opts
-        if probe.format == "parquet":
+        merge_on_driver = probe.format == "parquet" and _jvm(df) is not None
+        if probe.format == "parquet" and not merge_on_driver:
             keyed = keyed.repartition(key_col)
         (_writer(keyed, body_opts, hadoop).partitionBy(key_col).format(probe.format)
          .save(f"{stage_uri}/data"))
         data_root = f"{stage}/data"
+        if merge_on_driver:
+            return _merge_parquet_by_value(
+                spark, df, values, target, null_name, fs, stage, stage_uri, key_col, hadoop, max_files
+            )
         folder = probe.folder
         fs_factory = (lambda: store.filesystem_for(folder)) if store is not None else None
         header_parts = header

@@ -181,3 +181,15 @@ def test_store_credentials_stay_out_of_the_session(spark, workdir):
     assert "fs.s3a.access.key" not in conf and spark.conf.get("fs.s3a.access.key", None) is None
     assert "made-up-secret-value" not in repr(store)
     assert store.hadoop_options()["fs.s3a.aws.credentials.provider"].endswith("SimpleAWSCredentialsProvider")
+
+
+def test_export_by_parquet_merges_parts_of_a_hot_value(spark, workdir):
+    # Made-up rows: one value holds almost every row and is spread over eight tasks.
+    df = spark.range(0, 40000, numPartitions=8).withColumn(
+        "v", F.when(F.col("id") % 1000 == 0, F.lit("rare")).otherwise(F.lit("hot"))
+    )
+    written = {r.value: r.path for r in export_by(df, "v", f"{workdir}/part_{{value}}.parquet").collect()}
+    assert sorted(written) == ["hot", "rare"] and sorted(files_in(workdir)) == ["part_hot.parquet", "part_rare.parquet"]
+    hot = pq.ParquetFile(written["hot"])
+    assert hot.metadata.num_rows == 39960 and hot.metadata.num_row_groups > 1
+    assert sorted(pq.read_table(written["rare"]).column("id").to_pylist()) == list(range(0, 40000, 1000))
