@@ -2,10 +2,11 @@
 
 Every job reads a stream of rows (listing rows, attempt log rows or landed
 files), folds each micro-batch into a table and records its progress in a
-checkpoint, so a stopped job restarts where it left off. The folds are
-idempotent (greatest-row merges, or replacing totals by key), so a batch that
-is replayed after a failure does not count twice, and late or repeated rows
-change nothing they should not.
+checkpoint, so a stopped job restarts where it left off. A batch writes only
+its own pre-folded rows as a delta named by its id (``FoldedTable``), so its
+cost follows the batch, not the table; a replayed batch overwrites its own
+delta and cannot count twice. Reads fold the base and newer deltas, and a
+compaction every few batches writes a new base.
 
 ``run`` starts a job with an ``availableNow`` trigger, waits for it to drain
 what has arrived and returns; a long-running deployment passes a
@@ -18,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ferry.operators.tables import merge_latest, read_current, write_snapshot
+from ferry.operators.tables import FoldedTable, latest_by_key
 from ferry.plans.common import normalized_status
-from ferry.plans.inventory import latest_state
+from ferry.plans.inventory import STATE_COLUMNS, latest_state
 from ferry.plans.remote import regular_files
-from ferry.plans.segments import merge_membership
+from ferry.plans.segments import MEMBERSHIP_KEYS, MEMBERSHIP_ORDER, candidates
 from ferry.plans.transfers import utc_hour
 from ferry.sources.landed import bad_records, good_records, tokens, typed_records
 
@@ -40,14 +41,38 @@ def run(stream: DataFrame, each_batch, checkpoint: str, output_mode: str = "appe
     return query
 
 
+COMPACT_EVERY = 16
+
+
+def _fold_into(table: FoldedTable, rows: DataFrame, epoch: int, compact_every: int) -> None:
+    spark = rows.sparkSession
+    table.append(spark, rows, epoch)
+    if compact_every and epoch % compact_every == compact_every - 1:
+        table.compact(spark)
+
+
 # --- latest state of every stored path ------------------------------------------------------------
 
-def inventory_latest(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Upsert the latest state per (endpoint, canonical path) from a stream of listing rows."""
+def inventory_table(path: str) -> FoldedTable:
+    """The latest state per (endpoint, canonical path), kept as base plus batch deltas."""
+    def fold(rows: DataFrame) -> DataFrame:
+        latest = latest_by_key(rows, ["endpoint_id", "path"], ["listed_at", "listing_id"])
+        return latest.select("endpoint_id", "path", *STATE_COLUMNS)
+
+    return FoldedTable(path, fold)
+
 
-    def fold(batch: DataFrame, _epoch: int) -> None:
-        merge_latest(batch.sparkSession, table_path, latest_state(batch), ["endpoint_id", "path"],
-                     ["listed_at", "listing_id"])
+def inventory_latest(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
+                     compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Upsert the latest state per (endpoint, canonical path) from a stream of listing rows.
+
+    Each micro-batch is folded to its own latest rows first and written as a
+    delta, so a batch costs in proportion to its size, not to the table's.
+    """
+    table = inventory_table(table_path)
+
+    def fold(batch: DataFrame, epoch: int) -> None:
+        _fold_into(table, latest_state(batch), epoch, compact_every)
 
     return run(stream, fold, checkpoint, trigger=trigger)
 
@@ -62,15 +87,17 @@ def _remote_summary(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_remote_summary(spark: SparkSession, table_path: str, summary: DataFrame) -> DataFrame:
-    current = read_current(spark, table_path)
-    rows = summary if current is None else current.unionByName(summary)
-    merged = rows.groupBy("endpoint_id", "path").agg(
+def merge_remote_summaries(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("endpoint_id", "path").agg(
         F.min("first_seen").alias("first_seen"),
         F.max("last").alias("last"),
         F.array_distinct(F.flatten(F.collect_list("versions_seen"))).alias("versions_seen"),
     )
-    return write_snapshot(spark, table_path, merged)
+
+
+def remote_table(path: str) -> FoldedTable:
+    """First and last sighting, latest size and versions seen per remote file."""
+    return FoldedTable(path, merge_remote_summaries)
 
 
 def remote_tracking_view(summary: DataFrame) -> DataFrame:
@@ -81,54 +108,71 @@ def remote_tracking_view(summary: DataFrame) -> DataFrame:
     )
 
 
-def remote_tracking(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def remote_tracking(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
+                    compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Keep first/last sighting, current size and distinct versions of every remote file."""
+    table = remote_table(table_path)
 
-    def fold(batch: DataFrame, _epoch: int) -> None:
-        merge_remote_summary(batch.sparkSession, table_path, _remote_summary(batch))
+    def fold(batch: DataFrame, epoch: int) -> None:
+        _fold_into(table, _remote_summary(batch), epoch, compact_every)
 
     return run(stream, fold, checkpoint, trigger=trigger)
 
 
 # --- attempt outcomes per hour ---------------------------------------------------------------------
 
+def status_table(path: str) -> FoldedTable:
+    """Attempts and bytes per (hour, status): the totals of the latest batch that changed them."""
+    return FoldedTable(path, lambda rows: latest_by_key(rows, ["hour", "status"], ["__batch"]))
+
+
 def status_counts(stream: DataFrame, table_path: str, checkpoint: str, lateness: str = "7 days",
-                  trigger: dict | None = None) -> StreamingQuery:
+                  trigger: dict | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Attempts and bytes per (UTC hour of start, normalized status).
 
     Repeated log rows are dropped in the stream's state store within the
     lateness allowance on ``logged_at``; the running totals live in the state
-    store too, and each batch replaces the changed totals in the table.
+    store too, and each batch writes the totals it changed, tagged with its id.
     """
     deduped = stream.withWatermark("logged_at", lateness).dropDuplicatesWithinWatermark(["request_id", "attempt"])
     counts = deduped.groupBy(
         utc_hour("started_at").alias("hour"),
         F.coalesce(normalized_status(), F.lit("interrupted")).alias("status"),
     ).agg(F.count(F.lit(1)).alias("attempts"), F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"))
+    table = status_table(table_path)
 
-    def fold(batch: DataFrame, _epoch: int) -> None:
-        spark = batch.sparkSession
-        current = read_current(spark, table_path)
-        rows = batch if current is None else current.join(batch, ["hour", "status"], "left_anti").unionByName(batch)
-        write_snapshot(spark, table_path, rows)
+    def fold(batch: DataFrame, epoch: int) -> None:
+        _fold_into(table, batch.withColumn("__batch", F.lit(epoch).cast("bigint")), epoch, compact_every)
 
     return run(counts, fold, checkpoint, output_mode="update", trigger=trigger)
 
 
+def read_status_counts(spark: SparkSession, table_path: str) -> DataFrame | None:
+    rows = status_table(table_path)
+    base = rows.read(spark)
+    return None if base is None else base.select("hour", "status", "attempts", "bytes")
+
+
 # --- landed partner files ---------------------------------------------------------------------------
 
+def membership_table(path: str) -> FoldedTable:
+    """Latest good record per member and segment, with the fields that order records."""
+    return FoldedTable(path, lambda rows: latest_by_key(rows, MEMBERSHIP_KEYS, MEMBERSHIP_ORDER))
+
+
 def landed_ingest(stream: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
-                  trigger: dict | None = None) -> StreamingQuery:
-    """Parse each arriving batch of landed files, merge good records into the membership
+                  trigger: dict | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Parse each arriving batch of landed files, fold good records into the membership
     table and write bad ones to the quarantine under the batch's id."""
+    table = membership_table(table_path)
 
     def fold(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        recs = typed_records(tokens(spark, batch))
-        recs = recs.persist()
+        recs = typed_records(tokens(spark, batch)).persist()
         try:
             bad_records(recs).write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/batch={epoch}")
-            merge_membership(spark, table_path, good_records(recs), batch)
+            rows = latest_by_key(candidates(good_records(recs), batch), MEMBERSHIP_KEYS, MEMBERSHIP_ORDER)
+            _fold_into(table, rows, epoch, compact_every)
         finally:
             recs.unpersist()
 

@@ -85,7 +85,6 @@ def test_catalogue_merge_in_parts_equals_once(spark, small, workdir):
 
 
 def test_inventory_stream_restarts_without_change(spark, small, workdir):
-    from ferry.operators.tables import read_current
     from ferry.streaming import jobs
 
     fe = spark.read.parquet(f"{small}/file_entries.parquet")
@@ -93,15 +92,14 @@ def test_inventory_stream_restarts_without_change(spark, small, workdir):
     halves = fe.randomSplit([0.5, 0.5], seed=3)
     halves[1].write.mode("append").parquet(src)
     stream = spark.readStream.schema(fe.schema).parquet(src)
-    jobs.inventory_latest(stream, out, cp)
+    jobs.inventory_latest(stream, out, cp, compact_every=1)
     halves[0].write.mode("append").parquet(src)
     jobs.inventory_latest(stream, out, cp)
     jobs.inventory_latest(stream, out, cp)
-    assert sorted(read_current(spark, out).collect()) == sorted(latest_state(fe).collect())
+    assert sorted(jobs.inventory_table(out).read(spark).collect()) == sorted(latest_state(fe).collect())
 
 
 def test_status_stream_counts_each_attempt_once(spark, small, workdir):
-    from ferry.operators.tables import read_current
     from ferry.plans.common import normalized_status
     from ferry.plans.transfers import utc_hour
     from ferry.streaming import jobs
@@ -118,7 +116,7 @@ def test_status_stream_counts_each_attempt_once(spark, small, workdir):
         .groupBy(utc_hour("started_at").alias("hour"), F.coalesce(normalized_status(), F.lit("interrupted")).alias("status"))
         .agg(F.count(F.lit(1)).alias("attempts"), F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"))
     )
-    assert sorted(read_current(spark, out).collect()) == sorted(want.collect())
+    assert sorted(jobs.read_status_counts(spark, out).collect()) == sorted(want.collect())
 
 
 def test_redaction_removes_every_secret(spark, odd):
@@ -183,3 +181,19 @@ def test_worker_sessions_split_a_hot_worker_over_many_chunks(spark):
     naive = {k: (v[0].replace(tzinfo=None), v[1].replace(tzinfo=None), v[2]) for k, v in want.items()}
     assert len({k[1] for k in got if k[0] == "hot"}) > 100
     assert got == naive
+
+
+def test_folded_table_replays_and_compacts_without_change(spark, workdir):
+    from ferry.operators.tables import FoldedTable, latest_by_key
+
+    table = FoldedTable(f"{workdir}/t", lambda rows: latest_by_key(rows, ["k"], ["v"]))
+    first = spark.createDataFrame([(1, 10), (2, 5)], "k int, v int")
+    second = spark.createDataFrame([(1, 7), (3, 1)], "k int, v int")
+    table.append(spark, first, 0)
+    table.append(spark, first, 0)
+    table.append(spark, second, 1)
+    want = [(1, 10), (2, 5), (3, 1)]
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == want
+    table.compact(spark)
+    table.append(spark, spark.createDataFrame([(2, 9)], "k int, v int"), 2)
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == [(1, 10), (2, 9), (3, 1)]
