@@ -193,3 +193,18 @@ def test_export_by_parquet_merges_parts_of_a_hot_value(spark, workdir):
     hot = pq.ParquetFile(written["hot"])
     assert hot.metadata.num_rows == 39960 and hot.metadata.num_row_groups > 1
     assert sorted(pq.read_table(written["rare"]).column("id").to_pylist()) == list(range(0, 40000, 1000))
+
+
+def test_gcs_private_key_line_breaks_and_option_names():
+    from ferry.sources.stores import GcsServiceAccount
+
+    # Made-up service account for the test.
+    sa = GcsServiceAccount("svc@example.invalid", "proj-1", "-----BEGIN KEY-----\\nabc\\n-----END KEY-----", "kid-1")
+    opts = sa.hadoop_options()
+    assert opts["fs.gs.auth.service.account.private.key"] == "-----BEGIN KEY-----\nabc\n-----END KEY-----"
+    assert opts["google.cloud.auth.service.account.enable"] == "true"
+    assert set(opts) == {
+        "google.cloud.auth.service.account.enable", "fs.gs.auth.service.account.email", "fs.gs.project.id",
+        "fs.gs.auth.service.account.private.key", "fs.gs.auth.service.account.private.key.id",
+    }
+    assert "abc" not in repr(sa) and "kid-1" not in repr(sa)
