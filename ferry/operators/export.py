@@ -121,11 +121,18 @@ def export(df: DataFrame, path: str, store=None, **options) -> str:
             fs.move(parts[0], joined)
         else:
             pieces = []
+            body_opts = dict(opts, header=False) if target.format == "csv" else opts
             if target.format == "csv" and _truthy(opts.get("header", False)):
-                _write_text(df.limit(0), target.format, opts, hadoop, f"{stage_uri}/header")
+                from concurrent.futures import ThreadPoolExecutor
+
+                with ThreadPoolExecutor(max_workers=2) as pool:
+                    head = pool.submit(_write_text, df.limit(0), "csv", opts, hadoop, f"{stage_uri}/header")
+                    body = pool.submit(_write_text, df, "csv", body_opts, hadoop, f"{stage_uri}/data")
+                    head.result()
+                    body.result()
                 pieces += _parts(fs, f"{stage}/header")
-            body_opts = dict(opts, header=False) if target.format == "csv" else opts
-            _write_text(df, target.format, body_opts, hadoop, f"{stage_uri}/data")
+            else:
+                _write_text(df, target.format, body_opts, hadoop, f"{stage_uri}/data")
             data_parts = _parts(fs, f"{stage}/data")
             if not data_parts and not pieces:
                 raise FileNotFoundError(f"no part file written under {stage_uri}")
