@@ -285,6 +285,25 @@ def endpoint_activity(endpoints: DataFrame, file_entries: DataFrame, remote_entr
     )
 
 
+def backlog(requests: DataFrame, transfer_log: DataFrame) -> DataFrame:
+    """Requests still waiting (pending or interrupted) per kind and endpoint, with their age.
+
+    Age is measured against the latest time the attempt log knows of, so the
+    report reads the same whenever it is run on the same tables.
+    """
+    status = latest_status(requests, transfer_log)
+    now = transfer_log.select(F.max("logged_at")).scalar()
+    waiting = status.where(F.col("status").isin("pending", "interrupted"))
+    return waiting.groupBy("kind", "endpoint_id").agg(
+        F.count(F.lit(1)).alias("waiting"),
+        F.count(F.when(F.col("status") == "interrupted", 1)).alias("interrupted"),
+        F.min("submitted_at").alias("oldest_submitted"),
+    ).withColumn(
+        "oldest_age_hours",
+        F.floor((F.unix_micros(now) - F.unix_micros("oldest_submitted")) / F.lit(HOUR_MICROS)).cast("bigint"),
+    )
+
+
 # --- jobs over a folder of exchange tables ------------------------------------------------------
 
 def _rl(spark: SparkSession, tables: str):
@@ -347,3 +366,8 @@ def endpoint_activity_job(spark, tables):
         table(spark, tables, "endpoints"), table(spark, tables, "file_entries"),
         table(spark, tables, "remote_entries"), *_rl(spark, tables),
     )
+
+
+def backlog_job(spark, tables):
+    """Waiting transfer requests per kind and endpoint, with the age of the oldest."""
+    return backlog(*_rl(spark, tables))

@@ -233,3 +233,13 @@ SELECT {HOUR.format(c='started_at')} AS hour, coalesce(norm, 'interrupted') AS s
        coalesce(sum(bytes), 0)::BIGINT AS bytes
 FROM a GROUP BY 1, 2
 """
+
+BACKLOG_SQL = f"""
+WITH {STATUS_CTE},
+now AS (SELECT max(logged_at) AS now FROM transfer_log)
+SELECT kind, endpoint_id, count(*) AS waiting, count(*) FILTER (WHERE status = 'interrupted') AS interrupted,
+       min(submitted_at) AS oldest_submitted,
+       floor((epoch_us(any_value(now)) - epoch_us(min(submitted_at))) / 3600000000)::BIGINT AS oldest_age_hours
+FROM st, now WHERE status IN ('pending', 'interrupted')
+GROUP BY 1, 2
+"""

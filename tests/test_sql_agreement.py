@@ -58,6 +58,7 @@ CASES = [
     (secrets.reference_audit_job, exports_sql.REFERENCE_AUDIT_SQL),
     (secrets.leak_scan_job, exports_sql.LEAK_SCAN_SQL),
     (transfers.endpoint_activity_job, transfers_sql.ENDPOINT_ACTIVITY_SQL),
+    (transfers.backlog_job, transfers_sql.BACKLOG_SQL),
     (segments.content_duplicates_job, landed_sql.CONTENT_DUPLICATES_SQL),
 ]
 
