@@ -436,6 +436,10 @@ def write_files(spark: SparkSession, df: DataFrame, path_col: str = "path", cont
     flag = F.col(is_dir_col) if is_dir_col else F.lit(False)
     rows = df.select(F.col(path_col).alias("path"), F.col(content_col).cast("binary").alias("content"),
                      F.coalesce(flag, F.lit(False)).alias("is_dir"))
-    rows = rows.repartition(_partitions(spark, partitions)).sortWithinPartitions(F.col("is_dir").desc())
+    if partitions is None:
+        from ferry.plans.common import partitions_for_bytes
+
+        partitions = partitions_for_bytes(rows, "content", _partitions(spark, None))
+    rows = rows.repartition(partitions).sortWithinPartitions(F.col("is_dir").desc())
     written = rows.mapInArrow(_write_batches, "path string, bytes bigint, error string")
     return run_once(spark, written, "writes")

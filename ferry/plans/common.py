@@ -23,3 +23,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFram
 def normalized_status(col: str = "status") -> F.Column:
     """Attempt status trimmed of white space and lower-cased."""
     return F.lower(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))
+
+
+# Bytes of payload each task should carry when payloads travel to Python workers.
+TASK_BYTES = 64 << 20
+
+
+def partitions_for_bytes(df: DataFrame, column: str, minimum: int, target: int = TASK_BYTES) -> int:
+    """Enough partitions that each holds about ``target`` bytes of ``column`` (one aggregate job)."""
+    total = df.select(F.sum(F.length(column))).first()[0] or 0
+    return max(minimum, -(-int(total) // target))
