@@ -95,7 +95,12 @@ def export(df: DataFrame, path: str, store=None, **options) -> str:
         if not target.gzip and codec == "gzip":
             warnings.warn(f"{target.file_name}: gzip output without a .gz name", stacklevel=2)
     hadoop = store.hadoop_options() if store is not None else {}
-    fs, folder = fsio.resolve(target.folder, store.filesystem_for(target.folder) if store is not None else None)
+    try:
+        fs, folder = fsio.resolve(target.folder, store.filesystem_for(target.folder) if store is not None else None)
+    except (NotImplementedError, ValueError, OSError):
+        if _jvm(df) is None:
+            raise
+        return _export_via_hadoop(df, target, opts, hadoop, codec)
     final = f"{folder}/{target.file_name}"
     if fs.get_file_info(final).type == pafs.FileType.Directory:
         raise IsADirectoryError(f"target is a folder: {target.path}")
@@ -199,6 +204,88 @@ def _join_in_task(df: DataFrame, pieces: list[str], joined: str, store) -> None:
     spark.range(1, numPartitions=1).mapInArrow(run, "bytes bigint").collect()
 
 
+def _export_via_hadoop(df: DataFrame, target: Target, opts: dict, hadoop: dict, codec: str | None) -> str:
+    """Write and publish ``target`` with Hadoop's FileSystem on the driver's JVM.
+
+    Used for stores that ``pyarrow.fs`` cannot reach (``gs://``, ``abfss://``
+    and other Hadoop schemes): the per-call options go into a copy of the
+    session's Hadoop configuration, the parts are written by Spark as usual
+    and joined or merged in the JVM; no byte passes through Python.
+    """
+    spark = df.sparkSession
+    jvm = spark._jvm
+    conf = jvm.org.apache.hadoop.conf.Configuration(spark._jsc.hadoopConfiguration())
+    for key, value in hadoop.items():
+        conf.set(key, str(value))
+    path = jvm.org.apache.hadoop.fs.Path
+    folder = _hadoop_uri(target.folder)
+    hfs = path(folder).getFileSystem(conf)
+    if hasattr(hfs, "getRawFileSystem"):
+        hfs = hfs.getRawFileSystem()
+    final = path(f"{folder}/{target.file_name}")
+    if hfs.exists(final) and hfs.getFileStatus(final).isDirectory():
+        raise IsADirectoryError(f"target is a folder: {target.path}")
+    stage_name = f".ferry-export-{uuid.uuid4().hex[:12]}"
+    stage = f"{folder}/{stage_name}"
+    joined = path(f"{stage}/joined")
+
+    def parts(sub: str) -> list:
+        where = path(f"{stage}/{sub}")
+        if not hfs.exists(where):
+            return []
+        found = []
+        for status in hfs.listStatus(where):
+            m = PART_RE.match(status.getPath().getName())
+            if m and status.isFile():
+                found.append((int(m.group(1)), status.getPath().getName(), status.getPath()))
+        return [p for _i, _n, p in sorted(found)]
+
+    try:
+        if target.format == "parquet":
+            _writer(df, opts, hadoop).format("parquet").save(f"{stage}/data")
+            found = parts("data")
+            if not found:
+                raise FileNotFoundError(f"no part file written under {stage}")
+            _merge_parquet(df, [p.toString() for p in found], joined.toString(), hadoop)
+        elif _joinable(opts, codec):
+            body_opts = dict(opts, header=False) if target.format == "csv" else opts
+            pieces = []
+            if target.format == "csv" and _truthy(opts.get("header", False)):
+                _write_text(df.limit(0), "csv", opts, hadoop, f"{stage}/header")
+                pieces += parts("header")
+            _write_text(df, target.format, body_opts, hadoop, f"{stage}/data")
+            data_parts = parts("data")
+            if not data_parts and not pieces:
+                raise FileNotFoundError(f"no part file written under {stage}")
+            out = hfs.create(joined, True)
+            try:
+                for piece in pieces + data_parts:
+                    source = hfs.open(piece)
+                    try:
+                        jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, 1 << 20, False)
+                    finally:
+                        source.close()
+            finally:
+                out.close()
+        else:
+            _write_single_task(df, target, opts, hadoop, f"{stage}/data")
+            found = parts("data")
+            if len(found) != 1:
+                raise FileNotFoundError(f"expected one part file in {stage}/data")
+            hfs.rename(found[0], joined)
+        if hfs.exists(final):
+            hfs.delete(final, False)
+        if not hfs.rename(joined, final):
+            raise OSError(f"could not publish {target.path}")
+        sidecar = path(f"{folder}/.{target.file_name}.crc")
+        if hfs.exists(sidecar):
+            hfs.delete(sidecar, False)
+    finally:
+        if hfs.exists(path(stage)):
+            hfs.delete(path(stage), True)
+    return target.path
+
+
 def _jvm(df: DataFrame):
     """The driver's JVM gateway, or None (as under Spark Connect)."""
     try:

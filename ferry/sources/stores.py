@@ -71,10 +71,9 @@ class GcsServiceAccount:
         }
 
     def filesystem_for(self, path: str):
+        """A pyarrow filesystem for local paths; ``gs://`` is published through Hadoop instead."""
         if path.startswith("gs://"):
-            raise NotImplementedError(
-                "byte-level publishing to gs:// needs a pyarrow GCS filesystem with these credentials"
-            )
+            raise NotImplementedError("gs:// is reached through Hadoop's GCS connector")
         return fsio.resolve(path)[0]
 
 

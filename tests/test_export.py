@@ -208,3 +208,26 @@ def test_gcs_private_key_line_breaks_and_option_names():
         "fs.gs.auth.service.account.private.key", "fs.gs.auth.service.account.private.key.id",
     }
     assert "abc" not in repr(sa) and "kid-1" not in repr(sa)
+
+
+@pytest.mark.parametrize("name,opts", [
+    ("h.csv.gz", {"header": True}), ("h.json", {}), ("h.parquet", {}), ("h16.csv", {"encoding": "UTF-16"}),
+])
+def test_hadoop_publishing_writes_the_same_file(spark, workdir, name, opts):
+    from ferry.functions.targets import parse_target
+    from ferry.operators.export import _export_via_hadoop, normalize_options
+
+    df = spark.range(0, 3000, numPartitions=5).withColumn("s", F.concat(F.lit("v"), F.col("id").cast("string")))
+    os.makedirs(f"{workdir}/a")
+    os.makedirs(f"{workdir}/b")
+    export(df, f"{workdir}/a/{name}", **opts)
+    target = parse_target(f"file://{workdir}/b/{name}")
+    normal = normalize_options(opts)
+    if name.endswith(".gz"):
+        normal["compression"] = "gzip"
+    _export_via_hadoop(df, target, normal, {}, normal.get("compression"))
+    assert files_in(f"{workdir}/b") == [name]
+    if name.endswith(".parquet"):
+        assert pq.read_table(f"{workdir}/b/{name}").equals(pq.read_table(f"{workdir}/a/{name}"))
+    else:
+        assert open(f"{workdir}/b/{name}", "rb").read() == open(f"{workdir}/a/{name}", "rb").read()
