@@ -35,7 +35,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with personal data replaced by its kind in brackets."""
     model = personal_data.learn(personal_data.count_votes(docs))
-    masked = docs.withColumn("text", personal_data.masked(F.col("text"), model))
+    masked = personal_data.mask_documents(docs, model)
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -205,14 +205,16 @@ def personal_spans(text: Column, model: dict[str, float]) -> Column:
     return F.when(text.rlike("[0-9@(\\[]"), base).otherwise(F.array().cast(SPANS))
 
 
-def masked(text: Column, model: dict[str, float]) -> Column:
-    """The text with every span replaced by its kind in capitals and brackets; null stays null.
+def mask_documents(docs: DataFrame, model: dict[str, float], text: str = "text") -> DataFrame:
+    """The documents with every span in ``text`` replaced by its kind in capitals and brackets.
 
-    Kinds are masked one after the other, each on what the last one left.
+    Kinds are masked one after the other, each on what the last one left. Null
+    texts stay null.
     """
     accepted, kinds = wanted_kinds(model)
+    body = F.col(text)
     for kind in kinds:
-        whole = F.array_join(F.transform(judged(text, kind, accepted), lambda x: F.concat(
+        whole = F.array_join(F.transform(judged(body, kind, accepted), lambda x: F.concat(
             x["before"], F.when(x["ok"], f"[{kind.upper()}]").otherwise(F.coalesce(x["match"], F.lit(""))))), "")
-        text = F.when(may_hold(text, kind), whole).otherwise(text)
-    return text
+        docs = docs.withColumn(text, F.when(may_hold(body, kind), whole).otherwise(body))
+    return docs
