@@ -18,6 +18,7 @@ so most repeats meet in one worker. Skewed placements are split by Spark.
 
 from __future__ import annotations
 
+import functools
 import json
 from collections.abc import Iterator
 
@@ -31,9 +32,8 @@ from ferry.session import ship_package
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CUT_MASK = np.uint32(0x3FF << 20)  # a cut every 1,024 bytes on average
-KEPT_CHUNKS = 16_000  # per generation; two generations are kept
+KEPT_CHUNKS = 8_000  # per generation; two generations are kept
 GEAR = (BYTE_VALUES >> np.uint64(32)).astype(np.uint32)
-_codecs: dict[bytes, "Codec"] = {}
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -43,23 +43,24 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def token_bytes(spec: dict) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Ids of the plain tokens by their bytes, and of the special ones by their text."""
+    letters = byte_alphabet()
+    special = {t["content"]: t["id"] for t in spec.get("added_tokens") or []}
+    return {bytes(letters[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}, special
+
+
 class Codec:
-    """Encoder, decoder and chunk store of one tokenizer file, kept per Python worker."""
+    """Encoder and chunk store of one tokenizer file, kept per Python worker."""
 
     def __init__(self, spec: bytes):
         import tiktoken
 
-        spec = json.loads(spec)
-        letters = byte_alphabet()
-        special = {t["content"]: t["id"] for t in spec.get("added_tokens") or []}
-        ranks = {bytes(letters[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
+        ranks, special = token_bytes(json.loads(spec))
         if any(c.isspace() for c in "".join(special)):
             raise ValueError("special tokens with white space are not supported")
         self.encoder = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         self.allowed = set(special)
-        self.pieces = [b""] * (max([*ranks.values(), *special.values()]) + 1)
-        for piece, i in [*ranks.items(), *((s.encode(), i) for s, i in special.items())]:
-            self.pieces[i] = piece
         self.new: dict[bytes, np.ndarray] = {}
         self.old: dict[bytes, np.ndarray] = {}
         self.encoded = 0  # chunks that were not in the store
@@ -96,10 +97,17 @@ class Codec:
         return np.concatenate(out)
 
 
+@functools.cache
 def codec(spec: bytes) -> Codec:
-    if spec not in _codecs:
-        _codecs[spec] = Codec(spec)
-    return _codecs[spec]
+    return Codec(spec)
+
+
+@functools.cache
+def pieces(spec: bytes) -> list[bytes]:
+    """The bytes of every token id."""
+    ranks, special = token_bytes(json.loads(spec))
+    tokens = {i: t for t, i in ranks.items()} | {i: t.encode() for t, i in special.items()}
+    return [tokens.get(i, b"") for i in range(max(tokens) + 1)]
 
 
 def cuts_and_borders(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -129,11 +137,9 @@ def encode_texts(spec: bytes, texts: pa.Array) -> pa.Array:
 
 def decode_ids(spec: bytes, ids: pa.Array) -> pa.Array:
     """Text of every id list; bytes that are not UTF-8 become U+FFFD."""
-    pieces = codec(spec).pieces
-    return pa.array(
-        [b"".join(map(pieces.__getitem__, row or ())).decode("utf-8", "replace") for row in ids.to_pylist()],
-        type=pa.string(),
-    )
+    table = pieces(spec)
+    rows = (row.values.to_numpy().tolist() if row.is_valid else () for row in ids)  # one row's ids at a time
+    return pa.array((b"".join(map(table.__getitem__, row)).decode("utf-8", "replace") for row in rows), type=pa.string())
 
 
 class Tokenizer:
