@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
 NOT_WHITE_SPACE = r"[^\x20\x09-\x0D]"
 WINDOW = 5
 
@@ -62,7 +61,8 @@ def total(values: Column) -> Column:
 
 
 def words_of(text: Column) -> Column:
-    return F.array_remove(F.split(text, WHITE_SPACE), "")
+    """Words between white space; splitting at a single character is much faster than at a pattern."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def repeated_words(words: Column) -> Column:
@@ -149,7 +149,7 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", rules: QualityRules
     that already have one of the added names are replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    every_word = sorted({w for words in COMMON_WORDS.values() for w in words})
+    every_word = sorted({form for words in COMMON_WORDS.values() for w in words for form in (w, w.title(), w.upper())})
     lines = F.filter(F.split(body, "\n"), lambda x: x.rlike(NOT_WHITE_SPACE))
     # Classes go one after the other, the commonest first, so that little text is read twice.
     split = docs.withColumn("__words", words_of(body)).withColumn("__body", body)
@@ -165,7 +165,7 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", rules: QualityRules
         "n_repeat_words": repeated_words(F.col("__words")),
         "class_distance": F.when(F.length("__body") >= rules.min_chars_for_classes, class_distance(F.array(*map(F.length, left)))),
         "word_distance": let(
-            F.filter(F.transform("__words", lambda w: F.lower(w)), lambda w: w.isin(*every_word)),
+            F.transform(F.filter("__words", lambda w: w.isin(*every_word)), lambda w: F.lower(w)),
             lambda common: word_distance(common, rules),
         ),
     }).drop("__words", "__body", *[f"__left_{i}" for i in range(len(left))])
