@@ -174,6 +174,18 @@ class Tokenizer:
         return F.arrow_udf(run, "string")(ids)
 
 
+    def round_trip(self, text: Column | str) -> Column:
+        """struct<ids, text>: token ids and the text decoded from them, from one worker per task."""
+        spec = self.spec
+
+        def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                ids = encode_texts(spec.value, texts)
+                yield pa.StructArray.from_arrays([ids, decode_ids(spec.value, ids)], ["ids", "text"])
+
+        return F.arrow_udf(run, "struct<ids:array<int>,text:string>")(text)
+
+
 def beside_similar(docs: DataFrame, text: str = "text") -> DataFrame:
     """Place documents that share their smallest line hash in the same partition, split when too large."""
     line = F.array_min(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.xxhash64(x)))
@@ -184,5 +196,5 @@ def beside_similar(docs: DataFrame, text: str = "text") -> DataFrame:
 def tokenize(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
     """Every document with ``token_ids`` and ``decoded_text``; columns of those names are replaced."""
     tool = Tokenizer(docs.sparkSession, tokenizer_path)
-    ids = beside_similar(docs, text).withColumn("token_ids", tool.encode(text))
-    return ids.withColumn("decoded_text", tool.decode("token_ids"))
+    coded = beside_similar(docs, text).withColumn("__coded", tool.round_trip(text))
+    return coded.withColumns({"token_ids": F.col("__coded.ids"), "decoded_text": F.col("__coded.text")}).drop("__coded")
