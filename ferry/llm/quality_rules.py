@@ -34,8 +34,7 @@ COMMON_WORDS = {
 # a short text with a phone number or a key is no worse for it.
 DIGITS = "[0-9]+"
 CHARACTER_CLASSES = {
-    "[a-z]+": 0.77, r"[\x20\x09-\x0D]+": 0.15, r"[^\x00-\x7F]+": 0.03, "[A-Z]+": 0.02, "[.,;:!?'\"()-]+": 0.02,
-    DIGITS: 0.0,
+    r"[a-z[^\x00-\x7F]]+": 0.81, r"[\x20\x09-\x0D]+": 0.15, "[A-Z]+": 0.02, "[.,;:!?'\"()-]+": 0.02, DIGITS: 0.0,
 }
 
 
@@ -46,7 +45,7 @@ class QualityRules:
     min_words: int = 10
     max_repeat_percent: int = 20
     min_chars_for_classes: int = 200
-    max_class_distance: float = 0.20
+    max_class_distance: float = 0.17
     min_common_words: int = 30
     max_word_distance: float = 0.45
 
