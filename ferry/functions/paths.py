@@ -62,8 +62,14 @@ def is_padded(path) -> Column:
 
 
 def is_bare_root(path) -> Column:
-    """``/`` alone, or a scheme and bucket with nothing after (a trailing ``/`` allowed)."""
-    return F.regexp_like(_col(path), F.lit(r"^/$|^[A-Za-z][A-Za-z0-9+.\-]*://[^/]+/?$"))
+    """Whether a path resolves to the top of a filesystem or bucket, in whatever spelling.
+
+    Empty and ``.`` elements don't count, and ``..`` takes one element back.
+    """
+    below = F.regexp_replace(_col(path), r"^[A-Za-z][A-Za-z0-9+.\-]*:(?=/)(?://[^/]*)?", "")
+    depth = F.aggregate(F.split(below, "/"), F.lit(0), lambda d, part: (
+        F.when(part.isin("", "."), d).when(part == "..", F.greatest(d - 1, F.lit(0))).otherwise(d + 1)))
+    return (_col(path) != "") & (depth == 0)
 
 
 def path_problem(path) -> Column:

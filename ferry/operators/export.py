@@ -417,6 +417,8 @@ def export_by(df: DataFrame, column: str, target: str, store=None, null_name: st
     value = F.col(column).cast("string")
     keyed = df.withColumn(key_col, F.when(value.isNull(), F.lit("null")).otherwise(F.sha2(value, 256)))
     values = keyed.select(F.col(column).cast("string").alias("value"), key_col).distinct()
+    if values.where(F.col("value").isNull() | (F.col("value") == null_name)).limit(2).count() > 1:
+        raise ValueError(f"rows without a value and rows with {null_name!r} would share one file")
     if not keep_column:
         keyed = keyed.drop(column)
         df = df.drop(column)

@@ -56,11 +56,14 @@ WALK_BUDGET = 50_000
 
 
 def _children(folder: str) -> list[tuple]:
-    """Direct children of ``folder`` as (path, name, size, mtime, is_dir); empty if it is no folder."""
+    """Direct children of ``folder`` as (path, name, size, mtime, is_dir); empty if it is no folder.
+
+    Any other failure, such as denied access, is raised: it must not look like an empty folder.
+    """
     try:
         fs, local = fsio.resolve(folder)
         infos = fs.get_file_info(pafs.FileSelector(local, allow_not_found=True))
-    except (OSError, ValueError):
+    except (FileNotFoundError, NotADirectoryError):
         return []
     prefix = folder.rstrip("/")
     out = []

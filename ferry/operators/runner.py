@@ -17,11 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.functions.paths import ancestors
-from ferry.session import checkpoint_root, require_no_speculation, scratch_dir, ship_package
-
-MAX_ROUNDS = 64
-# Conflict graphs up to this many links are resolved on the driver.
-LOCAL_EDGES = 200_000
+from ferry.operators.components import connected_components
+from ferry.session import require_no_speculation, scratch_dir, ship_package
 
 
 def run_once(spark: SparkSession, effects: DataFrame, label: str) -> DataFrame:
@@ -38,11 +35,9 @@ def conflict_groups(spark: SparkSession, requests: DataFrame, id_col: str, path_
 
     Two requests are linked when one of their paths is equal to, or an ancestor
     of, a path of the other. Each shared path links its requests to the one with
-    the smallest id (a star, never all pairs), and labels spread by repeated
-    min-propagation until no label changes. Unlinked requests form their own
-    group. Each round's labels are checkpointed to keep the plan short.
+    the smallest id (a star, never all pairs), and everything reachable by links
+    is one group. Unlinked requests form their own group.
     """
-    checkpoint_root(spark)
     exact = requests.select(
         F.col(id_col).alias("rid"),
         F.explode(F.array(*[F.col(c) for c in path_cols])).alias("key"),
@@ -54,7 +49,7 @@ def conflict_groups(spark: SparkSession, requests: DataFrame, id_col: str, path_
         .join(keys, "key", "left_semi")
     )
     touches = exact.unionByName(above).distinct()
-    labels = components(spark, touches)
+    labels = components(touches)
     return (
         requests.select(F.col(id_col).alias("rid"))
         .distinct()
@@ -63,76 +58,15 @@ def conflict_groups(spark: SparkSession, requests: DataFrame, id_col: str, path_
     )
 
 
-def components(spark: SparkSession, touches: DataFrame, local_edges: int = LOCAL_EDGES) -> DataFrame:
-    """Connected components of ids that share a key: ``touches(rid, key)`` → ``(node, label)``.
+def components(touches: DataFrame) -> DataFrame:
+    """Groups of ids that share a key: ``touches(rid, key)`` → ``(node, label)``.
 
     Ids sharing a key are linked to that key's smallest id (a star, never all
-    pairs). When a bounded count shows at most ``local_edges`` links, the
-    components are resolved with union-find on the driver, which saves the
-    fixed cost of many small jobs; larger graphs are labelled in the cluster by
-    min-propagation until no label changes, checkpointing every round. Only
-    ids with at least one link appear in the result.
+    pairs). Only ids with at least one link appear in the result.
     """
-    checkpoint_root(spark)
-    shared = (
-        touches.groupBy("key")
-        .agg(F.min("rid").alias("root"), F.count("*").alias("n"))
-        .where("n > 1")
-    )
-    edges = (
-        touches.join(shared, "key")
-        .where(F.col("rid") != F.col("root"))
-        .select(F.col("rid").alias("a"), F.col("root").alias("b"))
-        .distinct()
-    )
-    edges = edges.checkpoint()
-    sample = edges.limit(local_edges + 1).collect()
-    if len(sample) <= local_edges:
-        return _union_find(spark, [(r.a, r.b) for r in sample])
-    return _propagate(spark, edges)
-
-
-def _union_find(spark: SparkSession, pairs: list[tuple[int, int]]) -> DataFrame:
-    parent: dict[int, int] = {}
-
-    def find(x: int) -> int:
-        root = x
-        while parent.get(root, root) != root:
-            root = parent[root]
-        while parent.get(x, x) != root:
-            parent[x], x = root, parent[x]
-        return root
-
-    for a, b in pairs:
-        ra, rb = find(a), find(b)
-        if ra != rb:
-            parent[max(ra, rb)] = min(ra, rb)
-    nodes = {n for pair in pairs for n in pair}
-    rows = [(n, find(n)) for n in nodes]
-    return spark.createDataFrame(rows, "node bigint, label bigint")
-
-
-def _propagate(spark: SparkSession, edges: DataFrame) -> DataFrame:
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label")).withColumnRenamed("a", "node")
-    labels = labels.checkpoint()
-    for _ in range(MAX_ROUNDS):
-        spread = (
-            both.join(labels, both.a == labels.node)
-            .groupBy(F.col("b").alias("node"))
-            .agg(F.min("label").alias("offer"))
-        )
-        updated = (
-            labels.join(spread, "node", "left")
-            .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where("label <> old").count()
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError("components did not settle")
+    shared = touches.groupBy("key").agg(F.min("rid").alias("root"), F.count("*").alias("n")).where("n > 1")
+    edges = touches.join(shared, "key").select(F.col("rid").alias("a"), F.col("root").alias("b"))
+    return connected_components(edges).toDF("node", "label")
 
 
 def ordered_tasks(spark: SparkSession, requests: DataFrame, id_col: str, group_col: str = "group_id",

@@ -164,7 +164,7 @@ def move_chains(spark: SparkSession, requests: DataFrame) -> DataFrame:
         moves.select(F.col("request_id").alias("rid"), key("dest").alias("key"), F.lit(0).alias("s"),
                      F.lit(1).alias("d")))
     linking = touches.groupBy("key").agg(F.max("s").alias("s"), F.max("d").alias("d")).where("s = 1 AND d = 1")
-    labels = components(spark, touches.join(linking.select("key"), "key").select("rid", "key"))
+    labels = components(touches.join(linking.select("key"), "key").select("rid", "key"))
     chained = moves.join(labels.select(F.col("node").alias("request_id"), F.col("label").alias("chain")), "request_id")
     return chained.groupBy("chain").applyInPandas(_order_chain, CHAIN_SCHEMA)
 

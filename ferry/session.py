@@ -23,7 +23,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a local master with no such setting a private folder is created and
-    registered, so that tests and notebooks work; on a cluster the setting is
+    set as the checkpoint folder, so that tests and notebooks work; on a cluster the setting is
     required because executors must all see the same folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -39,7 +39,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir must name a folder that every executor can reach"
             )
         root = tempfile.mkdtemp(prefix="ferry-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
