@@ -32,8 +32,8 @@ from ferry.session import scratch_dir, ship_package
 
 THRESHOLD_PERCENT = 75
 BANDS, ROWS = 32, 4  # misses a pair at 75 % similarity once in 200,000
-SAMPLE_BITS = 9  # 512 samples, one per range of hash values
-SKETCH_BITS = 2048
+SAMPLE_BITS = 10  # 1,024 samples, one per range of hash values
+SKETCH_BITS = 4096
 SIGMAS = 4.0  # how far an estimate may lie below the threshold and still be checked
 BLOCK = 512
 BROADCAST_IDS = 1_000_000
@@ -116,9 +116,11 @@ def may_reach_threshold(differing: np.ndarray, sizes: np.ndarray, samples: np.nd
     free = np.maximum(1 - 2 * differing / SKETCH_BITS, 1e-9)
     equal = (samples + SKETCH_BITS / 2 * np.log(free)) / 2
     ranges = 1 << SAMPLE_BITS
-    filled = ranges * (1 - (1 - 1 / ranges) ** (sizes / (1 + t)))
+    union = sizes / (1 + t)
+    filled = ranges * (1 - (1 - 1 / ranges) ** union)
     unequal = 2 * (1 - t) * filled
-    noise = t * (1 - t) * filled + (SKETCH_BITS / 4 * np.expm1(4 * unequal / SKETCH_BITS) - unequal) / 4
+    # Small sets are sampled nearly whole, which leaves little to chance.
+    noise = t * (1 - t) * filled * (1 - filled / np.maximum(union, filled + 1)) + (SKETCH_BITS / 4 * np.expm1(4 * unequal / SKETCH_BITS) - unequal) / 4
     return equal >= t * filled - SIGMAS * np.sqrt(noise) - 1
 
 
@@ -144,12 +146,17 @@ def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Ta
 
 
 def promising_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of different groups within one block pair of a bucket that the sketches don't rule out."""
+    """Pairs of different groups within one block pair of a bucket that the sketches don't rule out.
+
+    A pair that shares several buckets is given in the first of them only.
+    """
     for rows in groups(batches, ["key", "left", "right"]):
         ids, group, block, size, samples = (
             rows.column(c).to_numpy() for c in ("doc", "component", "block", "n_shingles", "n_samples")
         )
         sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), U64).reshape(len(ids), -1)
+        bands = rows.column("bands").combine_chunks().flatten().to_numpy().reshape(len(ids), BANDS)
+        key = rows.column("key")[0].as_py()
         left, right = rows.column("left")[0].as_py(), rows.column("right")[0].as_py()
         others = np.flatnonzero(block == right)
         a, b = [], []
@@ -158,6 +165,8 @@ def promising_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             if len(with_):
                 differing = np.bitwise_count(sketch[with_] ^ sketch[i]).sum(axis=1, dtype=np.int64)
                 with_ = with_[may_reach_threshold(differing, size[with_] + size[i], samples[with_] + samples[i])]
+                shared = np.argmax(bands[with_] == bands[i], axis=1)
+                with_ = with_[bands[i][shared] == key]
                 a.append(np.minimum(ids[with_], ids[i]))
                 b.append(np.maximum(ids[with_], ids[i]))
         if a:
@@ -219,7 +228,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         .select("key", "doc", "component", "block", F.least("block", "other").alias("left"),
                 F.greatest("block", "other").alias("right"))
     )
-    features = distinct.select(F.col("doc_id").alias("doc"), "n_shingles", "n_samples", "sketch")
+    features = distinct.select(F.col("doc_id").alias("doc"), "n_shingles", "n_samples", "sketch", "bands")
     pairs = (
         dealt.join(features, "doc").repartition("key", "left", "right").sortWithinPartitions("key", "left", "right")
         .mapInArrow(promising_pairs, "a long, b long").distinct().join(spokes, ["a", "b"], "left_anti")
