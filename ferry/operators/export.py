@@ -142,7 +142,7 @@ def export(df: DataFrame, path: str, store=None, **options) -> str:
             if not data_parts and not pieces:
                 raise FileNotFoundError(f"no part file written under {stage_uri}")
             pieces += data_parts
-            _join_in_task(df, pieces, joined, store)
+            _join_in_task(df, target.folder, pieces, joined, store)
         fsio.replace(fs, joined, final)
     finally:
         if fs.get_file_info(stage).type == pafs.FileType.Directory:
@@ -179,11 +179,12 @@ def _merge_parquet_by_value(spark, df, values, target, null_name, fs, stage, sta
     return spark.createDataFrame(rows, "value string, path string, bytes bigint")
 
 
-def _join_in_task(df: DataFrame, pieces: list[str], joined: str, store) -> None:
+def _join_in_task(df: DataFrame, folder: str, pieces: list[str], joined: str, store) -> None:
     """Concatenate the part files into ``joined`` inside one Spark task.
 
     The bytes go from storage to storage through an executor; the driver only
-    passes the list of part names.
+    passes the list of part names. ``folder`` is the target folder with its
+    scheme, so that the task opens the same filesystem as the driver.
     """
     import pyarrow as pa
 
@@ -191,13 +192,13 @@ def _join_in_task(df: DataFrame, pieces: list[str], joined: str, store) -> None:
 
     spark = df.sparkSession
     ship_package(spark)
-    factory = (lambda: store.filesystem_for(joined)) if store is not None else None
+    factory = (lambda: store.filesystem_for(folder)) if store is not None else None
 
     def run(batches):
         from ferry.operators import fsio as io
 
         for _batch in batches:
-            task_fs, _ = io.resolve(joined, factory() if factory else None)
+            task_fs, _ = io.resolve(folder, factory() if factory else None)
             size = io.concatenate(task_fs, pieces, joined)
             yield pa.RecordBatch.from_pydict({"bytes": [size]}, schema=pa.schema([("bytes", pa.int64())]))
 

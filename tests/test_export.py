@@ -231,3 +231,22 @@ def test_hadoop_publishing_writes_the_same_file(spark, workdir, name, opts):
         assert pq.read_table(f"{workdir}/b/{name}").equals(pq.read_table(f"{workdir}/a/{name}"))
     else:
         assert open(f"{workdir}/b/{name}", "rb").read() == open(f"{workdir}/a/{name}", "rb").read()
+
+
+def test_the_joining_task_opens_the_same_filesystem(spark, workdir):
+    class OwnStore:
+        """Serves only full addresses, as an object store does."""
+
+        def hadoop_options(self):
+            return {}
+
+        def filesystem_for(self, path):
+            from pyarrow import fs
+
+            if not path.startswith("file:"):
+                raise LookupError(f"no scheme: {path}")
+            return fs.LocalFileSystem()
+
+    for name in ("a.csv", "a.json", "a.csv.gz"):
+        path = export(edge(spark), f"file://{workdir}/out/{name}", store=OwnStore())
+        assert path.endswith(name) and os.path.getsize(f"{workdir}/out/{name}") > 0
