@@ -194,6 +194,27 @@ def _succeeded(status: DataFrame, kind: str) -> DataFrame:
     return status.where((F.col("kind") == kind) & F.col("status").isin("ok", "already_done"))
 
 
+def nearest_listing(done: DataFrame, listed: DataFrame, keys: list[str], later: bool = False) -> DataFrame:
+    """The last listing up to each request's ``finished_at``, or with ``later`` the first one from then on.
+
+    Requests and listings of a path are merged in time order, so a path with many
+    of both costs their sum, not their product. Returns request_id, listed_at and
+    size; requests without such a listing are left out. Of listings at the same
+    time, the one nearer by ``listing_id`` counts.
+    """
+    pick = F.min if later else F.max
+    listings = listed.dropna(subset=[*keys, "listed_at"]).groupBy(*keys, "listed_at").agg(
+        pick(F.struct("listing_id", "size")).alias("best")
+    ).select(*keys, F.col("listed_at").alias("at"), F.struct("listed_at", "best.size").alias("listing"))
+    ends = done.dropna(subset=[*keys, "finished_at"]).select(*keys, F.col("finished_at").alias("at"), "request_id")
+    in_time = Window.partitionBy(*keys).orderBy(
+        F.col("at").desc() if later else F.col("at"), F.col("listing").isNull()
+    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = listings.unionByName(ends, allowMissingColumns=True)
+    found = merged.withColumn("listing", F.last("listing", ignorenulls=True).over(in_time))
+    return found.where("request_id IS NOT NULL AND listing IS NOT NULL").select("request_id", "listing.*")
+
+
 def fetch_reconcile(requests: DataFrame, transfer_log: DataFrame, remote_entries: DataFrame,
                     landed_files: DataFrame) -> DataFrame:
     """Each finished download against the listing before it and the files that landed."""
@@ -201,13 +222,7 @@ def fetch_reconcile(requests: DataFrame, transfer_log: DataFrame, remote_entries
         "request_id", "endpoint_id", "src", "bytes", "finished_at"
     )
     listed = remote_entries.select("endpoint_id", F.col("path").alias("src"), "listed_at", "listing_id", "size")
-    seen = (
-        done.join(listed, ["endpoint_id", "src"])
-        .where(F.col("listed_at") <= F.col("finished_at"))
-        .groupBy("request_id")
-        .agg(F.max(F.struct("listed_at", "listing_id", "size")).alias("r"))
-        .select("request_id", F.col("r.size").alias("remote_size"))
-    )
+    seen = nearest_listing(done, listed, ["endpoint_id", "src"]).select("request_id", F.col("size").alias("remote_size"))
     landed = landed_files.where(F.col("request_id").isNotNull()).groupBy("request_id").agg(
         F.count(F.lit(1)).alias("landed")
     )
@@ -230,13 +245,8 @@ def delivery_reconcile(requests: DataFrame, transfer_log: DataFrame, remote_entr
     listed = remote_entries.select(
         "endpoint_id", collapse_slashes("path").alias("key"), "listed_at", "listing_id", "size"
     )
-    seen = (
-        done.select("request_id", "endpoint_id", "key", "finished_at")
-        .join(listed, ["endpoint_id", "key"])
-        .where(F.col("listed_at") >= F.col("finished_at"))
-        .groupBy("request_id")
-        .agg(F.min(F.struct("listed_at", "listing_id", "size")).alias("r"))
-        .select("request_id", F.col("r.listed_at").alias("seen_at"), F.col("r.size").alias("remote_size"))
+    seen = nearest_listing(done, listed, ["endpoint_id", "key"], later=True).select(
+        "request_id", F.col("listed_at").alias("seen_at"), F.col("size").alias("remote_size")
     )
     out = done.join(seen, "request_id", "left")
     state = (
