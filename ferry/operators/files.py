@@ -319,7 +319,7 @@ def move_files(spark: SparkSession, manifest: DataFrame, locate: Locate | None =
     return settle(run_once(spark, done.unionByName(bad), "moves"), on_error)
 
 
-def _delete_one(loc: str, recursive) -> tuple[str, str | None, int | None]:
+def _delete_one(loc: str, recursive, with_sidecar: bool) -> tuple[str, str | None, int | None]:
     fs, p = fsio.resolve(loc)
     info = fs.get_file_info(p)
     if info.type == pafs.FileType.NotFound:
@@ -330,7 +330,8 @@ def _delete_one(loc: str, recursive) -> tuple[str, str | None, int | None]:
         fs.delete_dir(p)
         return "ok", None, None
     fs.delete_file(p)
-    fsio.remove_sidecar(fs, p)
+    if with_sidecar:
+        fsio.remove_sidecar(fs, p)
     return "ok", None, info.size
 
 
@@ -338,9 +339,9 @@ def _delete_batches(report_bytes: bool):
     def run(batches):
         for batch in batches:
             rows = []
-            for rid, src, loc, rec in zip(*(batch.column(i).to_pylist() for i in range(4))):
+            for rid, src, loc, rec, with_sidecar in zip(*(batch.column(i).to_pylist() for i in range(5))):
                 try:
-                    status, error, size = _delete_one(loc, rec)
+                    status, error, size = _delete_one(loc, rec, with_sidecar)
                 except Exception as exc:
                     status, error, size = "failed", f"{type(exc).__name__}: {exc}", None
                 rows.append((rid, src, None, status, size if report_bytes else None, error))
@@ -349,13 +350,17 @@ def _delete_batches(report_bytes: bool):
 
 
 def delete_files(spark: SparkSession, manifest: DataFrame, locate: Locate | None = None,
-                 report_bytes: bool = False, partitions: int | None = None, on_error: str = "raise") -> DataFrame:
+                 report_bytes: bool = False, partitions: int | None = None, on_error: str = "raise",
+                 sidecars: bool = True) -> DataFrame:
     """Delete ``src`` for every ``manifest`` row; one receipt per ``request_id``.
 
     A file, or a folder when ``recursive`` is true or null, is removed with its
     contents; a non-empty folder with ``recursive`` false is refused. Roots and
     blank or padded paths are refused untouched. ``report_bytes`` puts each
     deleted file's size on its receipt. ``on_error`` works as in ``move_files``.
+
+    A deleted file's checksum sidecar goes with it, unless the sidecar has a
+    request of its own or ``sidecars`` is false.
     """
     ship_package(spark)
     if "recursive" not in manifest.columns:
@@ -365,9 +370,12 @@ def delete_files(spark: SparkSession, manifest: DataFrame, locate: Locate | None
     manifest = manifest.withColumn("dest", F.lit(None).cast("string"))
     good, bad = _invalid(manifest, ["src"])
     good = _located(good, "src", locate, "__src")
+    requested = good.select(F.col("__src").alias("__sidecar"), F.lit(False).alias("__with_sidecar")).distinct()
+    good = good.withColumn("__sidecar", F.regexp_replace("__src", "([^/]+)$", ".$1.crc")).join(
+        requested, "__sidecar", "left").withColumn("__with_sidecar", F.coalesce("__with_sidecar", F.lit(sidecars)))
     groups = conflict_groups(spark, good, "request_id", ["__src"])
     tasks = ordered_tasks(spark, good.join(groups, "request_id"), "request_id", partitions=partitions)
-    done = tasks.select("request_id", "src", "__src", "recursive").mapInArrow(
+    done = tasks.select("request_id", "src", "__src", "recursive", "__with_sidecar").mapInArrow(
         _delete_batches(report_bytes), RECEIPT_SCHEMA
     )
     return settle(run_once(spark, done.unionByName(bad), "deletes"), on_error)
@@ -380,7 +388,7 @@ def retention_delete(spark: SparkSession, listing: DataFrame, last_modified: Dat
     ``listing`` is a file listing (``path``, ``is_dir``), ``last_modified`` gives
     known modification times by the same ``path`` (several rows per path are
     fine; nulls are ignored, and files with no known time are kept). Folders are
-    never deleted. Returns one receipt per expired file with the bytes it held.
+    never deleted, nor are checksum sidecars that have not expired themselves. Returns one receipt per expired file with the bytes it held.
     Listed names are taken as they are: a name may end in a space.
     """
     known = last_modified.groupBy("path").agg(F.max("modified_time").alias("newest"))
@@ -391,7 +399,7 @@ def retention_delete(spark: SparkSession, listing: DataFrame, last_modified: Dat
         .select(F.xxhash64("path").alias("request_id"), F.col("path").alias("src"),
                 F.lit(False).alias("recursive"), F.lit(None).cast("string").alias("reason"))
     )
-    return delete_files(spark, expired, report_bytes=True, partitions=partitions, on_error=on_error)
+    return delete_files(spark, expired, report_bytes=True, partitions=partitions, on_error=on_error, sidecars=False)
 
 
 def _write_batches(batches):

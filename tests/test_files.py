@@ -113,6 +113,15 @@ def test_delete_rules(spark, workdir):
     assert sorted(os.listdir(w)) == ["keep"]
 
 
+def test_delete_leaves_a_sidecar_to_its_own_request(spark, workdir):
+    make_tree(workdir, {"f": b"1", ".f.crc": b"c", "g": b"1", ".g.crc": b"c"})
+    rows = [(1, f"{workdir}/f"), (2, f"{workdir}/.f.crc"), (3, f"{workdir}/g")]
+    df = spark.createDataFrame(rows, "request_id bigint, src string")
+    got = {r.request_id: r.status for r in delete_files(spark, df, on_error="record").collect()}
+    assert got == {1: "ok", 2: "ok", 3: "ok"}
+    assert os.listdir(workdir) == []
+
+
 def test_delete_of_folder_then_file_inside_runs_in_order(spark, workdir):
     make_tree(workdir, {"d/x": b"x"})
     rows = [(1, f"{workdir}/d", True), (2, f"{workdir}/d/x", True)]
@@ -124,7 +133,8 @@ def test_delete_of_folder_then_file_inside_runs_in_order(spark, workdir):
 def test_retention_deletes_only_expired_files(spark, workdir):
     from datetime import datetime, timezone
 
-    make_tree(workdir, {"old.txt": b"old!", "new.txt": b"n", "unknown.txt": b"u", "old_dir": None, "trail ": b"sp"})
+    make_tree(workdir, {"old.txt": b"old!", "new.txt": b"n", "unknown.txt": b"u", "old_dir": None, "trail ": b"sp",
+                        ".old.txt.crc": b"c"})
     listing = list_files(spark, spark.createDataFrame([(workdir,)], "path string"), recursive=True)
     t = datetime(2025, 1, 1, tzinfo=timezone.utc)
     known = spark.createDataFrame(
@@ -135,7 +145,7 @@ def test_retention_deletes_only_expired_files(spark, workdir):
     got = {os.path.basename(r.src): (r.status, r.bytes) for r in
            retention_delete(spark, listing, known, datetime(2026, 2, 1, tzinfo=timezone.utc)).collect()}
     assert got == {"old.txt": ("ok", 4), "trail ": ("ok", 2)}
-    assert sorted(os.listdir(workdir)) == ["new.txt", "old_dir", "unknown.txt"]
+    assert sorted(os.listdir(workdir)) == [".old.txt.crc", "new.txt", "old_dir", "unknown.txt"]
 
 
 def test_write_files_lands_whole_files(spark, workdir):
