@@ -11,13 +11,10 @@ How the work is spread:
   task then joins the part files in partition order behind one header, which
   keeps the caller's row order; no row passes through the driver. Gzip (and
   bzip2) parts are complete streams, and joined streams stay one valid file.
-* Parquet is also written by every task in parallel; the row groups of the
-  parts are then appended, in partition order and without being decoded, into
-  one file with parquet-mr's file writer on the driver.
-* Text encodings or codecs whose parts cannot be joined (UTF-16/32, other
-  codecs), and Parquet where no JVM gateway is at hand, fall back to one
-  writing task: rows are tagged with their position, moved into one partition
-  and put back in order there, so the plan above stays parallel.
+* Parquet parts cannot be joined, nor can texts in some encodings and codecs
+  (UTF-16/32, other codecs). One task writes these files: rows are tagged with
+  their position, moved into one partition and put back in order there, so the
+  plan above stays parallel and no row passes through the driver.
 
 Every write goes to a hidden staging folder beside the target that is removed
 afterwards, even on failure. The finished file replaces an existing file of
@@ -100,7 +97,7 @@ def export(df: DataFrame, path: str, store=None, **options) -> str:
     except (NotImplementedError, ValueError, OSError):
         if _jvm(df) is None:
             raise
-        return _export_via_hadoop(df, target, opts, hadoop, codec)
+        return _export_via_hadoop(df, target, opts, hadoop)
     final = f"{folder}/{target.file_name}"
     if fs.get_file_info(final).type == pafs.FileType.Directory:
         raise IsADirectoryError(f"target is a folder: {target.path}")
@@ -110,15 +107,7 @@ def export(df: DataFrame, path: str, store=None, **options) -> str:
     stage = f"{folder}/{stage_name}"
     try:
         joined = f"{stage}/joined"
-        if target.format == "parquet" and _jvm(df) is not None:
-            _writer(df, opts, hadoop).format("parquet").save(f"{stage_uri}/data")
-            parts = _parts(fs, f"{stage}/data")
-            if not parts:
-                raise FileNotFoundError(f"no part file written under {stage_uri}")
-            uri = _hadoop_uri(target.folder)
-            _merge_parquet(df, [f"{uri}/{stage_name}/data/{fsio.base_name(p)}" for p in parts],
-                           f"{uri}/{stage_name}/joined", hadoop)
-        elif target.format == "parquet" or not _joinable(opts, codec):
+        if target.format == "parquet" or not _joinable(opts, codec):
             _write_single_task(df, target, opts, hadoop, f"{stage_uri}/data")
             parts = _parts(fs, f"{stage}/data")
             if len(parts) != 1:
@@ -150,35 +139,6 @@ def export(df: DataFrame, path: str, store=None, **options) -> str:
     return target.path
 
 
-def _merge_parquet_by_value(spark, df, values, target, null_name, fs, stage, stage_uri, key_col, hadoop,
-                            max_files):
-    """Merge every value's Parquet parts into its named file; returns the written files."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    found = values.limit(max_files + 1).collect()
-    if len(found) > max_files:
-        raise ValueError(f"more than {max_files} output files")
-    folder = target.rsplit("/", 1)[0]
-    uri = _hadoop_uri(folder)
-    stage_name = stage_uri.rsplit("/", 1)[-1]
-
-    def one(row):
-        v, k = row.value, row[key_col]
-        name = target.rsplit("/", 1)[-1].replace("{value}", null_name if v is None else v)
-        if "/" in name:
-            raise ValueError(f"value {v!r} cannot be part of a file name")
-        parts = _parts(fs, f"{stage}/data/{key_col}={k}")
-        hadoop_parts = [f"{uri}/{stage_name}/data/{key_col}={k}/{fsio.base_name(p)}" for p in parts]
-        _merge_parquet(df, hadoop_parts, f"{uri}/{stage_name}/joined-{k}", hadoop)
-        _, local_folder = fsio.resolve(folder, fs)
-        fsio.replace(fs, f"{stage}/joined-{k}", f"{local_folder}/{name}")
-        return v, f"{folder}/{name}", fs.get_file_info(f"{local_folder}/{name}").size
-
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        rows = list(pool.map(one, found))
-    return spark.createDataFrame(rows, "value string, path string, bytes bigint")
-
-
 def _join_in_task(df: DataFrame, folder: str, pieces: list[str], joined: str, store) -> None:
     """Concatenate the part files into ``joined`` inside one Spark task.
 
@@ -205,13 +165,12 @@ def _join_in_task(df: DataFrame, folder: str, pieces: list[str], joined: str, st
     spark.range(1, numPartitions=1).mapInArrow(run, "bytes bigint").collect()
 
 
-def _export_via_hadoop(df: DataFrame, target: Target, opts: dict, hadoop: dict, codec: str | None) -> str:
-    """Write and publish ``target`` with Hadoop's FileSystem on the driver's JVM.
+def _export_via_hadoop(df: DataFrame, target: Target, opts: dict, hadoop: dict) -> str:
+    """Write ``target`` in one task and publish it with Hadoop's FileSystem.
 
     Used for stores that ``pyarrow.fs`` cannot reach (``gs://``, ``abfss://``
-    and other Hadoop schemes): the per-call options go into a copy of the
-    session's Hadoop configuration, the parts are written by Spark as usual
-    and joined or merged in the JVM; no byte passes through Python.
+    and other Hadoop schemes). The per-call options go into a copy of the
+    session's Hadoop configuration; the driver only renames the finished file.
     """
     spark = df.sparkSession
     jvm = spark._jvm
@@ -226,58 +185,13 @@ def _export_via_hadoop(df: DataFrame, target: Target, opts: dict, hadoop: dict,
     final = path(f"{folder}/{target.file_name}")
     if hfs.exists(final) and hfs.getFileStatus(final).isDirectory():
         raise IsADirectoryError(f"target is a folder: {target.path}")
-    stage_name = f".ferry-export-{uuid.uuid4().hex[:12]}"
-    stage = f"{folder}/{stage_name}"
-    joined = path(f"{stage}/joined")
-
-    def parts(sub: str) -> list:
-        where = path(f"{stage}/{sub}")
-        if not hfs.exists(where):
-            return []
-        found = []
-        for status in hfs.listStatus(where):
-            m = PART_RE.match(status.getPath().getName())
-            if m and status.isFile():
-                found.append((int(m.group(1)), status.getPath().getName(), status.getPath()))
-        return [p for _i, _n, p in sorted(found)]
-
+    stage = f"{folder}/.ferry-export-{uuid.uuid4().hex[:12]}"
     try:
-        if target.format == "parquet":
-            _writer(df, opts, hadoop).format("parquet").save(f"{stage}/data")
-            found = parts("data")
-            if not found:
-                raise FileNotFoundError(f"no part file written under {stage}")
-            _merge_parquet(df, [p.toString() for p in found], joined.toString(), hadoop)
-        elif _joinable(opts, codec):
-            body_opts = dict(opts, header=False) if target.format == "csv" else opts
-            pieces = []
-            if target.format == "csv" and _truthy(opts.get("header", False)):
-                _write_text(df.limit(0), "csv", opts, hadoop, f"{stage}/header")
-                pieces += parts("header")
-            _write_text(df, target.format, body_opts, hadoop, f"{stage}/data")
-            data_parts = parts("data")
-            if not data_parts and not pieces:
-                raise FileNotFoundError(f"no part file written under {stage}")
-            out = hfs.create(joined, True)
-            try:
-                for piece in pieces + data_parts:
-                    source = hfs.open(piece)
-                    try:
-                        jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, 1 << 20, False)
-                    finally:
-                        source.close()
-            finally:
-                out.close()
-        else:
-            _write_single_task(df, target, opts, hadoop, f"{stage}/data")
-            found = parts("data")
-            if len(found) != 1:
-                raise FileNotFoundError(f"expected one part file in {stage}/data")
-            hfs.rename(found[0], joined)
-        if hfs.exists(final):
-            hfs.delete(final, False)
-        if not hfs.rename(joined, final):
-            raise OSError(f"could not publish {target.path}")
+        _write_single_task(df, target, opts, hadoop, f"{stage}/data")
+        found = [f.getPath() for f in hfs.listStatus(path(f"{stage}/data")) if PART_RE.match(f.getPath().getName())]
+        if len(found) != 1:
+            raise FileNotFoundError(f"expected one part file in {stage}/data")
+        _publish(hfs, found[0], final, path(f"{stage}/replaced"))
         sidecar = path(f"{folder}/.{target.file_name}.crc")
         if hfs.exists(sidecar):
             hfs.delete(sidecar, False)
@@ -287,6 +201,21 @@ def _export_via_hadoop(df: DataFrame, target: Target, opts: dict, hadoop: dict,
     return target.path
 
 
+def _publish(hfs, new, final, aside) -> None:
+    """Rename ``new`` to ``final``; the file that stood there comes back if that fails."""
+    replaced = hfs.exists(final)
+    if replaced and not hfs.rename(final, aside):
+        raise OSError(f"could not replace {final}")
+    done = False
+    try:
+        done = hfs.rename(new, final)
+    finally:
+        if replaced and not done:
+            hfs.rename(aside, final)
+    if not done:
+        raise OSError(f"could not publish {final}")
+
+
 def _jvm(df: DataFrame):
     """The driver's JVM gateway, or None (as under Spark Connect)."""
     try:
@@ -301,38 +230,6 @@ def _hadoop_uri(folder: str) -> str:
     return "file://" + folder
 
 
-def _merge_parquet(df: DataFrame, parts: list[str], out: str, hadoop: dict) -> None:
-    """Append the row groups of ``parts``, in order, into the one Parquet file ``out``.
-
-    Column chunks are copied as bytes, never decoded, so the merge costs a
-    sequential copy while encoding and compression ran in parallel. The footer
-    keeps the key-value metadata of the first part (Spark's schema).
-    """
-    spark = df.sparkSession
-    jvm = spark._jvm
-    conf = jvm.org.apache.hadoop.conf.Configuration(spark._jsc.hadoopConfiguration())
-    for key, value in hadoop.items():
-        conf.set(key, str(value))
-    path = jvm.org.apache.hadoop.fs.Path
-    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader
-    infile = jvm.org.apache.parquet.hadoop.util.HadoopInputFile
-    outfile = jvm.org.apache.parquet.hadoop.util.HadoopOutputFile
-    mode = getattr(jvm.org.apache.parquet.hadoop, "ParquetFileWriter$Mode")
-    first = reader.open(infile.fromPath(path(parts[0]), conf))
-    try:
-        meta = first.getFooter().getFileMetaData()
-        schema, extra = meta.getSchema(), meta.getKeyValueMetaData()
-    finally:
-        first.close()
-    writer = jvm.org.apache.parquet.hadoop.ParquetFileWriter(
-        outfile.fromPath(path(out), conf), schema, mode.CREATE, 128 * 1024 * 1024, 0
-    )
-    writer.start()
-    for part in parts:
-        writer.appendFile(infile.fromPath(path(part), conf))
-    writer.end(extra)
-
-
 def _joinable(opts: dict, codec: str | None) -> bool:
     encoding = str(opts.get("encoding", opts.get("charset", "utf-8"))).lower()
     return codec in JOINABLE_CODECS and encoding in JOINABLE_ENCODINGS
@@ -376,7 +273,7 @@ def _parts(fs: pafs.FileSystem, folder: str) -> list[str]:
 
 
 def export_by(df: DataFrame, column: str, target: str, store=None, null_name: str = "null",
-              keep_column: bool = True, max_files: int = 100_000, **options) -> DataFrame:
+              keep_column: bool = True, **options) -> DataFrame:
     """Write one named file per distinct value of ``column``.
 
     ``target`` holds ``{value}``, e.g. ``"out/orders_{value}.csv.gz"``; rows with a
@@ -384,13 +281,11 @@ def export_by(df: DataFrame, column: str, target: str, store=None, null_name: st
     the files leave ``column`` out. Returns one row per file
     written: ``value STRING, path STRING, bytes BIGINT``.
 
-    All values are written by one parallel partitioned write, so a value that
-    holds most rows is still encoded by many tasks. For text, one task per group
-    of values then joins each value's parts behind the header and publishes the
-    file; the list of values never passes through the driver. For Parquet, each
-    value's parts are merged by row groups on the driver's JVM; only file names
-    (at most ``max_files`` of them) pass through it. Within a file, rows keep
-    the order of the parts, not a global order.
+    All values are written by one partitioned write. For text, every task writes
+    its rows of each value, and one task per group of values then joins each
+    value's parts behind the header and publishes the file. For Parquet, whose
+    parts cannot be joined, one task writes each value's file. The list of values
+    never passes through the driver. Within a file, rows keep no global order.
     """
     from pyspark.sql import SparkSession
 
@@ -429,16 +324,11 @@ def export_by(df: DataFrame, column: str, target: str, store=None, null_name: st
             _write_text(df.limit(0), "csv", opts, hadoop, f"{stage_uri}/header")
             header = _parts(fs, f"{stage}/header")
         body_opts = dict(opts, header=False) if probe.format == "csv" else opts
-        merge_on_driver = probe.format == "parquet" and _jvm(df) is not None
-        if probe.format == "parquet" and not merge_on_driver:
+        if probe.format == "parquet":
             keyed = keyed.repartition(key_col)
         (_writer(keyed, body_opts, hadoop).partitionBy(key_col).format(probe.format)
          .save(f"{stage_uri}/data"))
         data_root = f"{stage}/data"
-        if merge_on_driver:
-            return _merge_parquet_by_value(
-                spark, df, values, target, null_name, fs, stage, stage_uri, key_col, hadoop, max_files
-            )
         folder = probe.folder
         fs_factory = (lambda: store.filesystem_for(folder)) if store is not None else None
         header_parts = header

@@ -183,15 +183,15 @@ def test_store_credentials_stay_out_of_the_session(spark, workdir):
     assert store.hadoop_options()["fs.s3a.aws.credentials.provider"].endswith("SimpleAWSCredentialsProvider")
 
 
-def test_export_by_parquet_merges_parts_of_a_hot_value(spark, workdir):
+def test_export_by_parquet_keeps_every_row_of_a_hot_value(spark, workdir):
     # Made-up rows: one value holds almost every row and is spread over eight tasks.
     df = spark.range(0, 40000, numPartitions=8).withColumn(
         "v", F.when(F.col("id") % 1000 == 0, F.lit("rare")).otherwise(F.lit("hot"))
     )
     written = {r.value: r.path for r in export_by(df, "v", f"{workdir}/part_{{value}}.parquet").collect()}
     assert sorted(written) == ["hot", "rare"] and sorted(files_in(workdir)) == ["part_hot.parquet", "part_rare.parquet"]
-    hot = pq.ParquetFile(written["hot"])
-    assert hot.metadata.num_rows == 39960 and hot.metadata.num_row_groups > 1
+    hot = pq.read_table(written["hot"]).column("id").to_pylist()
+    assert sorted(hot) == [i for i in range(40000) if i % 1000]
     assert sorted(pq.read_table(written["rare"]).column("id").to_pylist()) == list(range(0, 40000, 1000))
 
 
@@ -225,12 +225,38 @@ def test_hadoop_publishing_writes_the_same_file(spark, workdir, name, opts):
     normal = normalize_options(opts)
     if name.endswith(".gz"):
         normal["compression"] = "gzip"
-    _export_via_hadoop(df, target, normal, {}, normal.get("compression"))
+    _export_via_hadoop(df, target, normal, {})
+    _export_via_hadoop(df, target, normal, {})  # replaces the first file
     assert files_in(f"{workdir}/b") == [name]
     if name.endswith(".parquet"):
         assert pq.read_table(f"{workdir}/b/{name}").equals(pq.read_table(f"{workdir}/a/{name}"))
     else:
-        assert open(f"{workdir}/b/{name}", "rb").read() == open(f"{workdir}/a/{name}", "rb").read()
+        unpack = gzip.decompress if name.endswith(".gz") else bytes
+        ours, plain = (unpack(open(f"{workdir}/{side}/{name}", "rb").read()) for side in "ba")
+        assert ours == plain
+
+
+def test_a_failed_publish_brings_the_old_file_back():
+    from ferry.operators.export import _publish
+
+    class Store:
+        """Refuses to rename the new file."""
+
+        files = {"final": "old", "new": "new"}
+
+        def exists(self, path):
+            return path in self.files
+
+        def rename(self, src, dst):
+            if src == "new":
+                return False
+            self.files[dst] = self.files.pop(src)
+            return True
+
+    store = Store()
+    with pytest.raises(OSError):
+        _publish(store, "new", "final", "aside")
+    assert store.files == {"final": "old", "new": "new"}
 
 
 def test_the_joining_task_opens_the_same_filesystem(spark, workdir):
