@@ -101,6 +101,21 @@ def copy_stream(source, sink, limit: int | None = None) -> int:
     return total
 
 
+def copy_file(source: str, target: str) -> None:
+    """Copy one file; it appears as ``target`` (parents created, a file replaced) only when complete."""
+    source_fs, src = resolve(source)
+    fs, dest = resolve(target)
+    fs.create_dir(parent(dest), recursive=True)
+    staged = staging_name(dest)
+    try:
+        with source_fs.open_input_stream(src, compression=None) as r, fs.open_output_stream(staged, compression=None) as w:
+            copy_stream(r, w)
+        replace(fs, staged, dest)
+    finally:
+        if fs.get_file_info(staged).type == pafs.FileType.File:
+            fs.delete_file(staged)
+
+
 def concatenate(fs: pafs.FileSystem, parts: list[str], target: str) -> int:
     """Write the bytes of ``parts`` one after the other into ``target``."""
     total = 0

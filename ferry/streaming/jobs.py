@@ -122,35 +122,33 @@ def remote_tracking(stream: DataFrame, table_path: str, checkpoint: str, trigger
 # --- attempt outcomes per hour ---------------------------------------------------------------------
 
 def status_table(path: str) -> FoldedTable:
-    """Attempts and bytes per (hour, status): the totals of the latest batch that changed them."""
-    return FoldedTable(path, lambda rows: latest_by_key(rows, ["hour", "status"], ["__batch"]))
+    """Start hour, status and bytes of every attempt."""
+    return FoldedTable(path, lambda rows: latest_by_key(rows, ["request_id", "attempt"], ["hour", "status", "bytes"]))
 
 
-def status_counts(stream: DataFrame, table_path: str, checkpoint: str, lateness: str = "7 days",
-                  trigger: dict | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
-    """Attempts and bytes per (UTC hour of start, normalized status).
+def status_counts(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
+                  compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Collect attempts from the log for counts per (UTC hour of start, normalized status).
 
-    Repeated log rows are dropped in the stream's state store within the
-    lateness allowance on ``logged_at``; the running totals live in the state
-    store too, and each batch writes the totals it changed, tagged with its id.
+    The table keeps one row per attempt, so repeated log rows count once and rows
+    count however late they arrive. ``read_status_counts`` adds them up.
     """
-    deduped = stream.withWatermark("logged_at", lateness).dropDuplicatesWithinWatermark(["request_id", "attempt"])
-    counts = deduped.groupBy(
-        utc_hour("started_at").alias("hour"),
-        F.coalesce(normalized_status(), F.lit("interrupted")).alias("status"),
-    ).agg(F.count(F.lit(1)).alias("attempts"), F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"))
     table = status_table(table_path)
 
     def fold(batch: DataFrame, epoch: int) -> None:
-        _fold_into(table, batch.withColumn("__batch", F.lit(epoch).cast("bigint")), epoch, compact_every)
+        attempts = batch.select(
+            "request_id", "attempt", utc_hour("started_at").alias("hour"),
+            F.coalesce(normalized_status(), F.lit("interrupted")).alias("status"), "bytes",
+        )
+        _fold_into(table, attempts.distinct(), epoch, compact_every)
 
-    return run(counts, fold, checkpoint, output_mode="update", trigger=trigger)
+    return run(stream, fold, checkpoint, trigger=trigger)
 
 
 def read_status_counts(spark: SparkSession, table_path: str) -> DataFrame | None:
-    rows = status_table(table_path)
-    base = rows.read(spark)
-    return None if base is None else base.select("hour", "status", "attempts", "bytes")
+    attempts = status_table(table_path).read(spark)
+    return None if attempts is None else attempts.groupBy("hour", "status").agg(
+        F.count(F.lit(1)).alias("attempts"), F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"))
 
 
 # --- landed partner files ---------------------------------------------------------------------------
