@@ -230,6 +230,20 @@ def test_language_model_prefers_text_in_order(spark):
     assert scores[997]["log_likelihood"] == 0 and scores[997]["mean_log_likelihood"] is None
 
 
+def test_training_predicts_every_word_of_every_text():
+    class Recorder:
+        targets: list[int] = []
+
+        def learn(self, around, target):
+            self.targets += target.tolist()
+
+    texts = pa.array([" ".join(f"w{i}" for i in range(50)), None, "", "one", "w3 w4"])
+    vocabulary = np.zeros(0, dtype=np.uint64)
+    padded, places, _ = mask_lm.tokens_of(texts, vocabulary)
+    assert mask_lm.learn_texts(Recorder(), texts, vocabulary) == 53
+    assert Recorder.targets == padded[places].tolist()
+
+
 def test_url_rules_and_templates(spark):
     urls = ["http://A.Example.NET/en/1?x", "http://b.net/fr/", "https://x.example.com/de/1", "ftp://w.org/fr/9#a", None,
             "no address", "http://b.net", "x://h.test//a"]
