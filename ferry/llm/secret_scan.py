@@ -14,6 +14,7 @@ import binascii
 import json
 import re
 from collections.abc import Iterator
+from itertools import accumulate, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,10 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-# Encoded lines of a key file follow each other; one candidate may span them.
-ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+# Encoded lines of a key file follow each other. Text around them may look encoded too, so a key may begin and end at
+# any of the lines. Lines of dashes never belong to it.
+ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}(?:\r?\n(?!-----)[A-Za-z0-9+/_-]+)*={0,2}")
+LINE, HEX_LINE = re.compile(r"[A-Za-z0-9+/_-]+"), re.compile("[0-9a-fA-F]+")
 KEY_BYTES = np.array([bool(re.match("[A-Za-z0-9+/_-]", chr(b), re.ASCII)) for b in range(256)])
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 SPANS_ARROW = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -89,6 +92,49 @@ def unpacked(text: str) -> Iterator[bytes]:
         return
 
 
+def decoded_lines(lines: list[str]) -> Iterator[tuple[bytes, list[int]]]:
+    """What lines may decode to, and its size up to the end of each line; -1 where no whole byte can end."""
+    digits = list(takewhile(HEX_LINE.fullmatch, lines))
+    text = "".join(digits)
+    yield bytes.fromhex(text[: len(text) // 2 * 2]), [-1 if n % 2 else n // 2 for n in accumulate(map(len, digits))]
+    text = "".join(lines).replace("-", "+").replace("_", "/")
+    text = text[: len(text) - (len(text) % 4 == 1)]
+    sizes = [-1 if n % 4 == 1 else n * 3 // 4 for n in accumulate(map(len, lines))]
+    yield base64.b64decode(text + "=" * (-len(text) % 4)), sizes
+
+
+def begins_ssh_key(data: bytes) -> bool:
+    return data.startswith(b"openssh-key-v1\0") or data[4:15].startswith((b"ssh-", b"ecdsa-sha2-"))
+
+
+def leading_key(lines: list[str]) -> tuple[str, int] | None:
+    """Kind of the key that begins with the first line, and how many lines it takes at most."""
+    for data, sizes in decoded_lines(lines):
+        whole, ssh = der_field(data, 0, len(data)), begins_ssh_key(data)
+        for count in range(len(sizes), 0, -1):
+            size = sizes[count - 1]
+            if whole and whole[2] == size and is_der_key(data[:size]):
+                return "der_key", count
+            if ssh and size > 0 and is_ssh_key(data[:size]):
+                return "ssh_key", count
+    return None
+
+
+def encoded_keys(text: str) -> Iterator[tuple[str, int, int]]:
+    """Encoded keys confirmed by their structure, each as long as it parses."""
+    for m in ENCODED.finditer(text):
+        places = [x.span() for x in LINE.finditer(text, m.start(), m.end())]
+        lines, at = [text[a:b] for a, b in places], 0
+        while at < len(lines):
+            heads = [data for data, _ in decoded_lines([lines[at][:40]])] if len(lines[at]) >= 40 else []
+            found = leading_key(lines[at:]) if any(x[:1] == b"\x30" or begins_ssh_key(x) for x in heads) else None
+            kind, count = found or (None, 1)
+            if kind:
+                last = at + count == len(lines)
+                yield kind, places[at][0], m.end() if last else places[at + count - 1][1]
+            at += count
+
+
 def names_algorithm(token: str) -> bool:
     """Whether the first part of a signed token is a JSON header with an algorithm."""
     for data in unpacked(token.split(".")[0]):
@@ -124,14 +170,9 @@ def find_spans(text: str, long_runs: bool = True) -> list[tuple[str, int, int]]:
         found += [("access", m.start(), m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     if long_runs:
         found += [("hex", m.start(), m.end()) for m in HEX.finditer(text)]
+        found += encoded_keys(text)
     if "eyJ" in text:
         found += [("signed_token", m.start(), m.end()) for m in SIGNED.finditer(text) if names_algorithm(m.group())]
-    for m in ENCODED.finditer(text) if long_runs else ():
-        for data in unpacked(m.group()):
-            kind = "der_key" if is_der_key(data) else "ssh_key" if is_ssh_key(data) else None
-            if kind:
-                found.append((kind, m.start(), m.end()))
-                break
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 

@@ -127,6 +127,25 @@ def test_secrets_are_reported_only_when_their_structure_holds():
     assert secret_scan.find_spans('"token": "abc12" Token = abc123') == [("assign", 17, 31)]
 
 
+@pytest.mark.parametrize("size", [48, 138, 139, 121])
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_keys_in_whole_key_files_are_found(size, end):
+    import base64
+
+    # The keys are made up for the test: right lengths around counted bytes.
+    head = b"\x30" + (bytes([size - 2]) if size < 130 else bytes([0x81, size - 3])) + b"\x02\x01\x00"
+    rest = size - len(head)
+    key = head + (bytes([0x04, rest - 2]) + bytes(range(rest - 2)) if rest < 130 else bytes([0x04, 0x81, rest - 3]) + bytes(range(rest - 3)))
+    body = base64.b64encode(key).decode()
+    lines = end.join(body[i : i + 64] for i in range(0, len(body), 64))
+    around = [(f"-----BEGIN PRIVATE KEY-----{end}", f"{end}-----END PRIVATE KEY-----{end}"), ("", f"{end}Keep it safe"),
+              ("Z" * 44 + end, ""), ("", f"{end}{lines}")]
+    for before, after in around:
+        text = before + lines + after
+        found = [text[a:b] for kind, a, b in secret_scan.find_spans(text) if kind == "der_key"]
+        assert found == [lines] * (2 if lines in after else 1), (before, after)
+
+
 def test_long_runs_are_seen_across_text_borders():
     texts = ["a" * 30, "b c", None, "", "x" * 12, "y" * 12, "q " + "f" * 24]
     assert secret_scan.with_long_runs(pa.array(texts)).tolist()[0]
