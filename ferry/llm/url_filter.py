@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ferry.session import scratch_dir
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTS = r"^(?s)(?:(?!://).)*+://([^/?#]*+)([^?#]*+)"
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-LEVELS = 4  # deeper segments are left out of the template
 MIN_VALUES, VARIABLE_SHARE = 8, 0.2  # a segment varies when it has so many values, and so many per page
 SIMILAR = 2.0  # branches closer than this many standard errors are merged
 PRIOR_PAGES = 5.0  # the host's share of good pages counts as much as this many labelled pages
@@ -43,20 +44,37 @@ def matching_rule(rules: dict[str, str]) -> F.Column:
 
 
 def with_template(pages: DataFrame) -> DataFrame:
-    """Add ``template`` and ``parent``: the path with variable segments as ``*``, and the same without its last one."""
-    pages = pages.withColumn("__parts", F.array_remove(F.split("path", "/"), "")).withColumn("template", F.lit(""))
-    for level in range(LEVELS):
-        part = F.get("__parts", F.lit(level))
-        pages = pages.withColumn("__part", part).withColumn("parent", F.when(part.isNotNull(), F.col("template")).otherwise(
-            F.col("parent") if level else F.lit("")))
-        values = pages.where("__part IS NOT NULL").groupBy("host", "template", "__part").agg(F.count("*").alias("n"))
-        varied = values.groupBy("host", "template").agg(F.count("*").alias("__values"), F.sum("n").alias("__pages")).where(
-            (F.col("__values") >= MIN_VALUES) & (F.col("__values") >= VARIABLE_SHARE * F.col("__pages"))
-        ).select("host", "template", F.lit(True).alias("__varied"))
-        pages = pages.join(varied, ["host", "template"], "left").withColumn("template", F.when(
-            F.col("__part").isNull(), F.col("template")).otherwise(
-            F.concat("template", F.lit("/"), F.when(F.col("__varied"), "*").otherwise(F.col("__part"))))).drop("__varied")
-    return pages.drop("__parts", "__part")
+    """Add ``template`` and ``parent``: the path with variable segments as ``*``, and the same without its last one.
+
+    Each level is stored before the next one reads it, until no page has a segment
+    left. Where fewer than ``MIN_VALUES`` pages are left under a host and template, no
+    deeper segment can vary, so the rest of their paths is taken as it is.
+    """
+    spark = pages.sparkSession
+    folder = scratch_dir(spark, "url-templates")
+    parts = F.array_remove(F.split("path", "/"), "")
+    pages.withColumns({"template": F.lit(""), "parent": F.lit(""), "open": F.size(parts) > 0}).write.parquet(f"{folder}/0")
+    stored, level = [spark.read.parquet(f"{folder}/0")], 0
+    while not (left := stored[-1].where("open")).isEmpty():
+        left = left.withColumn("part", F.get(parts, F.lit(level)))
+        values = left.groupBy("host", "template", "part").agg(F.count("*").alias("n"))
+        shared = values.groupBy("host", "template").agg(F.count("*").alias("values"), F.sum("n").alias("pages")).where(
+            F.col("pages") >= MIN_VALUES
+        ).select("host", "template", (
+            (F.col("values") >= MIN_VALUES) & (F.col("values") >= VARIABLE_SHARE * F.col("pages"))).alias("varied"))
+        last, alone = F.size(parts), F.col("varied").isNull()
+        between = F.transform(F.slice(parts, level + 1, last - level - 1), lambda x: F.concat(F.lit("/"), x))
+        parent = F.when(alone, F.concat("template", F.array_join(between, ""))).otherwise(F.col("template"))
+        name = F.when(alone, F.element_at(parts, -1)).when(F.col("varied"), "*").otherwise(F.col("part"))
+        level += 1
+        left.join(shared, ["host", "template"], "left").withColumns({
+            "parent": parent, "template": F.concat(parent, F.lit("/"), name), "open": ~alone & (last > level),
+        }).select(*stored[0].columns).write.parquet(f"{folder}/{level}")
+        stored.append(spark.read.parquet(f"{folder}/{level}"))
+    done = stored[0].where("NOT open")
+    for more in stored[1:]:
+        done = done.unionByName(more.where("NOT open"))
+    return done.drop("open")
 
 
 def template_purity(pages: DataFrame, good: str = "good") -> DataFrame:

@@ -275,10 +275,21 @@ def test_url_rules_and_templates(spark):
     assert found[10]["template"] == "/spam/*" and found[10]["verdict"] == "block" and found[30]["verdict"] == "allow"
 
 
+def test_branches_deep_in_a_path_are_judged_apart(spark):
+    urls = [f"http://h.test/a/b/c/d/e/{kind}/{i}" for kind in ("spam", "news") for i in range(20)]
+    lone = "http://h.test/" + "/".join(f"s{i}" for i in range(300))
+    rows = [(i, u, int("news" in u)) for i, u in enumerate(urls)] + [(40, lone, None)]
+    found = by_id(url_filter.judge_pages(spark.createDataFrame(rows, "page_id long, url string, good int")), "page_id")
+    assert found[0]["template"] == "/a/b/c/d/e/spam/*" and found[20]["template"] == "/a/b/c/d/e/news/*"
+    assert [found[i]["verdict"] for i in range(40)] == ["block"] * 20 + ["allow"] * 20
+    assert found[40]["template"] == found[40]["path"]
+
+
 @pytest.mark.parametrize("run", [
     lambda d: quality_rules.apply_quality_rules(d), near_dedup.near_duplicates, substring_dedup.remove_repeats,
     lambda d: decontaminate.contained_items(d, d.toDF("item_id", "text")),
     lambda d: mask_lm.pseudo_likelihood(d, *mask_lm.train_model(d)),
+    lambda d: url_filter.judge_pages(d.selectExpr("doc_id AS page_id", "text AS url", "1 AS good")),
 ])
 def test_empty_tables_give_empty_results(spark, run):
     assert run(spark.createDataFrame([], "doc_id long, text string")).count() == 0
