@@ -16,6 +16,7 @@ from ferry.llm import (
     bpe, decontaminate, mask_lm, near_dedup, personal_data, quality_model, quality_rules, secret_scan, substring_dedup,
     url_filter,
 )
+from ferry.llm.textops import split_words
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -257,12 +258,29 @@ def test_training_predicts_every_word_of_every_text():
             self.targets += target.tolist()
 
     texts = pa.array([" ".join(f"w{i}" for i in range(50)), None, "", "one", "w3 w4"])
-    vocabulary = np.zeros(0, dtype=np.uint64)
-    padded, places, _ = mask_lm.tokens_of(texts, vocabulary)
+    vocabulary = np.unique(split_words(texts, lower=True).hashes)
+    padded, places, *_ = mask_lm.tokens_of(texts, vocabulary)
     assert mask_lm.learn_texts(Recorder(), texts, vocabulary) == 53
     assert Recorder.targets == padded[places].tolist()
 
 
+def test_vocabulary_grows_with_the_corpus(spark):
+    rows = [(i, " ".join(f"word{k}" for k in range(700)) + f" rare{i}") for i in range(mask_lm.MIN_COUNT)]
+    vocabulary, network = mask_lm.train_model(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert vocabulary.tolist() == np.unique(split_words(pa.array([rows[0][1][:-6]]), lower=True).hashes).tolist()
+    every = np.arange(network.tokens)
+    chances = network.log_chance(np.tile(every[-4:], (len(every), 1)), every)
+    assert abs(np.exp(chances).sum() - 1) < 1e-3
+
+
+def test_rare_words_never_share_a_spelling():
+    words = sorted({a + b for a in ("", "a", "ab", "é", "abc", "\0") for b in ("x", "xy", "xyz", "\0", "y\0", "ü", "中")})
+    padded, places, first, first_word = mask_lm.tokens_of(pa.array([*words, " ".join(words), "ABX"]), np.zeros(0, dtype=np.uint64))
+    spelled = [tuple(padded[places[a:b]].tolist()) for a, b in zip(first, first[1:])]
+    assert len(set(spelled[:-2])) == len(words) and spelled[-2] == sum(spelled[:-2], ())
+    assert spelled[-1] == spelled[words.index("abx")] and first_word[-1] == 2 * len(words) + 1
+
+
 def test_url_rules_and_templates(spark):
     urls = ["http://A.Example.NET/en/1?x", "http://b.net/fr/", "https://x.example.com/de/1", "ftp://w.org/fr/9#a", None,
             "no address", "http://b.net", "x://h.test//a"]
