@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.llm import (
-    bpe, decontaminate, mask_lm, near_dedup, personal_data, quality_model, quality_rules, secret_scan, substring_dedup,
-    url_filter,
+    bpe, centroids, decontaminate, mask_lm, near_dedup, personal_data, quality_model, quality_rules, secret_scan, substring_dedup,
+    top_k, url_filter,
 )
 from ferry.session import ship_package
 
@@ -115,3 +115,15 @@ def url_filter_job(spark: SparkSession, folder: str) -> DataFrame:
     shown = F.regexp_extract(F.coalesce("url", F.lit("")), r"/([0-9]{1,18})(?:\.html)?/?(?:[?#]|$)", 1)
     labelled = pages.withColumn("shown", shown.try_cast("long"))
     return url_filter.judge_pages(labelled.join(labels.dropDuplicates(["shown"]), "shown", "left"))
+
+
+def centroid_clustering_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster, distance and inertia of every 64-component embedding: 16 clusters, three moves of the centroids."""
+    vectors = centroids.whole_vectors(_table(spark, folder, "embeddings"), size=64, scale=64)
+    return centroids.with_inertia(*centroids.cluster_vectors(vectors, k=16, rounds=3))
+
+
+def top_k_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings most like each query, the queries being those whose id is divisible by 50."""
+    vectors = top_k.usable_vectors(_table(spark, folder, "embeddings"), scale=256)
+    return top_k.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
