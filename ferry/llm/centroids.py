@@ -28,15 +28,20 @@ def whole_vectors(vectors: DataFrame, size: int, scale: int, vec_id: str = "vec_
         F.col(vec_id).alias("vec_id"), F.transform(values, lambda v: F.floor(F.lit(scale) * v.cast("double"))).alias("x"))
 
 
-def squared_distance(x: Column, centroid: list[int]) -> Column:
-    squares = F.zip_with(x, F.lit(centroid).cast("array<long>"), lambda a, b: (a - b) * (a - b))
-    return F.aggregate(squares, F.lit(0).cast("long"), lambda total, v: total + v)
+def inner_product(x: Column, y: Column) -> Column:
+    return F.aggregate(F.zip_with(x, y, lambda a, b: a * b), F.lit(0).cast("long"), lambda total, v: total + v)
 
 
-def nearest(x: Column, centroids: list[list[int]]) -> Column:
-    """Struct of the smallest squared distance and its cluster; ties go to the smaller number."""
+def nearest(x: Column, square: Column, centroids: list[list[int]]) -> Column:
+    """Struct of the smallest squared distance and its cluster; ties go to the smaller number.
+
+    ``square`` is the inner product of ``x`` with itself. It is the same for all centroids, so
+    each distance needs a single product per component: ``x*x + c*c - 2*x*c``.
+    """
     return F.array_min(F.array(*[
-        F.struct(squared_distance(x, c).alias("distance"), F.lit(number).alias("cluster"))
+        F.struct(
+            (square + F.lit(sum(v * v for v in c)) - 2 * inner_product(x, F.lit(c).cast("array<long>"))).alias("distance"),
+            F.lit(number).alias("cluster"))
         for number, c in enumerate(centroids)
     ]))
 
@@ -52,7 +57,7 @@ def first_centroids(vectors: DataFrame, k: int) -> list[list[int]]:
 def moved_centroids(vectors: DataFrame, centroids: list[list[int]]) -> list[list[int]]:
     """Every centroid at the floored mean of its vectors; one without vectors stays."""
     sums = [F.sum(F.col("x")[i]).alias(f"s{i}") for i in range(len(centroids[0]))]
-    rows = vectors.groupBy(nearest(F.col("x"), centroids)["cluster"].alias("cluster")).agg(F.count("*").alias("n"), *sums)
+    rows = vectors.groupBy(nearest(F.col("x"), F.col("square"), centroids)["cluster"].alias("cluster")).agg(F.count("*").alias("n"), *sums)
     moved = list(centroids)
     for row in rows.collect():
         moved[row.cluster] = [row[f"s{i}"] // row.n for i in range(len(sums))]
@@ -68,14 +73,14 @@ def cluster_vectors(vectors: DataFrame, k: int = 16, rounds: int = 3) -> tuple[D
     centroids. All components must have the same length and squared distances must fit a long.
     """
     folder = scratch_dir(vectors.sparkSession, "centroids")
-    vectors.write.parquet(f"{folder}/vectors")
+    vectors.withColumn("square", inner_product(F.col("x"), F.col("x"))).write.parquet(f"{folder}/vectors")
     vectors = vectors.sparkSession.read.parquet(f"{folder}/vectors")
     centroids = first_centroids(vectors, k)
     if not centroids:
         return vectors.select("vec_id", F.lit(0).alias("cluster"), F.lit(0).cast("long").alias("distance")), []
     for _ in range(rounds):
         centroids = moved_centroids(vectors, centroids)
-    vectors.select("vec_id", nearest(F.col("x"), centroids).alias("to")).select(
+    vectors.select("vec_id", nearest(F.col("x"), F.col("square"), centroids).alias("to")).select(
         "vec_id", "to.cluster", "to.distance").write.parquet(f"{folder}/clusters")
     return vectors.sparkSession.read.parquet(f"{folder}/clusters"), centroids
 
