@@ -10,15 +10,18 @@ similarity reaches the threshold, and a group is everything reachable by links.
 2. Documents with equal sets become one class. Only its smallest id is compared.
 3. In each band bucket every document is compared with the bucket's most central
    one, on the full sets. This joins large groups without forming their pairs.
-4. Only buckets that still hold several groups are searched in full, block by
-   block. There the odd sketches decide which pairs between different groups are
-   worth an exact comparison, so that no link is lost.
+4. In buckets that still hold several groups, the documents outside the central
+   one's group seek partners in other groups, block by block. The odd sketches rule out pairs
+   that can't reach the threshold. The first turn compares each document with its most similar
+   partners only, which joins most groups; the last turn compares all pairs between groups that are
+   still apart, so that no link is lost. Partners travel as lists and each full set goes to few
+   places, so rows and bytes don't grow with the number of pairs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +35,12 @@ from ferry.session import scratch_dir, ship_package
 
 THRESHOLD_PERCENT = 75
 BANDS, ROWS = 32, 4  # misses a pair at 75 % similarity once in 200,000
-SAMPLE_BITS = 10  # 1,024 samples, one per range of hash values
+SAMPLE_BITS = 12  # 4,096 samples, one per range of hash values
 SKETCH_BITS = 4096
 SIGMAS = 4.0  # how far an estimate may lie below the threshold and still be checked
 BLOCK = 512
+LIMITS = (2, None)  # partners per document, bucket and block that each turn compares; the last turn has no limit
+PLACE_BYTES = 32 << 20  # full sets that one task holds at once
 BROADCAST_IDS = 1_000_000
 _rng = np.random.Generator(np.random.PCG64(7))
 FACTORS = _rng.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -47,6 +52,8 @@ SKETCH_SCHEMA = pa.schema([
     ("n_samples", pa.int32()), ("sketch", pa.binary()),
 ])
 PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+PARTNERS = pa.schema([("place", pa.int32()), ("doc", pa.int64()), ("partners", pa.list_(pa.int64()))])
+PARTNERS_SQL = "place int, doc long, partners array<long>"
 
 
 def min_hashes(shingles: np.ndarray) -> np.ndarray:
@@ -145,32 +152,60 @@ def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Ta
         yield pa.Table.from_batches(held)
 
 
-def promising_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of different groups within one block pair of a bucket that the sketches don't rule out.
+def possible_partners(limit: int | None, places: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Task body: for every seeking document, the members of its bucket's block that the sketches don't rule out.
 
-    A pair that shares several buckets is given in the first of them only.
+    Only members of other groups count, at most ``limit`` of them, the most similar first. Without a
+    limit, a pair that shares several buckets is given in the first of them only. Partners are dealt over
+    ``places``, each of which compares the full sets of its documents: a row holds one document
+    for one place, with the partners to compare it with there, if it seeks any.
     """
-    for rows in groups(batches, ["key", "left", "right"]):
-        ids, group, block, size, samples = (
-            rows.column(c).to_numpy() for c in ("doc", "component", "block", "n_shingles", "n_samples")
-        )
-        sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), U64).reshape(len(ids), -1)
-        bands = rows.column("bands").combine_chunks().flatten().to_numpy().reshape(len(ids), BANDS)
-        key = rows.column("key")[0].as_py()
-        left, right = rows.column("left")[0].as_py(), rows.column("right")[0].as_py()
-        others = np.flatnonzero(block == right)
-        a, b = [], []
-        for i in np.flatnonzero(block == left).tolist():
-            with_ = others[(group[others] != group[i]) & ((ids[others] > ids[i]) | (left != right))]
-            if len(with_):
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in groups(batches, ["key", "block"]):
+            ids, group, centre, size, samples, seeking = (
+                rows.column(c).to_numpy() for c in ("doc", "component", "centre", "n_shingles", "n_samples", "seeking")
+            )
+            sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), U64).reshape(len(ids), -1)
+            bands = rows.column("bands").combine_chunks().flatten().to_numpy().reshape(len(ids), BANDS)
+            key = rows.column("key")[0].as_py()
+            place = (mix(ids.view(U64)) % U64(places)).astype(np.int32)
+            members = np.flatnonzero(~seeking & (ids != centre))  # the centre has been compared already
+            found, wanted = [], np.zeros(len(ids), dtype=bool)
+            for i in np.flatnonzero(seeking).tolist():
+                with_ = members[group[members] != group[i]]
+                fits = 100 * np.minimum(size[with_], size[i]) >= THRESHOLD_PERCENT * np.maximum(size[with_], size[i])
+                with_ = with_[fits]
                 differing = np.bitwise_count(sketch[with_] ^ sketch[i]).sum(axis=1, dtype=np.int64)
-                with_ = with_[may_reach_threshold(differing, size[with_] + size[i], samples[with_] + samples[i])]
-                shared = np.argmax(bands[with_] == bands[i], axis=1)
-                with_ = with_[bands[i][shared] == key]
-                a.append(np.minimum(ids[with_], ids[i]))
-                b.append(np.maximum(ids[with_], ids[i]))
-        if a:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], schema=PAIRS)
+                near = may_reach_threshold(differing, size[with_] + size[i], samples[with_] + samples[i])
+                with_, differing = with_[near], differing[near]
+                if limit is None:
+                    with_ = with_[bands[i][np.argmax(bands[with_] == bands[i], axis=1)] == key]
+                else:
+                    with_ = with_[np.argsort(differing, kind="stable")[:limit]]
+                wanted[with_] = True
+                found += [(p, ids[i], ids[with_[place[with_] == p]]) for p in np.unique(place[with_]).tolist()]
+            found += [(p, doc, None) for p, doc in zip(place[wanted].tolist(), ids[wanted].tolist())]
+            if found:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*found), PARTNERS.types)], schema=PARTNERS)
+
+    return run
+
+
+def linked_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task body: pairs of a place whose full sets reach the threshold. Only one place's sets are held at a time."""
+    for rows in groups(batches, ["place"]):
+        ids, partners = rows.column("doc").to_pylist(), rows.column("partners")
+        sets = {doc: np.frombuffer(x.as_buffer(), U64) for doc, x in zip(ids, rows.column("shingles"))}
+        linked = []
+        for doc, others in zip(ids, partners):
+            for other in set(others.as_py()):
+                both = len(np.intersect1d(sets[doc], sets[other], assume_unique=True))
+                if 100 * both >= THRESHOLD_PERCENT * (len(sets[doc]) + len(sets[other]) - both):
+                    linked.append((min(doc, other), max(doc, other)))
+        if linked:
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*linked)], schema=PAIRS)
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -216,26 +251,36 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     found = stored(links(spokes), "links")
     joined = connected_components(found)
 
-    # Buckets with several groups left: every pair between different groups, in blocks.
-    placed = buckets.join(joined.select(F.col("id").alias("doc"), "component"), "doc", "left").withColumn(
-        "component", F.coalesce("component", "doc"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    dealt = (
-        placed.join(mixed.select("key"), "key", "left_semi")
-        .withColumn("block", F.pmod(F.xxhash64("doc"), blocks).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("key", "doc", "component", "block", F.least("block", "other").alias("left"),
-                F.greatest("block", "other").alias("right"))
-    )
+    # Buckets with several groups left: every document outside the central one's group seeks partners in other groups.
     features = distinct.select(F.col("doc_id").alias("doc"), "n_shingles", "n_samples", "sketch", "bands")
-    pairs = (
-        dealt.join(features, "doc").repartition("key", "left", "right").sortWithinPartitions("key", "left", "right")
-        .mapInArrow(promising_pairs, "a long, b long").distinct().join(spokes, ["a", "b"], "left_anti")
-    )
-    more = stored(links(pairs), "more-links")
-    if not more.isEmpty():
-        joined = connected_components(found.union(more))
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    places = int((sets.agg(F.sum(F.length("shingles"))).first()[0] or 0) // PLACE_BYTES) + 1
+    for turn, limit in enumerate(LIMITS):
+        group = joined.select(F.col("id").alias("doc"), "component")
+        placed = buckets.join(group, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+        main = centres.join(group.toDF("centre", "main"), "centre", "left").withColumn("main", F.coalesce("main", "centre"))
+        placed = placed.join(main, "key").withColumn("seeking", F.col("component") != F.col("main"))
+        mixed = placed.groupBy("key").agg(F.max("seeking").alias("mixed")).where("mixed").select("key")
+        columns = ["key", "doc", "component", "centre"]
+        dealt = (
+            placed.where("seeking").select(*columns, "seeking", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
+            .union(placed.join(mixed, "key", "left_semi").select(
+                *columns, F.lit(False), F.pmod(F.xxhash64("doc"), blocks).cast("int")))
+        )
+        possible = stored(
+            dealt.join(features, "doc").repartition("key", "block").sortWithinPartitions("key", "block")
+            .mapInArrow(possible_partners(limit, places), PARTNERS_SQL), f"partners-{turn}",
+        )
+        if possible.isEmpty():
+            break
+        compare = possible.groupBy("place", "doc").agg(F.flatten(F.collect_list("partners")).alias("partners"))
+        more = stored(
+            compare.join(sets.toDF("doc", "shingles"), "doc").repartition("place").sortWithinPartitions("place")
+            .mapInArrow(linked_partners, "a long, b long"), f"more-links-{turn}",
+        )
+        if not more.isEmpty():
+            found = stored(found.union(more), f"links-{turn}")
+            joined = connected_components(found)
 
     members = sketches.select("doc_id", "n_shingles", "set_id").dropDuplicates(["doc_id"]).join(
         classes, ["set_id", "n_shingles"], "left")
