@@ -16,8 +16,15 @@ from ferry.session import scratch_dir
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return quality_rules.apply_quality_rules(docs).where("kept").select(docs.columns)
+    """Documents that pass the quality rules.
+
+    The verdicts are written before they filter anything: pushed into the plan, the
+    filter would repeat most of the measuring.
+    """
+    judged = f"{scratch_dir(spark, 'quality')}/judged"
+    verdicts = quality_rules.apply_quality_rules(docs).select(*docs.columns, F.col("kept").alias("__kept"))
+    verdicts.write.parquet(judged)
+    return spark.read.parquet(judged).where("__kept").select(docs.columns)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
