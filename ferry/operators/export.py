@@ -132,7 +132,7 @@ def export(df: DataFrame, path: str, store=None, **options) -> str:
                 raise FileNotFoundError(f"no part file written under {stage_uri}")
             pieces += data_parts
             _join_in_task(df, target.folder, pieces, joined, store)
-        fsio.replace(fs, joined, final)
+        fsio.replace(fs, joined, final, sidecar=True)
     finally:
         if fs.get_file_info(stage).type == pafs.FileType.Directory:
             fs.delete_dir(stage)

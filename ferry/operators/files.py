@@ -22,17 +22,13 @@ from pyspark.sql import functions as F
 
 from ferry.functions.paths import path_problem
 from ferry.operators import fsio
-from ferry.operators.runner import conflict_groups, ordered_tasks, run_once
+from ferry.operators.journal import DONE_BEFORE, Outcome, Worker, journaled, resumed
+from ferry.operators.runner import conflict_groups, run_once
 from ferry.session import scratch_dir, ship_package
 
 LISTING_SCHEMA = (
     "folder string, path string, name string, size bigint, modified_time timestamp, is_dir boolean"
 )
-RECEIPT_SCHEMA = "request_id bigint, src string, dest string, status string, bytes bigint, error string"
-RECEIPT_ARROW = pa.schema([
-    ("request_id", pa.int64()), ("src", pa.string()), ("dest", pa.string()),
-    ("status", pa.string()), ("bytes", pa.int64()), ("error", pa.string()),
-])
 
 Locate = Callable[[Column], Column]
 
@@ -198,12 +194,6 @@ def check_paths(spark: SparkSession, df: DataFrame, col: str, locate: Locate | N
 
 # --- moves and deletes ---------------------------------------------------------------------------
 
-def _receipt_batch(rows: list[tuple]) -> pa.RecordBatch:
-    cols = list(zip(*rows)) if rows else [[] for _ in RECEIPT_ARROW.names]
-    return pa.RecordBatch.from_arrays([pa.array(list(c), type=f.type) for c, f in zip(cols, RECEIPT_ARROW)],
-                                      schema=RECEIPT_ARROW)
-
-
 def _attempt_tag() -> str:
     from pyspark import TaskContext
 
@@ -211,40 +201,55 @@ def _attempt_tag() -> str:
     return f"{tc.stageId()}-{tc.partitionId()}-{tc.attemptNumber()}" if tc else "driver"
 
 
-def _move_one(src_loc: str, dest_loc: str) -> tuple[str, int | None, str | None]:
-    fs, s = fsio.resolve(src_loc)
-    dfs, d = fsio.resolve(dest_loc)
-    si, di = fs.get_file_info(s), dfs.get_file_info(d)
-    if si.type == pafs.FileType.NotFound:
-        if di.type != pafs.FileType.NotFound:
-            return "already_done", di.size, None
-        return "missing", None, f"source not found: {src_loc}"
-    if di.type != pafs.FileType.NotFound:
-        return "failed", None, f"destination exists: {dest_loc}"
-    dfs.create_dir(fsio.parent(d), recursive=True)
-    if type(fs) is type(dfs) and isinstance(fs, pafs.LocalFileSystem):
-        fs.move(s, d)
-    else:
-        staged = fsio.staging_name(d, _attempt_tag())
-        with fs.open_input_stream(s, compression=None) as src, dfs.open_output_stream(staged, compression=None) as out:
-            fsio.copy_stream(src, out)
-        dfs.move(staged, d)
-        fs.delete_file(s)
-    fsio.remove_sidecar(fs, s)
-    fsio.remove_sidecar(dfs, d)
-    return "ok", si.size, None
-
-
-def _move_batches(batches):
-    for batch in batches:
-        rows = []
-        for rid, src, dest, sl, dl in zip(*(batch.column(i).to_pylist() for i in range(5))):
-            try:
-                status, size, error = _move_one(sl, dl)
-            except Exception as exc:
-                status, size, error = "failed", None, f"{type(exc).__name__}: {exc}"
-            rows.append((rid, src, dest, status, size, error))
-        yield _receipt_batch(rows)
+class Mover(Worker):
+    def look(self, row: dict, begun: Outcome | None) -> Outcome:
+        fs, s = fsio.resolve(row["__src"])
+        dfs, d = fsio.resolve(row["__dest"])
+        si, di = fs.get_file_info(s), dfs.get_file_info(d)
+        if si.type == pafs.FileType.NotFound:
+            if begun:
+                return Outcome(DONE_BEFORE, begun.bytes)
+            if di.type != pafs.FileType.NotFound:
+                return Outcome("already_done", di.size)
+            return Outcome("missing", error=f"source not found: {row['__src']}")
+        if di.type != pafs.FileType.NotFound and not (begun and not self.renames(fs, dfs) and di.size == begun.bytes):
+            return Outcome("failed", error=f"destination exists: {row['__dest']}")
+        if self.renames(fs, dfs) and d.startswith(s.rstrip("/") + "/"):
+            return Outcome("failed", error=f"destination lies inside the source: {row['__dest']}")
+        return Outcome("begin", si.size)
+
+    @staticmethod
+    def renames(fs: pafs.FileSystem, dfs: pafs.FileSystem) -> bool:
+        return isinstance(fs, pafs.LocalFileSystem) and isinstance(dfs, pafs.LocalFileSystem)
+
+    def act(self, row: dict, expected: Outcome) -> Outcome:
+        fs, s = fsio.resolve(row["__src"])
+        dfs, d = fsio.resolve(row["__dest"])
+        dfs.create_dir(fsio.parent(d), recursive=True)
+        if self.renames(fs, dfs):
+            fs.move(s, d)
+        else:
+            staged = fsio.staging_name(d, _attempt_tag())
+            with fs.open_input_stream(s, compression=None) as src, dfs.open_output_stream(staged, compression=None) as out:
+                fsio.copy_stream(src, out)
+            dfs.move(staged, d)
+            fs.delete_file(s)
+        if row["__src_sidecar"]:
+            fsio.remove_sidecar(fs, s)
+        if row["__dest_sidecar"]:
+            fsio.remove_sidecar(dfs, d)
+        return Outcome("ok", expected.bytes)
+
+
+def _sidecar_of(path: str) -> Column:
+    return F.regexp_replace(path, "([^/]+)$", ".$1.crc")
+
+
+def _free_sidecars(requests: DataFrame, col: str, paths: list[str], flag: str) -> DataFrame:
+    """Add ``flag``: no request names the checksum sidecar of the path in ``col``."""
+    named = requests.select(F.explode(F.array(*paths)).alias("__sidecar")).distinct().withColumn("__named", F.lit(True))
+    return requests.withColumn("__sidecar", _sidecar_of(col)).join(named, "__sidecar", "left").withColumn(
+        flag, F.col("__named").isNull()).drop("__sidecar", "__named")
 
 
 class TransferErrors(RuntimeError):
@@ -297,15 +302,18 @@ def _invalid(manifest: DataFrame, cols: list[str]) -> tuple[DataFrame, DataFrame
 
 
 def move_files(spark: SparkSession, manifest: DataFrame, locate: Locate | None = None,
-               partitions: int | None = None, on_error: str = "raise") -> DataFrame:
+               partitions: int | None = None, on_error: str = "raise", journal: str | None = None) -> DataFrame:
     """Move ``src`` to ``dest`` for every ``manifest`` row; one receipt per ``request_id``.
 
     Rules, applied in ascending ``request_id`` where requests share paths: a
-    missing source whose destination exists is ``already_done`` (so a rerun or
-    retried task reports work done earlier instead of failing), a missing source
+    missing source whose destination exists is ``already_done``, a missing source
     is ``missing``, an existing destination is ``failed``; otherwise the file
-    moves, parents are created and checksum sidecars are removed. A ``reason``
-    column (from ``validate_requests``) marks rows to refuse untouched.
+    moves and parents are created. Checksum sidecars of moved files are removed, unless they have a
+    request of their own. A ``reason`` column (from ``validate_requests``) marks rows to refuse untouched.
+
+    A retried task keeps the receipts of its lost attempt. ``journal`` names a shared folder that lets a
+    stopped run be resumed: give the same folder and manifest again, and finished requests are not
+    repeated (see ``ferry.operators.journal``).
     With ``on_error="raise"`` the job raises after saving its receipts if any
     request did not succeed; ``"record"`` only returns them.
     """
@@ -313,51 +321,53 @@ def move_files(spark: SparkSession, manifest: DataFrame, locate: Locate | None =
     manifest = manifest.withColumn("dest", F.col("dest").cast("string"))
     good, bad = _invalid(manifest, ["src", "dest"])
     good = _located(_located(good, "src", locate, "__src"), "dest", locate, "__dest")
-    groups = conflict_groups(spark, good, "request_id", ["__src", "__dest"])
-    tasks = ordered_tasks(spark, good.join(groups, "request_id"), "request_id", partitions=partitions)
-    done = tasks.select("request_id", "src", "dest", "__src", "__dest").mapInArrow(_move_batches, RECEIPT_SCHEMA)
-    return settle(run_once(spark, done.unionByName(bad), "moves"), on_error)
-
-
-def _delete_one(loc: str, recursive, with_sidecar: bool) -> tuple[str, str | None, int | None]:
-    fs, p = fsio.resolve(loc)
-    info = fs.get_file_info(p)
-    if info.type == pafs.FileType.NotFound:
-        return "missing", f"not found: {loc}", None
-    if info.type == pafs.FileType.Directory:
-        if recursive is False and fs.get_file_info(pafs.FileSelector(p)):
-            return "failed", f"folder not empty: {loc}", None
-        fs.delete_dir(p)
-        return "ok", None, None
-    fs.delete_file(p)
-    if with_sidecar:
-        fsio.remove_sidecar(fs, p)
-    return "ok", None, info.size
-
-
-def _delete_batches(report_bytes: bool):
-    def run(batches):
-        for batch in batches:
-            rows = []
-            for rid, src, loc, rec, with_sidecar in zip(*(batch.column(i).to_pylist() for i in range(5))):
-                try:
-                    status, error, size = _delete_one(loc, rec, with_sidecar)
-                except Exception as exc:
-                    status, error, size = "failed", f"{type(exc).__name__}: {exc}", None
-                rows.append((rid, src, None, status, size if report_bytes else None, error))
-            yield _receipt_batch(rows)
-    return run
+    paths = ["__src", "__dest"]
+    good = _free_sidecars(_free_sidecars(good, "__src", paths, "__src_sidecar"), "__dest", paths, "__dest_sidecar")
+    good = good.select("request_id", "src", "dest", *paths, "__src_sidecar", "__dest_sidecar")
+    return _carried_out(spark, good, bad, paths, Mover, "moves", journal, partitions, on_error)
+
+
+def _carried_out(spark, good: DataFrame, bad: DataFrame, paths: list[str], make_worker, label: str, journal: str | None,
+                 partitions: int | None, on_error: str) -> DataFrame:
+    """Run valid requests group by group, add the refused ones, and settle the receipts."""
+    good = run_once(spark, good, f"{label}-manifest")  # grouping and running read it several times
+    left, finished = resumed(spark, good, journal)
+    groups = conflict_groups(spark, left, "request_id", paths)
+    done = journaled(spark, left.join(groups, "request_id"), make_worker, journal, partitions).unionByName(bad)
+    return settle(run_once(spark, done if finished is None else done.unionByName(finished), label), on_error)
+
+
+class Deleter(Worker):
+    def look(self, row: dict, begun: Outcome | None) -> Outcome:
+        fs, p = fsio.resolve(row["__src"])
+        info = fs.get_file_info(p)
+        if info.type == pafs.FileType.NotFound:
+            return Outcome(DONE_BEFORE, begun.bytes) if begun else Outcome("missing", error=f"not found: {row['__src']}")
+        folder = info.type == pafs.FileType.Directory
+        if folder and row["recursive"] is False and fs.get_file_info(pafs.FileSelector(p)):
+            return Outcome("failed", error=f"folder not empty: {row['__src']}")
+        return Outcome("begin", info.size if row["__report"] and not folder else None)
+
+    def act(self, row: dict, expected: Outcome) -> Outcome:
+        fs, p = fsio.resolve(row["__src"])
+        if fs.get_file_info(p).type == pafs.FileType.Directory:
+            fs.delete_dir(p)
+        else:
+            fs.delete_file(p)
+            if row["__with_sidecar"]:
+                fsio.remove_sidecar(fs, p)
+        return Outcome("ok", expected.bytes)
 
 
 def delete_files(spark: SparkSession, manifest: DataFrame, locate: Locate | None = None,
                  report_bytes: bool = False, partitions: int | None = None, on_error: str = "raise",
-                 sidecars: bool = True) -> DataFrame:
+                 sidecars: bool = True, journal: str | None = None) -> DataFrame:
     """Delete ``src`` for every ``manifest`` row; one receipt per ``request_id``.
 
     A file, or a folder when ``recursive`` is true or null, is removed with its
     contents; a non-empty folder with ``recursive`` false is refused. Roots and
     blank or padded paths are refused untouched. ``report_bytes`` puts each
-    deleted file's size on its receipt. ``on_error`` works as in ``move_files``.
+    deleted file's size on its receipt. ``on_error`` and ``journal`` work as in ``move_files``.
 
     A deleted file's checksum sidecar goes with it, unless the sidecar has a
     request of its own or ``sidecars`` is false.
@@ -365,20 +375,12 @@ def delete_files(spark: SparkSession, manifest: DataFrame, locate: Locate | None
     ship_package(spark)
     if "recursive" not in manifest.columns:
         manifest = manifest.withColumn("recursive", F.lit(None).cast("boolean"))
-    if "dest" not in manifest.columns:
-        manifest = manifest.withColumn("dest", F.lit(None).cast("string"))
     manifest = manifest.withColumn("dest", F.lit(None).cast("string"))
     good, bad = _invalid(manifest, ["src"])
-    good = _located(good, "src", locate, "__src")
-    requested = good.select(F.col("__src").alias("__sidecar"), F.lit(False).alias("__with_sidecar")).distinct()
-    good = good.withColumn("__sidecar", F.regexp_replace("__src", "([^/]+)$", ".$1.crc")).join(
-        requested, "__sidecar", "left").withColumn("__with_sidecar", F.coalesce("__with_sidecar", F.lit(sidecars)))
-    groups = conflict_groups(spark, good, "request_id", ["__src"])
-    tasks = ordered_tasks(spark, good.join(groups, "request_id"), "request_id", partitions=partitions)
-    done = tasks.select("request_id", "src", "__src", "recursive", "__with_sidecar").mapInArrow(
-        _delete_batches(report_bytes), RECEIPT_SCHEMA
-    )
-    return settle(run_once(spark, done.unionByName(bad), "deletes"), on_error)
+    good = _free_sidecars(_located(good, "src", locate, "__src"), "__src", ["__src"], "__free")
+    good = good.select("request_id", "src", "dest", "__src", "recursive", F.lit(report_bytes).alias("__report"),
+                       (F.col("__free") & F.lit(sidecars)).alias("__with_sidecar"))
+    return _carried_out(spark, good, bad, ["__src"], Deleter, "deletes", journal, partitions, on_error)
 
 
 def retention_delete(spark: SparkSession, listing: DataFrame, last_modified: DataFrame, cutoff,

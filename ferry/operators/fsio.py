@@ -75,19 +75,8 @@ def staging_name(path: str, attempt: str | None = None) -> str:
     return f"{parent(path)}/.ferry-{_name_hash(base_name(path))}-{tag}.part"
 
 
-def stale_staging(fs: pafs.FileSystem, path: str) -> list[str]:
-    """Staging files of earlier attempts that wrote towards ``path``."""
-    folder = parent(path)
-    if fs.get_file_info(folder).type != pafs.FileType.Directory:
-        return []
-    prefix = f".ferry-{_name_hash(base_name(path))}-"
-    return [
-        item.path for item in fs.get_file_info(pafs.FileSelector(folder))
-        if item.base_name.startswith(prefix) and item.base_name.endswith(".part")
-    ]
-
-
-def copy_stream(source, sink, limit: int | None = None) -> int:
+def copy_stream(source, sink, limit: int | None = None, digest=None) -> int:
+    """Copy bytes and return their number; ``digest``, a hashlib object, takes them in as they pass."""
     total = 0
     while True:
         want = CHUNK if limit is None else min(CHUNK, limit - total)
@@ -97,6 +86,8 @@ def copy_stream(source, sink, limit: int | None = None) -> int:
         if not block:
             break
         sink.write(block)
+        if digest is not None:
+            digest.update(block)
         total += len(block)
     return total
 
@@ -110,7 +101,7 @@ def copy_file(source: str, target: str) -> None:
     try:
         with source_fs.open_input_stream(src, compression=None) as r, fs.open_output_stream(staged, compression=None) as w:
             copy_stream(r, w)
-        replace(fs, staged, dest)
+        replace(fs, staged, dest, sidecar=True)
     finally:
         if fs.get_file_info(staged).type == pafs.FileType.File:
             fs.delete_file(staged)
@@ -126,13 +117,18 @@ def concatenate(fs: pafs.FileSystem, parts: list[str], target: str) -> int:
     return total
 
 
-def replace(fs: pafs.FileSystem, staged: str, target: str) -> None:
-    """Publish ``staged`` under ``target``, replacing a file but never a folder."""
+def replace(fs: pafs.FileSystem, staged: str, target: str, sidecar: bool = False) -> None:
+    """Publish ``staged`` under ``target``, replacing a file but never a folder.
+
+    ``sidecar`` also removes the checksum file of the replaced file. It belongs only to files that
+    Hadoop wrote: any other file of that name may be a file of its own.
+    """
     current = fs.get_file_info(target)
     if current.type == pafs.FileType.Directory:
         raise IsADirectoryError(f"target is a folder: {target}")
     fs.move(staged, target)
-    remove_sidecar(fs, target)
+    if sidecar:
+        remove_sidecar(fs, target)
 
 
 def read_bytes(fs: pafs.FileSystem, path: str) -> bytes:

@@ -67,10 +67,3 @@ def components(touches: DataFrame) -> DataFrame:
     shared = touches.groupBy("key").agg(F.min("rid").alias("root"), F.count("*").alias("n")).where("n > 1")
     edges = touches.join(shared, "key").select(F.col("rid").alias("a"), F.col("root").alias("b"))
     return connected_components(edges).toDF("node", "label")
-
-
-def ordered_tasks(spark: SparkSession, requests: DataFrame, id_col: str, group_col: str = "group_id",
-                  partitions: int | None = None) -> DataFrame:
-    """Hash-spread groups over tasks; inside a task, rows come group by group in id order."""
-    n = partitions or max(spark.sparkContext.defaultParallelism, 1) * 2
-    return requests.repartition(n, group_col).sortWithinPartitions(group_col, id_col)
