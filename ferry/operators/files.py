@@ -13,6 +13,7 @@ checks apply to the logical path, I/O to the located one.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -202,9 +203,12 @@ def _attempt_tag() -> str:
 
 
 class Mover(Worker):
+    def __init__(self, store=None):
+        self.at = fsio.Opener(store)
+
     def look(self, row: dict, begun: Outcome | None) -> Outcome:
-        fs, s = fsio.resolve(row["__src"])
-        dfs, d = fsio.resolve(row["__dest"])
+        fs, s = self.at(row["__src"])
+        dfs, d = self.at(row["__dest"])
         si, di = fs.get_file_info(s), dfs.get_file_info(d)
         if si.type == pafs.FileType.NotFound:
             if begun:
@@ -223,8 +227,8 @@ class Mover(Worker):
         return isinstance(fs, pafs.LocalFileSystem) and isinstance(dfs, pafs.LocalFileSystem)
 
     def act(self, row: dict, expected: Outcome) -> Outcome:
-        fs, s = fsio.resolve(row["__src"])
-        dfs, d = fsio.resolve(row["__dest"])
+        fs, s = self.at(row["__src"])
+        dfs, d = self.at(row["__dest"])
         dfs.create_dir(fsio.parent(d), recursive=True)
         if self.renames(fs, dfs):
             fs.move(s, d)
@@ -302,7 +306,7 @@ def _invalid(manifest: DataFrame, cols: list[str]) -> tuple[DataFrame, DataFrame
 
 
 def move_files(spark: SparkSession, manifest: DataFrame, locate: Locate | None = None,
-               partitions: int | None = None, on_error: str = "raise", journal: str | None = None) -> DataFrame:
+               partitions: int | None = None, on_error: str = "raise", journal: str | None = None, store=None) -> DataFrame:
     """Move ``src`` to ``dest`` for every ``manifest`` row; one receipt per ``request_id``.
 
     Rules, applied in ascending ``request_id`` where requests share paths: a
@@ -315,7 +319,8 @@ def move_files(spark: SparkSession, manifest: DataFrame, locate: Locate | None =
     stopped run be resumed: give the same folder and manifest again, and finished requests are not
     repeated (see ``ferry.operators.journal``).
     With ``on_error="raise"`` the job raises after saving its receipts if any
-    request did not succeed; ``"record"`` only returns them.
+    request did not succeed; ``"record"`` only returns them. ``store`` gives the credentials of this job's
+    paths (see ``ferry.sources.stores``); without it, tasks use the machine's default login.
     """
     ship_package(spark)
     manifest = manifest.withColumn("dest", F.col("dest").cast("string"))
@@ -324,22 +329,35 @@ def move_files(spark: SparkSession, manifest: DataFrame, locate: Locate | None =
     paths = ["__src", "__dest"]
     good = _free_sidecars(_free_sidecars(good, "__src", paths, "__src_sidecar"), "__dest", paths, "__dest_sidecar")
     good = good.select("request_id", "src", "dest", *paths, "__src_sidecar", "__dest_sidecar")
-    return _carried_out(spark, good, bad, paths, Mover, "moves", journal, partitions, on_error)
+    return _carried_out(spark, good, bad, paths, lambda: Mover(store), "moves", journal, partitions, on_error)
 
 
 def _carried_out(spark, good: DataFrame, bad: DataFrame, paths: list[str], make_worker, label: str, journal: str | None,
-                 partitions: int | None, on_error: str) -> DataFrame:
-    """Run valid requests group by group, add the refused ones, and settle the receipts."""
+                 partitions: int | None, on_error: str, mark: str | None = None) -> DataFrame:
+    """Run valid requests group by group, add the refused ones, and settle the receipts.
+
+    ``mark`` names a further column for the workers' own notes.
+    """
     good = run_once(spark, good, f"{label}-manifest")  # grouping and running read it several times
     left, finished = resumed(spark, good, journal)
     groups = conflict_groups(spark, left, "request_id", paths)
-    done = journaled(spark, left.join(groups, "request_id"), make_worker, journal, partitions).unionByName(bad)
-    return settle(run_once(spark, done if finished is None else done.unionByName(finished), label), on_error)
+    done = journaled(spark, left.join(groups, "request_id"), make_worker, journal, partitions)
+    return _settled(spark, done, finished, bad, label, on_error, mark)
+
+
+def _settled(spark, done: DataFrame, finished: DataFrame | None, bad: DataFrame, label: str, on_error: str,
+             mark: str | None = None) -> DataFrame:
+    receipts = (done if finished is None else done.unionByName(finished)).unionByName(bad, allowMissingColumns=True)
+    receipts = receipts.withColumnRenamed("mark", mark) if mark else receipts.drop("mark")
+    return settle(run_once(spark, receipts, label), on_error)
 
 
 class Deleter(Worker):
+    def __init__(self, store=None):
+        self.at = fsio.Opener(store)
+
     def look(self, row: dict, begun: Outcome | None) -> Outcome:
-        fs, p = fsio.resolve(row["__src"])
+        fs, p = self.at(row["__src"])
         info = fs.get_file_info(p)
         if info.type == pafs.FileType.NotFound:
             return Outcome(DONE_BEFORE, begun.bytes) if begun else Outcome("missing", error=f"not found: {row['__src']}")
@@ -349,7 +367,7 @@ class Deleter(Worker):
         return Outcome("begin", info.size if row["__report"] and not folder else None)
 
     def act(self, row: dict, expected: Outcome) -> Outcome:
-        fs, p = fsio.resolve(row["__src"])
+        fs, p = self.at(row["__src"])
         if fs.get_file_info(p).type == pafs.FileType.Directory:
             fs.delete_dir(p)
         else:
@@ -361,13 +379,13 @@ class Deleter(Worker):
 
 def delete_files(spark: SparkSession, manifest: DataFrame, locate: Locate | None = None,
                  report_bytes: bool = False, partitions: int | None = None, on_error: str = "raise",
-                 sidecars: bool = True, journal: str | None = None) -> DataFrame:
+                 sidecars: bool = True, journal: str | None = None, store=None) -> DataFrame:
     """Delete ``src`` for every ``manifest`` row; one receipt per ``request_id``.
 
     A file, or a folder when ``recursive`` is true or null, is removed with its
     contents; a non-empty folder with ``recursive`` false is refused. Roots and
     blank or padded paths are refused untouched. ``report_bytes`` puts each
-    deleted file's size on its receipt. ``on_error`` and ``journal`` work as in ``move_files``.
+    deleted file's size on its receipt. ``on_error``, ``journal`` and ``store`` work as in ``move_files``.
 
     A deleted file's checksum sidecar goes with it, unless the sidecar has a
     request of its own or ``sidecars`` is false.
@@ -380,7 +398,67 @@ def delete_files(spark: SparkSession, manifest: DataFrame, locate: Locate | None
     good = _free_sidecars(_located(good, "src", locate, "__src"), "__src", ["__src"], "__free")
     good = good.select("request_id", "src", "dest", "__src", "recursive", F.lit(report_bytes).alias("__report"),
                        (F.col("__free") & F.lit(sidecars)).alias("__with_sidecar"))
-    return _carried_out(spark, good, bad, ["__src"], Deleter, "deletes", journal, partitions, on_error)
+    return _carried_out(spark, good, bad, ["__src"], lambda: Deleter(store), "deletes", journal, partitions, on_error)
+
+
+class Copier(Worker):
+    """Copies between stores; both checksums, taken on the way and from the finished copy, must agree."""
+
+    def __init__(self, stores: dict):
+        self.open = {name: fsio.Opener(store) for name, store in stores.items()}
+
+    def at(self, store, path: str) -> tuple[pafs.FileSystem, str]:
+        if store not in self.open:
+            raise PermissionError(f"no credentials for store {store}")
+        return self.open[store](path)
+
+    def look(self, row: dict, begun: Outcome | None) -> Outcome:
+        fs, source = self.at(row["src_store"], row["__src"])
+        dest_fs, dest = self.at(row["dest_store"], row["__dest"])
+        if begun and begun.mark and dest_fs.get_file_info(begun.mark).type == pafs.FileType.File:
+            dest_fs.delete_file(begun.mark)  # the lost attempt's half copy
+        found = fs.get_file_info(source)
+        if found.type != pafs.FileType.File:
+            return Outcome("missing", error=f"source not found: {row['src']}")
+        return Outcome("begin", found.size, mark=fsio.staging_name(dest, _attempt_tag()))
+
+    def act(self, row: dict, expected: Outcome) -> Outcome:
+        fs, source = self.at(row["src_store"], row["__src"])
+        dest_fs, dest = self.at(row["dest_store"], row["__dest"])
+        dest_fs.create_dir(fsio.parent(dest), recursive=True)
+        sent, held = hashlib.sha256(), hashlib.sha256()
+        try:
+            with fs.open_input_stream(source, compression=None) as r, \
+                    dest_fs.open_output_stream(expected.mark, compression=None) as w:
+                fsio.copy_stream(r, w, digest=sent)
+            with dest_fs.open_input_stream(expected.mark, compression=None) as r:
+                size = fsio.copy_stream(r, None, digest=held)
+            if sent.digest() != held.digest():
+                raise OSError(f"the copy of {row['src']} differs from its source")
+            fsio.replace(dest_fs, expected.mark, dest)
+        finally:
+            if dest_fs.get_file_info(expected.mark).type == pafs.FileType.File:
+                dest_fs.delete_file(expected.mark)
+        return Outcome("ok", size, mark=held.hexdigest())
+
+
+def copy_between_stores(spark: SparkSession, manifest: DataFrame, stores: dict, locate: Locate | None = None,
+                        partitions: int | None = None, on_error: str = "raise", journal: str | None = None) -> DataFrame:
+    """Copy ``manifest(request_id, src_store, src, dest_store, dest)``; receipts with the ``sha256`` of each copy.
+
+    ``stores`` maps the names in ``src_store`` and ``dest_store`` to credentials. Each
+    task opens every store it meets with that store's own login, so one job can work
+    with many identities; none is set for the session, and none shows in plans or receipts. A
+    request whose store has no credentials is ``failed``. A copy appears under its name
+    only after it was read back and found equal to its source, which stays unchanged.
+    ``on_error`` and ``journal`` work as in ``move_files``.
+    """
+    ship_package(spark)
+    good, bad = _invalid(manifest, ["src", "dest"])
+    good = _located(_located(good, "src", locate, "__src"), "dest", locate, "__dest").withColumn(
+        "__key", F.concat_ws("\u0000", "dest_store", "__dest"))
+    good = good.select("request_id", "src_store", "src", "dest_store", "dest", "__src", "__dest", "__key")
+    return _carried_out(spark, good, bad, ["__key"], lambda: Copier(stores), "copies", journal, partitions, on_error, "sha256")
 
 
 def retention_delete(spark: SparkSession, listing: DataFrame, last_modified: DataFrame, cutoff,

@@ -29,6 +29,22 @@ def resolve(path: str, filesystem: pafs.FileSystem | None = None) -> tuple[pafs.
     return pafs.LocalFileSystem(), os.path.abspath(path)
 
 
+class Opener:
+    """``resolve`` with the credentials of one store, for the many paths of a task; without a store, the default login."""
+
+    def __init__(self, store=None):
+        self.store = store
+        self.open: dict[str, pafs.FileSystem] = {}
+
+    def __call__(self, path: str) -> tuple[pafs.FileSystem, str]:
+        if self.store is None:
+            return resolve(path)
+        scheme = path.split("://", 1)[0] if "://" in path else ""
+        if scheme not in self.open:
+            self.open[scheme] = self.store.filesystem_for(path)
+        return resolve(path, self.open[scheme])
+
+
 def _strip_scheme(path: str) -> str:
     if path.startswith("file://"):
         return path[len("file://"):]
@@ -76,7 +92,10 @@ def staging_name(path: str, attempt: str | None = None) -> str:
 
 
 def copy_stream(source, sink, limit: int | None = None, digest=None) -> int:
-    """Copy bytes and return their number; ``digest``, a hashlib object, takes them in as they pass."""
+    """Copy bytes and return their number; ``digest``, a hashlib object, takes them in as they pass.
+
+    Without a ``sink`` the bytes are only counted and hashed.
+    """
     total = 0
     while True:
         want = CHUNK if limit is None else min(CHUNK, limit - total)
@@ -85,7 +104,8 @@ def copy_stream(source, sink, limit: int | None = None, digest=None) -> int:
         block = source.read(want)
         if not block:
             break
-        sink.write(block)
+        if sink is not None:
+            sink.write(block)
         if digest is not None:
             digest.update(block)
         total += len(block)

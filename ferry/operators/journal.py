@@ -34,9 +34,9 @@ from ferry.session import scratch_dir
 ENTRY = "request_id bigint, status string, bytes bigint, error string, mark string, finished boolean"
 RECEIPTS = pa.schema([
     ("request_id", pa.int64()), ("src", pa.string()), ("dest", pa.string()),
-    ("status", pa.string()), ("bytes", pa.int64()), ("error", pa.string()),
+    ("status", pa.string()), ("bytes", pa.int64()), ("error", pa.string()), ("mark", pa.string()),
 ])
-RECEIPTS_SQL = "request_id bigint, src string, dest string, status string, bytes bigint, error string"
+RECEIPTS_SQL = "request_id bigint, src string, dest string, status string, bytes bigint, error string, mark string"
 CHUNK = 500
 
 
@@ -146,7 +146,7 @@ def carry_out(batches: Iterator[pa.RecordBatch], log: TaskLog, worker: Worker) -
                         results.append(_entry(row, outcome, True))
                     receipts += [
                         {"request_id": row["request_id"], "src": row["src"], "dest": row["dest"], "status": o.status,
-                         "bytes": o.bytes, "error": o.error} for row, o in done]
+                         "bytes": o.bytes, "error": o.error, "mark": o.mark} for row, o in done]
             yield pa.RecordBatch.from_pylist(receipts, schema=RECEIPTS)
         log.write(results)
     finally:
@@ -203,7 +203,7 @@ def resumed(spark: SparkSession, requests: DataFrame, journal: str | None,
         finished = finished.join(last, target, "left")
         stands = F.col("mark").eqNullSafe(F.col("__last"))
     status = F.when((F.col("status") == "ok") & stands, "already_done").otherwise(F.col("status"))
-    receipts = finished.select("request_id", "src", "dest", status.alias("status"), "bytes", "error")
+    receipts = finished.select("request_id", "src", "dest", status.alias("status"), "bytes", "error", "mark")
     left = marked.where("finished IS NULL OR NOT finished").select(
         *requests.columns, F.col("finished").isNotNull().alias("begun"), F.col("bytes").alias("begun_bytes"))
     return left, receipts

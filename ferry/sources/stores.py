@@ -34,13 +34,18 @@ def protect_options(spark: SparkSession) -> None:
 
 @dataclass(frozen=True)
 class S3Credentials:
-    """A static S3 key pair."""
+    """A static S3 key pair, with the region and address of the store where they differ from the defaults."""
 
     access_key: str = field(repr=False)
     secret_key: str = field(repr=False)
+    region: str | None = None
+    endpoint: str | None = None  # such as https://objects.example.com
 
     def hadoop_options(self) -> dict:
+        place = {"fs.s3a.endpoint.region": self.region, "fs.s3a.endpoint": self.endpoint,
+                 "fs.s3a.path.style.access": "true" if self.endpoint else None}
         return {
+            **{key: value for key, value in place.items() if value},
             "fs.s3a.access.key": self.access_key,
             "fs.s3a.secret.key": self.secret_key,
             "fs.s3a.aws.credentials.provider": S3_PROVIDER,
@@ -48,7 +53,9 @@ class S3Credentials:
 
     def filesystem_for(self, path: str):
         if path.startswith(("s3a://", "s3://")):
-            return pafs.S3FileSystem(access_key=self.access_key, secret_key=self.secret_key)
+            place = {"region": self.region, "endpoint_override": self.endpoint}
+            return pafs.S3FileSystem(
+                access_key=self.access_key, secret_key=self.secret_key, **{k: v for k, v in place.items() if v})
         return fsio.resolve(path)[0]
 
 
@@ -71,10 +78,21 @@ class GcsServiceAccount:
         }
 
     def filesystem_for(self, path: str):
-        """A pyarrow filesystem for local paths; ``gs://`` is published through Hadoop instead."""
-        if path.startswith("gs://"):
-            raise NotImplementedError("gs:// is reached through Hadoop's GCS connector")
-        return fsio.resolve(path)[0]
+        """A pyarrow filesystem; ``gs://`` needs the google-auth package, which signs in as this account."""
+        if not path.startswith("gs://"):
+            return fsio.resolve(path)[0]
+        try:
+            from google.auth.transport.requests import Request
+            from google.oauth2 import service_account
+        except ImportError as exc:
+            raise NotImplementedError("gs:// paths need the google-auth package on every executor") from exc
+        login = service_account.Credentials.from_service_account_info({
+            "type": "service_account", "client_email": self.client_email, "project_id": self.project_id,
+            "private_key": self.private_key.replace("\\n", "\n"), "private_key_id": self.private_key_id,
+            "token_uri": "https://oauth2.googleapis.com/token",
+        }, scopes=["https://www.googleapis.com/auth/devstorage.read_write"])
+        login.refresh(Request())
+        return pafs.GcsFileSystem(access_token=login.token, credential_token_expiration=login.expiry)
 
 
 REFERENCES = {
@@ -93,6 +111,24 @@ def resolvable_endpoints(endpoints: DataFrame, secrets: DataFrame, kind: str) ->
     return out
 
 
+def all_stores(spark: SparkSession, endpoints: DataFrame, secrets: DataFrame, max_rows: int = 100_000) -> dict:
+    """Credentials by endpoint_id of every S3 and GCS endpoint whose references all resolve.
+
+    The catalogue is small by nature; its size is checked. Secret values reach jobs inside these objects only.
+    """
+    protect_options(spark)
+    stores: dict = {}
+    for kind, make in (("s3", S3Credentials), ("gcs", GcsServiceAccount)):
+        found = resolvable_endpoints(endpoints, secrets, kind).limit(max_rows + 1).collect()
+        if len(found) > max_rows:
+            raise ValueError("endpoint catalogue too large")
+        named = endpoints.where(F.col("kind") == kind).select(
+            "scope", F.explode(F.array(*REFERENCES[kind])).alias("key")).distinct()
+        values = {(r.scope, r.key): r.value for r in secrets.join(named, ["scope", "key"], "left_semi").collect()}
+        stores |= {e.endpoint_id: make(*[values[e.scope, e[ref]] for ref in REFERENCES[kind]]) for e in found}
+    return stores
+
+
 def store_for(spark: SparkSession, endpoints: DataFrame, secrets: DataFrame, kind: str):
     """Credentials of the resolvable endpoint of ``kind`` with the smallest id, and that endpoint row."""
     protect_options(spark)
