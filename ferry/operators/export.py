@@ -272,12 +272,31 @@ def _parts(fs: pafs.FileSystem, folder: str) -> list[str]:
     return [p for _i, _n, p in sorted(found)]
 
 
+def value_in_name(value: str | None, null_name: str = "null") -> str:
+    """How a value is written in a file name: no two values, nor null, share one.
+
+    '%' becomes %25 and '/' becomes %2F. Null is ``null_name``; a text of the same letters has its first one escaped.
+    """
+    if value is None:
+        return null_name
+    if value == null_name:
+        return f"%{ord(value[0]):02X}{value[1:]}"
+    return value.replace("%", "%25").replace("/", "%2F")
+
+
+def value_from_name(name: Column, null_name: str = "null") -> Column:
+    """The value that ``value_in_name`` wrote."""
+    first = f"%{ord(null_name[0]):02X}"
+    text = F.replace(F.replace(name, F.lit("%2F"), F.lit("/")), F.lit("%25"), F.lit("%"))
+    return F.when(name == null_name, None).when(name == first + null_name[1:], null_name).otherwise(text)
+
+
 def export_by(df: DataFrame, column: str, target: str, store=None, null_name: str = "null",
               keep_column: bool = True, **options) -> DataFrame:
     """Write one named file per distinct value of ``column``.
 
-    ``target`` holds ``{value}``, e.g. ``"out/orders_{value}.csv.gz"``; rows with a
-    null value go to the file named with ``null_name``; with ``keep_column`` false
+    ``target`` holds ``{value}``, e.g. ``"out/orders_{value}.csv.gz"``; values are written as
+    ``value_in_name`` says, so every value has a file of its own, null too. With ``keep_column`` false
     the files leave ``column`` out. Returns one row per file
     written: ``value STRING, path STRING, bytes BIGINT``.
 
@@ -313,8 +332,6 @@ def export_by(df: DataFrame, column: str, target: str, store=None, null_name: st
     value = F.col(column).cast("string")
     keyed = df.withColumn(key_col, F.when(value.isNull(), F.lit("null")).otherwise(F.sha2(value, 256)))
     values = keyed.select(F.col(column).cast("string").alias("value"), key_col).distinct()
-    if values.where(F.col("value").isNull() | (F.col("value") == null_name)).limit(2).count() > 1:
-        raise ValueError(f"rows without a value and rows with {null_name!r} would share one file")
     if not keep_column:
         keyed = keyed.drop(column)
         df = df.drop(column)
@@ -343,9 +360,7 @@ def export_by(df: DataFrame, column: str, target: str, store=None, null_name: st
             for batch in batches:
                 vals, paths, sizes = [], [], []
                 for v, k in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                    name = target.rsplit("/", 1)[-1].replace("{value}", null_name if v is None else v)
-                    if "/" in name:
-                        raise ValueError(f"value {v!r} cannot be part of a file name")
+                    name = target.rsplit("/", 1)[-1].replace("{value}", value_in_name(v, null_name))
                     _, out_folder = io.resolve(folder, task_fs)
                     parts = _parts(task_fs, f"{data_root}/{key_col}={k}")
                     if single and len(parts) != 1:

@@ -151,6 +151,13 @@ def replace(fs: pafs.FileSystem, staged: str, target: str, sidecar: bool = False
         remove_sidecar(fs, target)
 
 
+def finished_tables(folder: str) -> list[str]:
+    """Names of the tables under ``folder`` whose write was finished, in order; a stopped write leaves no mark."""
+    fs, inside = resolve(folder)
+    names = [i.base_name for i in fs.get_file_info(pafs.FileSelector(inside, allow_not_found=True))]
+    return [name for name in sorted(names) if fs.get_file_info(f"{inside}/{name}/_SUCCESS").type == pafs.FileType.File]
+
+
 def read_bytes(fs: pafs.FileSystem, path: str) -> bytes:
     with fs.open_input_stream(path, compression=None) as source:
         return source.read()

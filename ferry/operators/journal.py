@@ -189,16 +189,20 @@ def resumed(spark: SparkSession, requests: DataFrame, journal: str | None,
             target: str | None = None) -> tuple[DataFrame, DataFrame | None]:
     """Split requests into those still to run and the receipts of those that earlier runs have finished.
 
-    With ``target``, a column that several requests may fill, only work that still stands is
+    With ``target``, a column that several requests may fill from elsewhere, only work that still stands is
     ``already_done``: a request whose target a later one filled with something else stays ``ok``.
+    Failures are tried again then, which is safe where requests don't take their sources from each other.
     """
     if journal is None:
         return requests, None
-    marked = requests.join(entries(spark, journal), "request_id", "left")
+    known = entries(spark, journal)
+    if target is not None:
+        known = known.where("NOT finished OR status IN ('ok', 'already_done')")
+    marked = requests.join(known, "request_id", "left")
     finished = marked.where("finished")
     stands = F.lit(True)
     if target is not None:
-        last = finished.where("status IN ('ok', 'already_done')").groupBy(target).agg(
+        last = finished.groupBy(target).agg(
             F.max(F.struct("request_id", "mark"))["mark"].alias("__last"))
         finished = finished.join(last, target, "left")
         stands = F.col("mark").eqNullSafe(F.col("__last"))

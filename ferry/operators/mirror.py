@@ -6,7 +6,8 @@ mirrored before, fetches new and changed files only, and saves the new picture.
 
 from __future__ import annotations
 
-import pyarrow.fs as pafs
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,13 +31,6 @@ def list_remote_tree(spark: SparkSession, folders: DataFrame, endpoints: dict) -
         listed = listed.union(level)
 
 
-def _pictures(state: str) -> list[str]:
-    """Finished pictures under ``state``, oldest first."""
-    fs, folder = fsio.resolve(state)
-    found = [i.base_name for i in fs.get_file_info(pafs.FileSelector(folder, allow_not_found=True))]
-    return [name for name in sorted(found) if fs.get_file_info(f"{folder}/{name}/_SUCCESS").type == pafs.FileType.File]
-
-
 def mirror_hosts(spark: SparkSession, folders: DataFrame, endpoints: dict, target: str, state: str, store=None,
                  on_error: str = "raise") -> DataFrame:
     """Bring ``<target>/<endpoint_id>/<path>`` in line with the files below ``folders(endpoint_id, dir)``.
@@ -51,7 +45,7 @@ def mirror_hosts(spark: SparkSession, folders: DataFrame, endpoints: dict, targe
     path = F.regexp_replace(F.regexp_replace("path", "/{2,}", "/"), "^/", "")
     seen = list_remote_tree(spark, folders, endpoints).where("NOT is_dir").select(
         "endpoint_id", path.alias("path"), "size", "modified_time", F.col("path").alias("src")).dropDuplicates(["endpoint_id", "path"])
-    done = _pictures(state)
+    done = fsio.finished_tables(state)
     known = spark.read.schema(PICTURE).parquet(f"{state}/{done[-1]}") if done else spark.createDataFrame([], PICTURE)
     same = F.col("size").eqNullSafe(F.col("old_size")) & F.col("modified_time").eqNullSafe(F.col("old_time"))
     action = (
@@ -74,7 +68,7 @@ def mirror_hosts(spark: SparkSession, folders: DataFrame, endpoints: dict, targe
         F.when(F.col("action") == "unchanged", F.col("size")).otherwise(F.col("bytes")).alias("bytes"),
         F.when(F.col("action") == "unchanged", "already_done").otherwise(F.col("status")).alias("status"), "error",
         "size", "modified_time"), "mirrored")
-    number = int(done[-1].split("-")[-1]) + 1 if done else 1
-    result.where("status IN ('ok', 'already_done')").select("endpoint_id", "path", "size", "modified_time").write.mode(
-        "overwrite").parquet(f"{state}/picture-{number:06d}")
+    number = int(done[-1].split("-")[1]) + 1 if done else 1
+    result.where("status IN ('ok', 'already_done')").select("endpoint_id", "path", "size", "modified_time").write.parquet(
+        f"{state}/picture-{number:06d}-{uuid.uuid4().hex[:8]}")
     return settle(result, on_error).select("endpoint_id", "path", "action", "bytes", "status", "error")

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 TABLES = [
     "file_entries", "remote_entries", "transfer_requests", "transfer_log", "export_requests",
-    "landed_files", "endpoints", "secrets", "orders", "lineitem", "customer", "nation", "part",
+    "landed_files", "endpoints", "secrets", "known_hosts", "orders", "lineitem", "customer", "nation", "part",
     "documents", "events", "pages",
 ]
 
