@@ -333,15 +333,16 @@ def move_files(spark: SparkSession, manifest: DataFrame, locate: Locate | None =
 
 
 def _carried_out(spark, good: DataFrame, bad: DataFrame, paths: list[str], make_worker, label: str, journal: str | None,
-                 partitions: int | None, on_error: str, mark: str | None = None) -> DataFrame:
+                 partitions: int | None, on_error: str, mark: str | None = None, deal=None) -> DataFrame:
     """Run valid requests group by group, add the refused ones, and settle the receipts.
 
-    ``mark`` names a further column for the workers' own notes.
+    ``mark`` names a further column for the workers' own notes; ``deal`` may add a ``slot`` to grouped requests.
     """
     good = run_once(spark, good, f"{label}-manifest")  # grouping and running read it several times
     left, finished = resumed(spark, good, journal)
     groups = conflict_groups(spark, left, "request_id", paths)
-    done = journaled(spark, left.join(groups, "request_id"), make_worker, journal, partitions)
+    grouped = left.join(groups, "request_id")
+    done = journaled(spark, deal(grouped) if deal else grouped, make_worker, journal, partitions)
     return _settled(spark, done, finished, bad, label, on_error, mark)
 
 

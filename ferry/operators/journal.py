@@ -164,18 +164,47 @@ def entries(spark: SparkSession, journal: str) -> DataFrame:
     return rows.groupBy("request_id").agg(latest).select("request_id", "e.*")
 
 
+def host_slots(requests: DataFrame, hosts: dict[int, str], limit: int) -> DataFrame:
+    """Add ``slot``, so that tasks that each take whole slots never open more than ``limit`` connections to a host.
+
+    Every host has a fixed number of slots, and a group of requests goes to one of them. Groups that need several
+    hosts share slots of their own, for which every host keeps a part of its limit free. With a limit of 1 such groups leave
+    only one slot for all.
+    """
+    names = requests.sparkSession.createDataFrame([(e, h) for e, h in hosts.items()], "endpoint_id int, host string")
+    located = requests.join(F.broadcast(names), "endpoint_id", "left").withColumn(
+        "host", F.coalesce("host", F.col("endpoint_id").cast("string")))
+    groups = located.groupBy("group_id").agg(F.min("host").alias("first_host"), F.max("host").alias("last_host"))
+    several = F.col("first_host") != F.col("last_host")
+    shared = 0 if groups.where(several).isEmpty() else max(1, limit // 2)
+    if shared == limit:
+        return requests.withColumn("slot", F.lit("all"))
+
+    def dealt(name: F.Column, slots: int) -> F.Column:
+        return F.concat_ws("\u0000", name, F.pmod(F.xxhash64("group_id"), F.lit(max(slots, 1))).cast("string"))
+
+    slot = F.when(several, dealt(F.lit("several"), shared)).otherwise(dealt(F.col("first_host"), limit - shared))
+    return requests.join(groups.select("group_id", slot.alias("slot")), "group_id")
+
+
 def journaled(spark: SparkSession, requests: DataFrame, make_worker: Callable[[], Worker], journal: str | None = None,
               partitions: int | None = None) -> DataFrame:
     """Carry out ``requests(request_id, group_id, src, dest, ...)``; a lazy table of receipts, for ``run_once``.
 
-    Requests that an earlier run has begun must carry ``begun`` and ``begun_bytes``.
+    Requests that an earlier run has begun must carry ``begun`` and ``begun_bytes``. With a column ``slot``, all
+    requests of a slot run in one task.
     """
     folder = f"{journal or scratch_dir(spark, 'journal')}/run={uuid.uuid4().hex[:16]}"
     n = partitions or max(spark.sparkContext.defaultParallelism, 1) * 2
     if "begun" not in requests.columns:
         requests = requests.withColumns({"begun": F.lit(False), "begun_bytes": F.lit(None).cast("bigint")})
     in_order = Window.partitionBy("group_id").orderBy("request_id")
-    ordered = requests.repartition(n, "group_id").withColumn("step", F.row_number().over(in_order)).sortWithinPartitions("step")
+    if "slot" in requests.columns:
+        ordered = requests.withColumn("step", F.row_number().over(in_order)).repartition(n, "slot")
+    else:
+        ordered = requests.repartition(n, "group_id").withColumn("step", F.row_number().over(in_order))
+    # Rows of one endpoint stay together where they can, so that few logins change places.
+    ordered = ordered.sortWithinPartitions("step", *[c for c in ("endpoint_id",) if c in requests.columns])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
