@@ -13,8 +13,9 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate, takewhile
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -92,46 +93,86 @@ def unpacked(text: str) -> Iterator[bytes]:
         return
 
 
-def decoded_lines(lines: list[str]) -> Iterator[tuple[bytes, list[int]]]:
-    """What lines may decode to, and its size up to the end of each line; -1 where no whole byte can end."""
-    digits = list(takewhile(HEX_LINE.fullmatch, lines))
-    text = "".join(digits)
-    yield bytes.fromhex(text[: len(text) // 2 * 2]), [-1 if n % 2 else n // 2 for n in accumulate(map(len, digits))]
-    text = "".join(lines).replace("-", "+").replace("_", "/")
-    text = text[: len(text) - (len(text) % 4 == 1)]
-    sizes = [-1 if n % 4 == 1 else n * 3 // 4 for n in accumulate(map(len, lines))]
-    yield base64.b64decode(text + "=" * (-len(text) % 4)), sizes
-
-
-def begins_ssh_key(data: bytes) -> bool:
-    return data.startswith(b"openssh-key-v1\0") or data[4:15].startswith((b"ssh-", b"ecdsa-sha2-"))
+class EncodedLines:
+    """Lines that follow each other and may hold encoded keys, in hex or base64.
 
+    A key's header tells its length. So only the header is decoded at each
+    line where a key may begin, and the rest only if a line ends exactly there.
+    """
 
-def leading_key(lines: list[str]) -> tuple[str, int] | None:
-    """Kind of the key that begins with the first line, and how many lines it takes at most."""
-    for data, sizes in decoded_lines(lines):
-        whole, ssh = der_field(data, 0, len(data)), begins_ssh_key(data)
-        for count in range(len(sizes), 0, -1):
-            size = sizes[count - 1]
-            if whole and whole[2] == size and is_der_key(data[:size]):
+    def __init__(self, lines: list[str]):
+        self.text = "".join(lines).replace("-", "+").replace("_", "/")
+        self.ends = list(accumulate(map(len, lines)))
+        self.starts = [0, *self.ends[:-1]]
+        self.hex_ends = self.starts[:]  # where the hex lines that begin with each line stop
+        for i in reversed(range(len(lines))):
+            if HEX_LINE.fullmatch(lines[i]):
+                following = i + 1 < len(lines) and self.hex_ends[i + 1] > self.starts[i + 1]
+                self.hex_ends[i] = self.hex_ends[i + 1] if following else self.ends[i]
+
+    def read(self, line: int, is_hex: bool, start: int, end: int) -> bytes:
+        """Bytes ``start`` to ``end`` of what is encoded from a line on."""
+        at, stop = self.starts[line], self.hex_ends[line] if is_hex else self.ends[-1]
+        if is_hex:
+            digits = self.text[at + 2 * start : min(at + 2 * end, stop)]
+            return bytes.fromhex(digits[: len(digits) // 2 * 2])
+        chars = self.text[at + start // 3 * 4 : min(at + -(-end // 3) * 4, stop)]
+        chars = chars[: len(chars) - (len(chars) % 4 == 1)]
+        return base64.b64decode(chars + "=" * (-len(chars) % 4))[start % 3 :][: end - start]
+
+    def lines_to(self, line: int, is_hex: bool, size: int) -> int | None:
+        """How many lines hold exactly ``size`` bytes, if a line ends there."""
+        end = self.starts[line] + (2 * size if is_hex else size // 3 * 4 + (0, 2, 3)[size % 3])
+        if size <= 0 or end > (self.hex_ends[line] if is_hex else self.ends[-1]):
+            return None
+        last = bisect_left(self.ends, end)
+        return last - line + 1 if self.ends[last] == end else None
+
+    def leading_key(self, line: int) -> tuple[str, int] | None:
+        """Kind of the key that begins with a line, and how many lines it takes at most."""
+        for is_hex in (True, False):
+            head = self.read(line, is_hex, 0, 24)
+            whole = der_field(head, 0, 1 << 40) if len(head) > 6 and head[0] == 0x30 else None
+            count = self.lines_to(line, is_hex, whole[2]) if whole else None
+            if count and is_der_key(self.read(line, is_hex, 0, whole[2])):
                 return "der_key", count
-            if ssh and size > 0 and is_ssh_key(data[:size]):
+            count = self.ssh_lines(line, is_hex, head) if begins_ssh_key(head) else None
+            if count:
                 return "ssh_key", count
-    return None
+        return None
+
+    def ssh_lines(self, line: int, is_hex: bool, head: bytes) -> int | None:
+        stop = bisect_left(self.ends, self.hex_ends[line]) if is_hex else len(self.ends) - 1
+        if head.startswith(b"openssh-key-v1\0"):  # takes all lines that end with a whole byte
+            part, bad = (2, (1,)) if is_hex else (4, (1,))
+            return next((i - line + 1 for i in range(stop, line - 1, -1)
+                         if (self.ends[i] - self.starts[line]) % part not in bad), None)
+        found, at = None, 0
+        for fields in range(1, 9):
+            size = self.read(line, is_hex, at, at + 4)
+            if len(size) < 4:
+                break
+            at += 4 + int.from_bytes(size, "big")
+            if fields > 1:
+                found = self.lines_to(line, is_hex, at) or found
+        return found
+
+
+def begins_ssh_key(data: bytes) -> bool:
+    return data.startswith(b"openssh-key-v1\0") or data[4:15].startswith((b"ssh-", b"ecdsa-sha2-"))
 
 
 def encoded_keys(text: str) -> Iterator[tuple[str, int, int]]:
     """Encoded keys confirmed by their structure, each as long as it parses."""
     for m in ENCODED.finditer(text):
         places = [x.span() for x in LINE.finditer(text, m.start(), m.end())]
-        lines, at = [text[a:b] for a, b in places], 0
-        while at < len(lines):
-            heads = [data for data, _ in decoded_lines([lines[at][:40]])] if len(lines[at]) >= 40 else []
-            found = leading_key(lines[at:]) if any(x[:1] == b"\x30" or begins_ssh_key(x) for x in heads) else None
-            kind, count = found or (None, 1)
+        lines, at = EncodedLines([text[a:b] for a, b in places]), 0
+        while at < len(places):
+            start, end = places[at]
+            kind, count = (lines.leading_key(at) if end - start >= 40 else None) or (None, 1)
             if kind:
-                last = at + count == len(lines)
-                yield kind, places[at][0], m.end() if last else places[at + count - 1][1]
+                last = at + count == len(places)
+                yield kind, start, m.end() if last else places[at + count - 1][1]
             at += count
 
 
