@@ -8,8 +8,8 @@ sketch sized by the item: a document may lack at most ``n - need`` of an item's
 shingles, so among the ``n - need + 1`` smallest one is always present. The search
 loses no item, and only documents that share such a hash are compared in full.
 
-Items are searched per size class, each with its own sketch length; small items
-need few hashes, so the frequent case stays cheap.
+Items of fewer than five words make one shingle of their own length, and documents are searched by
+windows of each length that occurs, so a short item is found inside a longer text too.
 """
 
 from __future__ import annotations
@@ -24,22 +24,32 @@ SHINGLE = 5
 THRESHOLD = 0.75
 
 
-def shingle_hashes(text: Column) -> Column:
-    """Hashes of all five-word shingles, letter case ignored; fewer words make one shingle, no words none."""
+def word_hashes(text: Column) -> Column:
+    """Hashes of the words of a text, letter case ignored."""
+    return F.transform(words_of(F.lower(F.coalesce(text, F.lit("")))), lambda w: F.xxhash64(w))
 
-    def windows(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - SHINGLE, F.lit(0)))
-        return F.when(F.size(words) == 0, F.array().cast("array<bigint>")).otherwise(
-            F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE)]))
-        )
 
-    hashed = F.transform(words_of(F.lower(F.coalesce(text, F.lit("")))), lambda w: F.xxhash64(w))
-    return let(hashed, windows)
+def windows(words: Column, length: int) -> Column:
+    """Hashes of all runs of ``length`` words; none in a shorter text."""
+    return F.when(F.size(words) < length, F.array().cast("array<bigint>")).otherwise(F.transform(
+        F.sequence(F.lit(0), F.size(words) - length), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(length)])))
+
+
+def item_hashes(text: Column) -> Column:
+    """Shingles of an item: five words each, or all its words if it has fewer."""
+
+    def shingles(words: Column) -> Column:
+        found = windows(words, SHINGLE)
+        for length in range(1, SHINGLE):
+            found = F.when(F.size(words) == length, windows(words, length)).otherwise(found)
+        return found
+
+    return let(word_hashes(text), shingles)
 
 
 def item_shingles(items: DataFrame, item_id: str, text: str, threshold: float) -> DataFrame:
     """One row per item and distinct shingle: size, matches needed, and whether the search uses the shingle."""
-    sized = items.select(F.col(item_id).alias("item_id"), F.sort_array(F.array_distinct(shingle_hashes(F.col(text)))).alias("hashes"))
+    sized = items.select(F.col(item_id).alias("item_id"), F.sort_array(F.array_distinct(item_hashes(F.col(text)))).alias("hashes"))
     sized = sized.dropDuplicates().withColumn("n", F.size("hashes")).where("n > 0")
     need = F.ceil(F.col("n") * F.lit(threshold)).cast("int")
     return sized.withColumn("need", need).select(
@@ -57,7 +67,10 @@ def contained_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", t
     a document id count as one document.
     """
     wanted = item_shingles(items, item_id, item_text, threshold)
-    hashes = docs.select(F.col(doc_id).alias("doc_id"), F.explode(shingle_hashes(F.col(text))).alias("hash"))
+    size = F.least(F.size(word_hashes(F.col(item_text))), F.lit(SHINGLE))
+    lengths = sorted(r.size for r in items.select(size.alias("size")).distinct().where("size > 0").collect()) or [SHINGLE]
+    runs = let(word_hashes(F.col(text)), lambda words: F.concat(*[windows(words, length) for length in lengths]))
+    hashes = docs.select(F.col(doc_id).alias("doc_id"), F.explode(runs).alias("hash"))
     # Shingles of any item, with the items' details packed per hash: one probe per document shingle.
     by_hash = wanted.groupBy("hash").agg(F.max("searched").alias("searched"))
     hits = hashes.join(bounded_broadcast(by_hash), "hash").groupBy("doc_id").agg(
