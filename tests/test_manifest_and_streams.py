@@ -197,3 +197,23 @@ def test_folded_table_replays_and_compacts_without_change(spark, workdir):
     table.compact(spark)
     table.append(spark, spark.createDataFrame([(2, 9)], "k int, v int"), 2)
     assert sorted(tuple(r) for r in table.read(spark).collect()) == [(1, 10), (2, 9), (3, 1)]
+
+
+def test_later_requests_are_scored_by_what_came_before(spark, data_dir, workdir):
+    from datetime import datetime, timezone
+
+    from ferry.plans.failure_model import score_later_requests
+    from ferry.plans.transfers import latest_status
+
+    cutoff = datetime(2026, 5, 1, tzinfo=timezone.utc)
+    requests, log = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("transfer_requests", "transfer_log"))
+    scored = score_later_requests(requests, log, cutoff, f"{workdir}/history")
+    want = latest_status(requests, log).where("status NOT IN ('pending', 'interrupted')").where(F.col("submitted_at") >= F.lit(cutoff))
+    assert {(r.request_id, r.failed) for r in scored.collect()} == {
+        (r.request_id, r.status in ("failed", "missing")) for r in want.select("request_id", "status").collect()}
+    assert scored.where("risk IS NULL OR risk < 0 OR risk > 1").count() == 0
+
+    nothing = score_later_requests(requests.limit(50), log.limit(0), cutoff, f"{workdir}/history")
+    assert nothing.count() == 0
+    first, second = spark.read.parquet(f"{workdir}/history").orderBy("measured_at").collect()
+    assert first.auc > 0.5 and first.held_out == scored.count() and second.auc is None
