@@ -65,15 +65,16 @@ def test_landed_records_keep_their_text_and_report_broken_files(spark):
 
 def test_null_and_its_name_never_share_a_file(spark, workdir):
     df = spark.createDataFrame([(1, None), (2, "null")], "id int, v string")
-    with pytest.raises(ValueError, match="share one file"):
-        export_by(df, "v", f"{workdir}/x_{{value}}.csv", **LOSSLESS_CSV)
+    export_by(df, "v", f"{workdir}/x_{{value}}.csv", **LOSSLESS_CSV).count()
+    back = reports.read_folder(spark, workdir, df.schema, "csv", LOSSLESS_CSV)
+    assert {(r.file_name, r.id, r.v) for r in back.collect()} == {("x_null.csv", 1, None), ("x_%6Eull.csv", 2, "null")}
 
 
 def test_file_names_and_padded_values_come_back_as_written(spark, workdir):
     df = spark.createDataFrame([(1, "a b+c%"), (2, "d")], "id int, v string")
     export_by(df, "v", f"{workdir}/x_{{value}}.csv", **LOSSLESS_CSV).count()
     back = reports.read_folder(spark, workdir, df.schema, "csv", LOSSLESS_CSV)
-    assert {r["file_name"] for r in back.collect()} == {"x_a b+c%.csv", "x_d.csv"}
+    assert {r["file_name"] for r in back.collect()} == {"x_a b+c%25.csv", "x_d.csv"}
     orders = spark.createDataFrame([(" 1-HIGH ", 1.0), ("", 2.0), (None, 3.0)], "o_orderpriority string, o_totalprice double")
     report = reports.deliver_priority_report(spark, orders, workdir)
     assert {r["o_orderpriority"] for r in report.collect()} == {" 1-HIGH ", "", None}
