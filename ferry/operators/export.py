@@ -37,6 +37,7 @@ from ferry.operators import fsio
 
 JOINABLE_CODECS = {None, "none", "uncompressed", "gzip", "bzip2"}
 JOINABLE_ENCODINGS = {"utf-8", "utf8", "us-ascii", "ascii", "iso-8859-1", "latin1"}
+SPARK_ENCODINGS = {"us-ascii", "iso-8859-1", "utf-8", "utf-16be", "utf-16le", "utf-16", "utf-32"}
 IGNORED_OPTIONS = {"mode", "path", "partitionby", "maxrecordsperfile"}
 PART_RE = re.compile(r"^part-(\d+)")
 
@@ -77,7 +78,8 @@ def export(df: DataFrame, path: str, store=None, **options) -> str:
     """Write ``df`` as the single file ``path`` and return the final path.
 
     ``store`` carries per-call credentials (see ``ferry.sources.stores``); its
-    settings reach only this write. Any other keyword is a Spark writer option.
+    settings reach only this write. Any other keyword is a Spark writer option. An ``encoding`` that Spark
+    doesn't take by itself, such as Shift_JIS, turns on Java's other encodings for the session.
     """
     target = parse_target(path)
     opts = normalize_options(options)
@@ -85,6 +87,8 @@ def export(df: DataFrame, path: str, store=None, **options) -> str:
         opts.pop(key, None)
     if target.gzip and "compression" not in opts:
         opts["compression"] = "gzip"
+    if str(opts.get("encoding", opts.get("charset", "utf-8"))).lower() not in SPARK_ENCODINGS:
+        df.sparkSession.conf.set("spark.sql.legacy.javaCharsets", True)
     codec = str(opts["compression"]).lower() if "compression" in opts else None
     if target.format != "parquet" and codec is not None:
         if target.gzip and codec != "gzip":

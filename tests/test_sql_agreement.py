@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ferry.plans import (
-    catalogue, exports, exports_sql, handover, inventory, inventory_sql, manifest, remote, reports, secrets,
+    catalogue, exports, exports_sql, growth, handover, inventory, inventory_sql, manifest, remote, reports, secrets,
     transfers, transfers_sql,
 )
 from ferry.plans import segments
@@ -36,6 +36,8 @@ CASES = [
     (inventory.audit_sample_job, inventory_sql.AUDIT_SAMPLE_SQL),
     (inventory.listing_diff_job, inventory_sql.LISTING_DIFF_SQL),
     (catalogue.catalogue_merge_job, inventory_sql.CATALOGUE_SQL),
+    (growth.daily_growth_job, growth.DAILY_GROWTH_SQL),
+    (remote.overdue_feeds_job, remote.OVERDUE_FEEDS_SQL),
     (manifest.manifest_validation_job, transfers_sql.MANIFEST_VALIDATION_SQL),
     (manifest.base_name_collisions_job, transfers_sql.BASE_NAME_COLLISIONS_SQL),
     (manifest.duplicate_requests_job, transfers_sql.DUPLICATE_REQUESTS_SQL),
