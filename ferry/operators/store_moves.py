@@ -7,7 +7,7 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.functions.paths import path_problem
+from ferry.functions.paths import is_blank, is_padded, path_problem
 from ferry.operators import fsio
 from ferry.operators.files import Mover, _carried_out, _invalid
 from ferry.operators.journal import Outcome
@@ -30,6 +30,11 @@ class StoreMover(Mover):
         return super().act(row, expected)
 
 
+def _problem(col: str) -> F.Column:
+    """Why a path can't be used. Stored names may begin or end with white space, unlike those that people type."""
+    return F.when(is_blank(col) | ~is_padded(col) | F.col(col).isNull(), path_problem(col))
+
+
 def _taken(stores: dict):
     """Task body: why a row's target can't be used, as its store stands now."""
 
@@ -77,7 +82,7 @@ def move_in_stores(spark: SparkSession, manifest: DataFrame, stores: dict, on_er
     A run resumed with ``journal`` must not look again at targets that it has filled itself: the first look is kept there.
     """
     ship_package(spark)
-    usable = manifest.where(path_problem("src").isNull() & path_problem("dest").isNull())
+    usable = manifest.where(_problem("src").isNull() & _problem("dest").isNull())
     seen = f"{journal}/targets" if journal else None
     if seen and fsio.finished_tables(journal) == ["targets"]:
         looked = spark.read.parquet(seen)
@@ -89,7 +94,7 @@ def move_in_stores(spark: SparkSession, manifest: DataFrame, stores: dict, on_er
             looked = spark.read.parquet(seen)
         else:
             looked = run_once(spark, looked, "targets")
-    reason = F.coalesce(path_problem("src"), path_problem("dest"), "taken")
+    reason = F.coalesce(_problem("src"), _problem("dest"), "taken")
     good, bad = _invalid(manifest.join(looked, "request_id", "left").withColumn("reason", reason), ["src", "dest"])
     good = good.select(
         "request_id", "store", "src", "dest", F.col("src").alias("__src"), F.col("dest").alias("__dest"),

@@ -1,12 +1,13 @@
 """Structured Streaming jobs that keep exchange tables current.
 
-Every job reads a stream of rows (listing rows, attempt log rows or landed
-files), folds each micro-batch into a table and records its progress in a
-checkpoint, so a stopped job restarts where it left off. A batch writes only
-its own pre-folded rows as a delta named by its id (``FoldedTable``), so its
-cost follows the batch, not the table; a replayed batch overwrites its own
-delta and cannot count twice. Reads fold the base and newer deltas, and a
-compaction every few batches writes a new base.
+Every job reads a stream of rows (listing rows, attempt log rows or landed files). Spark's
+streaming state holds the current row of every key, so late and repeated rows need no second look
+at what came before. With each batch, the rows that changed are written whole to a
+Parquet table, in a folder of the batch's number; ``current`` reads the newest row of every key.
+
+A stopped job restarts from its checkpoint. A batch that runs again finds the same state
+and writes the same folder again, so nothing counts twice. Large states belong on disk: set
+``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider.
 
 ``run`` starts a job with an ``availableNow`` trigger, waits for it to drain
 what has arrived and returns; a long-running deployment passes a
@@ -19,14 +20,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ferry.operators.tables import FoldedTable, latest_by_key
+from ferry.operators import fsio
+from ferry.operators.tables import latest_by_key
 from ferry.plans.common import normalized_status
-from ferry.plans.inventory import STATE_COLUMNS, latest_state
+from ferry.plans.inventory import latest_state
 from ferry.plans.remote import regular_files
 from ferry.plans.segments import MEMBERSHIP_KEYS, MEMBERSHIP_ORDER, candidates
 from ferry.plans.transfers import utc_hour
 from ferry.sources.landed import bad_records, good_records, tokens, typed_records
 
+PATH = ["endpoint_id", "path"]
+HOUR = ["hour", "status"]
+
 
 def run(stream: DataFrame, each_batch, checkpoint: str, output_mode: str = "append",
         trigger: dict | None = None) -> StreamingQuery:
@@ -41,137 +46,75 @@ def run(stream: DataFrame, each_batch, checkpoint: str, output_mode: str = "appe
     return query
 
 
-COMPACT_EVERY = 16
-
-
-def _fold_into(table: FoldedTable, rows: DataFrame, epoch: int, compact_every: int) -> None:
-    spark = rows.sparkSession
-    table.append(spark, rows, epoch)
-    if compact_every and epoch % compact_every == compact_every - 1:
-        table.compact(spark)
-
+def write_batch(rows: DataFrame, folder: str, batch: int) -> None:
+    rows.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch={batch}")
 
-# --- latest state of every stored path ------------------------------------------------------------
 
-def inventory_table(path: str) -> FoldedTable:
-    """The latest state per (endpoint, canonical path), kept as base plus batch deltas."""
-    def fold(rows: DataFrame) -> DataFrame:
-        latest = latest_by_key(rows, ["endpoint_id", "path"], ["listed_at", "listing_id"])
-        return latest.select("endpoint_id", "path", *STATE_COLUMNS)
+def keep_current(rows: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write the changed rows of a streaming aggregation to the table with every batch."""
+    return run(rows, lambda changed, batch: write_batch(changed, table_path, batch), checkpoint, "update", trigger)
 
-    return FoldedTable(path, fold)
-
-
-def inventory_latest(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
-                     compact_every: int = COMPACT_EVERY) -> StreamingQuery:
-    """Upsert the latest state per (endpoint, canonical path) from a stream of listing rows.
-
-    Each micro-batch is folded to its own latest rows first and written as a
-    delta, so a batch costs in proportion to its size, not to the table's.
-    """
-    table = inventory_table(table_path)
 
-    def fold(batch: DataFrame, epoch: int) -> None:
-        _fold_into(table, latest_state(batch), epoch, compact_every)
+def current(spark: SparkSession, table_path: str, keys: list[str]) -> DataFrame:
+    """The newest row of every key."""
+    rows = spark.read.parquet(table_path)
+    rest = [c for c in rows.columns if c not in (*keys, "batch")]
+    newest = F.max_by(F.struct(*rest), "batch").alias("newest")
+    return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")
 
-    return run(stream, fold, checkpoint, trigger=trigger)
 
+def inventory_latest(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the latest state per (endpoint, canonical path) from a stream of listing rows; keys are ``PATH``."""
+    return keep_current(latest_state(stream), table_path, checkpoint, trigger)
 
-# --- remote files: first and last sighting, versions -------------------------------------------------
 
-def _remote_summary(rows: DataFrame) -> DataFrame:
-    return regular_files(rows).groupBy("endpoint_id", "path").agg(
+def remote_tracking(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep first and last sighting, current size and number of versions of every remote file; keys are ``PATH``."""
+    files = regular_files(stream).groupBy(*PATH).agg(
         F.min("listed_at").alias("first_seen"),
         F.max(F.struct("listed_at", "listing_id", "size", "st_mtime")).alias("last"),
-        F.collect_set(F.struct("size", "st_mtime")).alias("versions_seen"),
-    )
-
-
-def merge_remote_summaries(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("endpoint_id", "path").agg(
-        F.min("first_seen").alias("first_seen"),
-        F.max("last").alias("last"),
-        F.array_distinct(F.flatten(F.collect_list("versions_seen"))).alias("versions_seen"),
-    )
+        F.size(F.collect_set(F.struct("size", "st_mtime"))).cast("bigint").alias("versions"),
+    ).select(*PATH, "first_seen", F.col("last.listed_at").alias("last_seen"), "last.size", "last.st_mtime", "versions")
+    return keep_current(files, table_path, checkpoint, trigger)
 
 
-def remote_table(path: str) -> FoldedTable:
-    """First and last sighting, latest size and versions seen per remote file."""
-    return FoldedTable(path, merge_remote_summaries)
-
-
-def remote_tracking_view(summary: DataFrame) -> DataFrame:
-    return summary.select(
-        "endpoint_id", "path", "first_seen", F.col("last.listed_at").alias("last_seen"),
-        F.col("last.size").alias("size"), F.col("last.st_mtime").alias("st_mtime"),
-        F.size("versions_seen").cast("bigint").alias("versions"),
-    )
-
+def status_counts(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep attempts and bytes per (UTC hour of start, normalized status); keys are ``HOUR``.
 
-def remote_tracking(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
-                    compact_every: int = COMPACT_EVERY) -> StreamingQuery:
-    """Keep first/last sighting, current size and distinct versions of every remote file."""
-    table = remote_table(table_path)
-
-    def fold(batch: DataFrame, epoch: int) -> None:
-        _fold_into(table, _remote_summary(batch), epoch, compact_every)
-
-    return run(stream, fold, checkpoint, trigger=trigger)
-
-
-# --- attempt outcomes per hour ---------------------------------------------------------------------
-
-def status_table(path: str) -> FoldedTable:
-    """Start hour, status and bytes of every attempt."""
-    return FoldedTable(path, lambda rows: latest_by_key(rows, ["request_id", "attempt"], ["hour", "status", "bytes"]))
-
-
-def status_counts(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
-                  compact_every: int = COMPACT_EVERY) -> StreamingQuery:
-    """Collect attempts from the log for counts per (UTC hour of start, normalized status).
-
-    The table keeps one row per attempt, so repeated log rows count once and rows
-    count however late they arrive. ``read_status_counts`` adds them up.
+    Repeated log rows of an attempt count once, and rows count however late they arrive.
     """
-    table = status_table(table_path)
-
-    def fold(batch: DataFrame, epoch: int) -> None:
-        attempts = batch.select(
-            "request_id", "attempt", utc_hour("started_at").alias("hour"),
-            F.coalesce(normalized_status(), F.lit("interrupted")).alias("status"), "bytes",
-        )
-        _fold_into(table, attempts.distinct(), epoch, compact_every)
-
-    return run(stream, fold, checkpoint, trigger=trigger)
-
-
-def read_status_counts(spark: SparkSession, table_path: str) -> DataFrame | None:
-    attempts = status_table(table_path).read(spark)
-    return None if attempts is None else attempts.groupBy("hour", "status").agg(
+    attempts = stream.dropDuplicates(["request_id", "attempt"]).select(
+        utc_hour("started_at").alias("hour"), F.coalesce(normalized_status(), F.lit("interrupted")).alias("status"), "bytes")
+    totals = attempts.groupBy(*HOUR).agg(
         F.count(F.lit(1)).alias("attempts"), F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"))
+    return keep_current(totals, table_path, checkpoint, trigger)
 
 
-# --- landed partner files ---------------------------------------------------------------------------
+def landed_ingest(stream: DataFrame, table_path: str, records_path: str, quarantine_path: str, checkpoint: str,
+                  trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+    """Parse landed files as they arrive and keep the latest good record per ``MEMBERSHIP_KEYS``.
 
-def membership_table(path: str) -> FoldedTable:
-    """Latest good record per member and segment, with the fields that order records."""
-    return FoldedTable(path, lambda rows: latest_by_key(rows, MEMBERSHIP_KEYS, MEMBERSHIP_ORDER))
-
-
-def landed_ingest(stream: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
-                  trigger: dict | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
-    """Parse each arriving batch of landed files, fold good records into the membership
-    table and write bad ones to the quarantine under the batch's id."""
-    table = membership_table(table_path)
+    A first stream writes good records to ``records_path`` and bad ones to the quarantine, in a folder of the
+    batch's number; a second one follows the good records and keeps the membership table. After a stop, records may be
+    written again. The second stream takes the latest ones, so that changes nothing.
+    """
+    spark = stream.sparkSession
+    fs, folder = fsio.resolve(records_path)
+    fs.create_dir(folder, recursive=True)
 
-    def fold(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        recs = typed_records(tokens(spark, batch)).persist()
+    def parse(batch: DataFrame, number: int) -> None:
+        records = typed_records(tokens(spark, batch)).persist()
         try:
-            bad_records(recs).write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/batch={epoch}")
-            rows = latest_by_key(candidates(good_records(recs), batch), MEMBERSHIP_KEYS, MEMBERSHIP_ORDER)
-            _fold_into(table, rows, epoch, compact_every)
+            write_batch(bad_records(records), quarantine_path, number)
+            # Never overwritten: the second stream may be about to read these files.
+            candidates(good_records(records), batch).write.mode("append").parquet(records_path)
         finally:
-            recs.unpersist()
+            records.unpersist()
+
+    parsing = run(stream, parse, f"{checkpoint}/parsing", trigger=trigger)
+    no_files = spark.createDataFrame([], stream.schema)
+    schema = candidates(good_records(typed_records(tokens(spark, no_files, 1))), no_files).schema
+    records = spark.readStream.schema(schema).parquet(records_path)
+    members = latest_by_key(records, MEMBERSHIP_KEYS, MEMBERSHIP_ORDER)
+    return parsing, keep_current(members, table_path, f"{checkpoint}/members", trigger)
 
-    return run(stream, fold, checkpoint, trigger=trigger)

@@ -92,11 +92,11 @@ def test_inventory_stream_restarts_without_change(spark, small, workdir):
     halves = fe.randomSplit([0.5, 0.5], seed=3)
     halves[1].write.mode("append").parquet(src)
     stream = spark.readStream.schema(fe.schema).parquet(src)
-    jobs.inventory_latest(stream, out, cp, compact_every=1)
+    jobs.inventory_latest(stream, out, cp)
     halves[0].write.mode("append").parquet(src)
     jobs.inventory_latest(stream, out, cp)
     jobs.inventory_latest(stream, out, cp)
-    assert sorted(jobs.inventory_table(out).read(spark).collect()) == sorted(latest_state(fe).collect())
+    assert sorted(jobs.current(spark, out, jobs.PATH).collect()) == sorted(latest_state(fe).collect())
 
 
 def test_status_stream_counts_each_attempt_once(spark, small, workdir):
@@ -116,7 +116,7 @@ def test_status_stream_counts_each_attempt_once(spark, small, workdir):
         .groupBy(utc_hour("started_at").alias("hour"), F.coalesce(normalized_status(), F.lit("interrupted")).alias("status"))
         .agg(F.count(F.lit(1)).alias("attempts"), F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"))
     )
-    assert sorted(jobs.read_status_counts(spark, out).collect()) == sorted(want.collect())
+    assert sorted(jobs.current(spark, out, jobs.HOUR).collect()) == sorted(want.collect())
 
 
 def test_redaction_removes_every_secret(spark, odd):
@@ -183,20 +183,35 @@ def test_worker_sessions_split_a_hot_worker_over_many_chunks(spark):
     assert got == naive
 
 
-def test_folded_table_replays_and_compacts_without_change(spark, workdir):
-    from ferry.operators.tables import FoldedTable, latest_by_key
-
-    table = FoldedTable(f"{workdir}/t", lambda rows: latest_by_key(rows, ["k"], ["v"]))
-    first = spark.createDataFrame([(1, 10), (2, 5)], "k int, v int")
-    second = spark.createDataFrame([(1, 7), (3, 1)], "k int, v int")
-    table.append(spark, first, 0)
-    table.append(spark, first, 0)
-    table.append(spark, second, 1)
-    want = [(1, 10), (2, 5), (3, 1)]
-    assert sorted(tuple(r) for r in table.read(spark).collect()) == want
-    table.compact(spark)
-    table.append(spark, spark.createDataFrame([(2, 9)], "k int, v int"), 2)
-    assert sorted(tuple(r) for r in table.read(spark).collect()) == [(1, 10), (2, 9), (3, 1)]
+def test_landed_stream_keeps_membership_over_restarts_and_repeated_records(spark, small, workdir):
+    from ferry.plans import segments
+    from ferry.sources.landed import bad_records, good_records, parse_landed
+    from ferry.streaming import jobs
+
+    files = spark.read.parquet(f"{small}/landed_files.parquet")
+    src, out, records, bad, cp = (f"{workdir}/{n}" for n in ("src", "members", "records", "bad", "cp"))
+    files.limit(0).write.parquet(src)
+    stream = spark.readStream.schema(files.schema).parquet(src)
+    for rest in (1, 0):
+        files.where(F.col("file_id") % 2 == rest).write.mode("append").parquet(src)
+        jobs.landed_ingest(stream, out, records, bad, cp)
+        # What a batch that runs again after a stop leaves behind.
+        spark.createDataFrame(spark.read.parquet(records).limit(20).collect(), spark.read.parquet(records).schema).write.mode(
+            "append").parquet(records)
+    jobs.landed_ingest(stream, out, records, bad, cp)
+    parsed = parse_landed(spark, files)
+    got = jobs.current(spark, out, segments.MEMBERSHIP_KEYS).select(*segments.MEMBERSHIP_COLUMNS)
+    assert sorted(got.collect()) == sorted(segments.membership(good_records(parsed), files).collect())
+    assert spark.read.parquet(bad).count() == bad_records(parsed).count()
+
+
+def test_a_batch_written_again_counts_once(spark, workdir):
+    from ferry.streaming import jobs
+
+    first = spark.createDataFrame([("a", 1), ("b", 5)], "k string, n int")
+    for rows, batch in ((first, 0), (first, 0), (first.where("k = 'a'").withColumn("n", F.lit(None).cast("int")), 10)):
+        jobs.write_batch(rows, workdir, batch)
+    assert sorted(tuple(r) for r in jobs.current(spark, workdir, ["k"]).collect()) == [("a", None), ("b", 5)]
 
 
 def test_later_requests_are_scored_by_what_came_before(spark, data_dir, workdir):

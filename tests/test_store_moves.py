@@ -9,7 +9,7 @@ from ferry.sources.stores import S3Credentials
 
 
 def test_targets_count_as_they_stood_before_the_run(spark, workdir):
-    for name in ("a/x", "a/archive/x", "b/archive", "b/y", "c/z", "d/w"):
+    for name in ("a/x", "a/archive/x", "b/archive", "b/y", "c/z ", "d/w"):
         os.makedirs(os.path.dirname(f"{workdir}/{name}"), exist_ok=True)
         with open(f"{workdir}/{name}", "w") as f:
             f.write(name)
@@ -18,7 +18,7 @@ def test_targets_count_as_they_stood_before_the_run(spark, workdir):
         (2, 1, "a/x", "a/archive/x"),
         (3, 2, "b/archive", "b/old"),
         (4, 2, "b/y", "b/archive/y"),
-        (5, 2, "c/z", "c/archive/z"),
+        (5, 2, "c/z ", "c/archive/z "),  # the name ends with a space
         (6, 3, "d/w", "d/archive/w"),  # a store without credentials
         (7, 1, None, "d/archive/w"),
     ]
@@ -31,8 +31,8 @@ def test_targets_count_as_they_stood_before_the_run(spark, workdir):
     done = {r.request_id: r for r in receipts.collect()}
     assert [done[i].status for i in range(1, 8)] == ["ok", "failed", "ok", "failed", "ok", "failed", "failed"]
     assert all((r.error is None) == (r.status == "ok") == (r.bytes is not None) for r in done.values())
-    left = {n for n in ("a/x", "a/archive/archive/x", "b/old", "b/y", "c/archive/z", "d/w") if os.path.isfile(f"{workdir}/{n}")}
-    assert len(left) == 6 and not os.path.exists(f"{workdir}/c/z")
+    left = {n for n in ("a/x", "a/archive/archive/x", "b/old", "b/y", "c/archive/z ", "d/w") if os.path.isfile(f"{workdir}/{n}")}
+    assert len(left) == 6 and not os.path.exists(f"{workdir}/c/z ")
     assert "made-up-secret" not in str([r.asDict() for r in done.values()])
 
     again = {r.request_id: r.status for r in move_in_stores(
