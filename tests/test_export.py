@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ferry import LOSSLESS_CSV, export, read_table
 from ferry.operators.export import export_by
+from ferry.sources import csv_ranges
 
 EDGE_SCHEMA = "id INT, s STRING"
 # Made-up text values covering the awkward cases of CSV and JSON writing.
@@ -276,3 +277,15 @@ def test_the_joining_task_opens_the_same_filesystem(spark, workdir):
     for name in ("a.csv", "a.json", "a.csv.gz"):
         path = export(edge(spark), f"file://{workdir}/out/{name}", store=OwnStore())
         assert path.endswith(name) and os.path.getsize(f"{workdir}/out/{name}") > 0
+
+
+def test_csv_ranges_hold_whole_records_in_file_order(spark, workdir, monkeypatch):
+    texts = [None, "", "l1\nl2", 'say "hi"\n', "\r\n", "a,b", " pad ", "東\n\n京", '"']
+    rows = [(i, texts[i % len(texts)], texts[i * 5 % 7]) for i in range(40)]
+    df = spark.createDataFrame(rows, "id long, s string, `t u` string").coalesce(2)
+    path = export(df, f"{workdir}/x.csv", **LOSSLESS_CSV)
+    for size in (11, 200, 1 << 20):
+        monkeypatch.setattr(csv_ranges, "RANGE_BYTES", size)
+        back = csv_ranges.read_csv_in_order(spark, path, df.schema, **LOSSLESS_CSV)
+        assert [tuple(r) for r in back.orderBy("line_no").collect()] == [(i + 1, *row) for i, row in enumerate(rows)]
+        assert (back.rdd.getNumPartitions() > 1) == (size < 1 << 20)
