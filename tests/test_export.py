@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ferry import LOSSLESS_CSV, export, read_table
 from ferry.operators.export import export_by
+from ferry.plans.handover import TAB_DIALECT, round_trip
 from ferry.sources import csv_ranges
 
 EDGE_SCHEMA = "id INT, s STRING"
@@ -289,3 +290,12 @@ def test_csv_ranges_hold_whole_records_in_file_order(spark, workdir, monkeypatch
         back = csv_ranges.read_csv_in_order(spark, path, df.schema, **LOSSLESS_CSV)
         assert [tuple(r) for r in back.orderBy("line_no").collect()] == [(i + 1, *row) for i, row in enumerate(rows)]
         assert (back.rdd.getNumPartitions() > 1) == (size < 1 << 20)
+
+
+@pytest.mark.parametrize("dialect", [TAB_DIALECT])
+def test_csv_round_trip_is_read_by_many_tasks(spark, workdir, monkeypatch, dialect):
+    monkeypatch.setattr(csv_ranges, "RANGE_BYTES", 100)
+    df = spark.createDataFrame([(i, f"l{i}\nl2\t,") for i in range(40)], EDGE_SCHEMA)
+    back = round_trip(spark, df, f"{workdir}/x.csv", **dialect)
+    assert back.rdd.getNumPartitions() > 1
+    assert sorted(back.collect()) == sorted(df.collect())
