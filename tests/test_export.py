@@ -292,7 +292,7 @@ def test_csv_ranges_hold_whole_records_in_file_order(spark, workdir, monkeypatch
         assert (back.rdd.getNumPartitions() > 1) == (size < 1 << 20)
 
 
-@pytest.mark.parametrize("dialect", [TAB_DIALECT])
+@pytest.mark.parametrize("dialect", [LOSSLESS_CSV, TAB_DIALECT])
 def test_csv_round_trip_is_read_by_many_tasks(spark, workdir, monkeypatch, dialect):
     monkeypatch.setattr(csv_ranges, "RANGE_BYTES", 100)
     df = spark.createDataFrame([(i, f"l{i}\nl2\t,") for i in range(40)], EDGE_SCHEMA)
