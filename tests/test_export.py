@@ -299,3 +299,16 @@ def test_csv_round_trip_is_read_by_many_tasks(spark, workdir, monkeypatch, diale
     back = round_trip(spark, df, f"{workdir}/x.csv", **dialect)
     assert back.rdd.getNumPartitions() > 1
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+@pytest.mark.parametrize("codec", ["snappy", "none", "gzip", "lz4"])
+def test_parquet_parts_are_joined_without_moving_all_rows_to_one_task(spark, workdir, monkeypatch, codec):
+    monkeypatch.delattr("ferry.operators.export._write_single_task")
+    df = spark.range(0, 3000, 1, 5).selectExpr(
+        "id", "cast(id % 100 as tinyint) b", "cast(id / 7 as decimal(9, 3)) d", "if(id % 3 = 0, null, concat('x', id)) s",
+        "timestamp_micros((id - 1500) * 12345678901234) ts", "date_add(date'1500-01-01', cast(id as int)) dt",
+        "array(id, null) a", "map('k', named_struct('c', cast(id as string))) m")
+    path = export(df, f"{workdir}/x.parquet", compression=codec)
+    back = read_table(spark, path)
+    assert files_in(workdir) == ["x.parquet"] and back.schema.simpleString() == df.schema.simpleString()
+    assert back.coalesce(1).collect() == df.collect()
