@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.fs as pafs
 from pyspark.sql import functions as F
 
-from ferry.operators.files import check_paths, delete_files, list_files, move_files, retention_delete, write_files
+from ferry.operators import fsio
+from ferry.operators.files import Copier, check_paths, delete_files, list_files, move_files, retention_delete, write_files
 
 
 def make_tree(root: str, spec: dict) -> None:
@@ -193,3 +195,35 @@ def test_a_failed_check_is_not_reported_as_absence(spark, workdir):
     assert got[f"{workdir}/absent"] == (False, None)
     exists, error = got[too_long]
     assert exists is None and error
+
+
+def test_each_task_writes_neighbouring_files(spark, workdir):
+    rows = [(f"{workdir}/{i % 8}/{i}", b"x") for i in range(400)]
+    written = write_files(spark, spark.createDataFrame(rows, "path string, content binary"), partitions=4)
+    spans = written.groupBy(F.input_file_name()).agg(F.min("path").alias("first"), F.max("path").alias("last")).collect()
+    spans = sorted((r["first"], r["last"]) for r in spans)
+    assert len(spans) > 1 and all(before[1] < after[0] for before, after in zip(spans, spans[1:]))
+
+
+def test_a_folder_is_made_once_for_all_its_copies(workdir):
+    class Counting:
+        """A local file system that notes which folders it is asked to make."""
+
+        inner, made = pafs.LocalFileSystem(), []
+
+        def create_dir(self, path, recursive):
+            self.made.append(path)
+            self.inner.create_dir(path, recursive=recursive)
+
+        def __getattr__(self, name):
+            return getattr(self.inner, name)
+
+    folder = fsio.resolve(workdir)[1]
+    fsio.write_bytes(pafs.LocalFileSystem(), f"{folder}/a", b"one")
+    copier, fs = Copier({}), Counting()
+    copier.at = lambda store, path: (fs, path)
+    for name in ("b", "c"):
+        row = {"src_store": 1, "dest_store": 2, "src": "a", "__src": f"{folder}/a", "__dest": f"{folder}/to/{name}"}
+        assert copier.act(row, copier.look(row, None)).status == "ok"
+    assert fs.made == [f"{folder}/to"]
+    assert sorted(i.base_name for i in fs.get_file_info(pafs.FileSelector(f"{folder}/to"))) == ["b", "c"]

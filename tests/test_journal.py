@@ -7,8 +7,10 @@ import os
 import pyarrow as pa
 import pytest
 
+from ferry.functions.paths import ancestors
 from ferry.operators import files, sftp
 from ferry.operators.journal import TaskLog, carry_out
+from ferry.operators.runner import conflict_groups
 
 MOVES = "request_id BIGINT, src STRING, dest STRING"
 
@@ -134,3 +136,11 @@ def test_transfers_and_written_files_leave_other_files_alone(spark, workdir):
     uploads = spark.createDataFrame([(i, 1, f"{workdir}/w/{n}", f"/up/{n}") for i, n in enumerate(reversed(names))], columns)
     assert {r.status for r in sftp.sftp_deliver(spark, uploads, hosts).collect()} == {"ok"}
     assert tree(f"{workdir}/host/up") == {n: n for n in names} and tree(f"{workdir}/w") == {}
+
+
+def test_requests_are_grouped_by_hashes_of_their_paths(spark):
+    rows = [(1, "/a/b"), (2, "/a/b/c/d"), (3, "/a/x"), (4, "/a//x/y"), (5, "/q"), (6, None)]
+    groups = conflict_groups(spark, spark.createDataFrame(rows, "request_id long, path string"), "request_id", ["path"])
+    assert {r.request_id: r.group_id for r in groups.collect()} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5, 6: 6}
+    plan = spark.createDataFrame(rows, "id long, path string").select(ancestors("path"))._jdf.queryExecution().toString()
+    assert "split(" not in plan  # splitting again for every ancestor takes most of the time on deep paths
