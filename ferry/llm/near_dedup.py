@@ -131,8 +131,11 @@ def may_reach_threshold(differing: np.ndarray, sizes: np.ndarray, samples: np.nd
     return equal >= t * filled - SIGMAS * np.sqrt(noise) - 1
 
 
-def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Runs of rows with equal keys from a sorted partition; only one run is held at a time."""
+def groups(batches: Iterator[pa.RecordBatch], keys: list[str], most: int | None = None) -> Iterator[pa.Table]:
+    """Runs of rows with equal keys from a sorted partition; only one run is held at a time.
+
+    With ``most``, a longer run comes in several tables of about that many rows.
+    """
     held: list[pa.RecordBatch] = []
     last = None
     for batch in batches:
@@ -146,7 +149,11 @@ def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Ta
             if held and key != last:
                 yield pa.Table.from_batches(held)
                 held = []
-            held.append(batch.slice(start, end - start))
+            for at in range(start, end, most or end - start):
+                if most and sum(b.num_rows for b in held) >= most:
+                    yield pa.Table.from_batches(held)
+                    held = []
+                held.append(batch.slice(at, min(most or end - at, end - at)))
             last = key
     if held:
         yield pa.Table.from_batches(held)
@@ -159,33 +166,24 @@ def possible_partners(limit: int | None, places: int) -> Callable[[Iterator[pa.R
     limit, a pair that shares several buckets is given in the first of them only. Partners are dealt over
     ``places``, each of which compares the full sets of its documents: a row holds one document
     for one place, with the partners to compare it with there, if it seeks any.
+
+    A block's members come before the documents that seek partners among them. Very many may seek, so
+    only ``BLOCK`` or so of these are held at a time.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in groups(batches, ["key", "block"]):
-            ids, group, centre, size, samples, seeking = (
-                rows.column(c).to_numpy() for c in ("doc", "component", "centre", "n_shingles", "n_samples", "seeking")
-            )
-            sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), U64).reshape(len(ids), -1)
-            bands = rows.column("bands").combine_chunks().flatten().to_numpy().reshape(len(ids), BANDS)
-            key = rows.column("key")[0].as_py()
-            place = (mix(ids.view(U64)) % U64(places)).astype(np.int32)
-            members = np.flatnonzero(~seeking & (ids != centre))  # the centre has been compared already
-            found, wanted = [], np.zeros(len(ids), dtype=bool)
-            for i in np.flatnonzero(seeking).tolist():
-                with_ = members[group[members] != group[i]]
-                fits = 100 * np.minimum(size[with_], size[i]) >= THRESHOLD_PERCENT * np.maximum(size[with_], size[i])
-                with_ = with_[fits]
-                differing = np.bitwise_count(sketch[with_] ^ sketch[i]).sum(axis=1, dtype=np.int64)
-                near = may_reach_threshold(differing, size[with_] + size[i], samples[with_] + samples[i])
-                with_, differing = with_[near], differing[near]
-                if limit is None:
-                    with_ = with_[bands[i][np.argmax(bands[with_] == bands[i], axis=1)] == key]
-                else:
-                    with_ = with_[np.argsort(differing, kind="stable")[:limit]]
-                wanted[with_] = True
-                found += [(p, ids[i], ids[with_[place[with_] == p]]) for p in np.unique(place[with_]).tolist()]
-            found += [(p, doc, None) for p, doc in zip(place[wanted].tolist(), ids[wanted].tolist())]
+        here, parts, members = None, [], None
+        for rows in groups(batches, ["key", "block", "seeking"], BLOCK):
+            block = rows.column("key")[0].as_py(), rows.column("block")[0].as_py()
+            if block != here:
+                here, parts, members = block, [], None
+            if not rows.column("seeking")[0].as_py():
+                parts.append(rows)
+                continue
+            if not parts:
+                continue
+            members = members or Compared(pa.concat_tables(parts), places)
+            found = partners_among(members, Compared(rows, places), here[0], limit)
             if found:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*found), PARTNERS.types)], schema=PARTNERS)
@@ -193,6 +191,40 @@ def possible_partners(limit: int | None, places: int) -> Callable[[Iterator[pa.R
     return run
 
 
+class Compared:
+    """Documents of a bucket as arrays, without its central one, which has been compared already."""
+
+    def __init__(self, rows: pa.Table, places: int):
+        self.ids, self.group, centre, self.size, self.samples = (
+            rows.column(c).to_numpy() for c in ("doc", "component", "centre", "n_shingles", "n_samples"))
+        self.sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), U64).reshape(len(self.ids), -1)
+        self.bands = rows.column("bands").combine_chunks().flatten().to_numpy().reshape(len(self.ids), BANDS)
+        self.place = (mix(self.ids.view(U64)) % U64(places)).astype(np.int32)
+        self.open = np.flatnonzero(self.ids != centre)
+
+
+def partners_among(members: Compared, seekers: Compared, key: int, limit: int | None) -> list[tuple]:
+    """Rows of ``possible_partners`` for some seeking documents and all members of a block."""
+    found, wanted = [], np.zeros(len(members.ids), dtype=bool)
+    for i, doc in enumerate(seekers.ids.tolist()):
+        with_ = members.open[members.group[members.open] != seekers.group[i]]
+        size = members.size[with_]
+        with_ = with_[100 * np.minimum(size, seekers.size[i]) >= THRESHOLD_PERCENT * np.maximum(size, seekers.size[i])]
+        differing = np.bitwise_count(members.sketch[with_] ^ seekers.sketch[i]).sum(axis=1, dtype=np.int64)
+        near = may_reach_threshold(
+            differing, members.size[with_] + seekers.size[i], members.samples[with_] + seekers.samples[i])
+        with_, differing = with_[near], differing[near]
+        if limit is None:
+            bands = members.bands[with_]
+            with_ = with_[seekers.bands[i][np.argmax(bands == seekers.bands[i], axis=1)] == key]
+        else:
+            with_ = with_[np.argsort(differing, kind="stable")[:limit]]
+        wanted[with_] = True
+        place = members.place[with_]
+        found += [(p, doc, members.ids[with_[place == p]]) for p in np.unique(place).tolist()]
+    return found + [(p, doc, None) for p, doc in zip(members.place[wanted].tolist(), members.ids[wanted].tolist())]
+
+
 def linked_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Task body: pairs of a place whose full sets reach the threshold. Only one place's sets are held at a time."""
     for rows in groups(batches, ["place"]):
@@ -268,7 +300,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                 *columns, F.lit(False), F.pmod(F.xxhash64("doc"), blocks).cast("int")))
         )
         possible = stored(
-            dealt.join(features, "doc").repartition("key", "block").sortWithinPartitions("key", "block")
+            dealt.join(features, "doc").repartition("key", "block").sortWithinPartitions("key", "block", "seeking")
             .mapInArrow(possible_partners(limit, places), PARTNERS_SQL), f"partners-{turn}",
         )
         if possible.isEmpty():

@@ -281,6 +281,13 @@ def test_rare_words_never_share_a_spelling():
     assert spelled[-1] == spelled[words.index("abx")] and first_word[-1] == 2 * len(words) + 1
 
 
+def test_documents_that_seek_partners_come_in_small_parts():
+    batch = pa.RecordBatch.from_pydict({"key": [1] * 5000 + [2] * 3, "n": list(range(5003))})
+    parts = list(near_dedup.groups(iter([batch, batch.slice(5000)]), ["key"], 1000))
+    assert max(p.num_rows for p in parts) <= 1000 and all(len(set(p["key"].to_pylist())) == 1 for p in parts)
+    assert [n for p in parts for n in p["n"].to_pylist()] == [*range(5003), *range(5000, 5003)]
+
+
 def test_url_rules_and_templates(spark):
     urls = ["http://A.Example.NET/en/1?x", "http://b.net/fr/", "https://x.example.com/de/1", "ftp://w.org/fr/9#a", None,
             "no address", "http://b.net", "x://h.test//a"]
