@@ -266,11 +266,28 @@ def test_training_predicts_every_word_of_every_text():
 
 def test_vocabulary_grows_with_the_corpus(spark):
     rows = [(i, " ".join(f"word{k}" for k in range(700)) + f" rare{i}") for i in range(mask_lm.MIN_COUNT)]
-    vocabulary, network = mask_lm.train_model(spark.createDataFrame(rows, "doc_id long, text string"))
+    tokens, weights = mask_lm.train_model(spark.createDataFrame(rows, "doc_id long, text string"))
+    records = tokens.join(weights, "id", "full").toArrow()
+    bounds = mask_lm.group_bounds(tokens)
+    vocabulary, network = mask_lm.local_network(records, bounds)
     assert vocabulary.tolist() == np.unique(split_words(pa.array([rows[0][1][:-6]]), lower=True).hashes).tolist()
-    every = np.arange(network.tokens)
+    every = np.array([t if 0 <= t < mask_lm.OWN else mask_lm.OWN + np.searchsorted(vocabulary, np.uint64(t % 2**64))
+                      for t in records["token"].drop_null().to_pylist()])
     chances = network.log_chance(np.tile(every[-4:], (len(every), 1)), every)
-    assert abs(np.exp(chances).sum() - 1) < 1e-3
+    assert len(every) == bounds[-1] and abs(np.exp(chances).sum() - 1) < 1e-3
+
+
+def test_a_part_gets_only_the_weights_of_its_own_tokens(spark):
+    """Words that only other documents use must not reach a task."""
+    rows = [(i, " ".join(f"{'ab'[i % 2]}{k}" for k in range(2000))) for i in range(2 * mask_lm.MIN_COUNT)]
+    df = spark.createDataFrame(rows, "place long, text string")
+    tokens = mask_lm.ranked_tokens(df.select("text"))
+
+    def held(texts, vocabulary, network):
+        return pa.table({"words": [len(vocabulary)], "records": [network.tokens]})
+
+    one = mask_lm.with_records(df.where("place = 0"), tokens, None, held, "words long, records long").collect()
+    assert tokens.count() > 4000 and [r["words"] for r in one] == [2000] and one[0]["records"] < tokens.count() + mask_lm.GROUPS
 
 
 def test_rare_words_never_share_a_spelling():
